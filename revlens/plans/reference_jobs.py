@@ -1,0 +1,297 @@
+"""The four classic listing jobs and their text outputs.
+
+* categories in a place: distinct categories of business lines whose address contains the place;
+* top rated: the k businesses with the highest mean valid rating;
+* top rated details: those k joined to their distinct business records;
+* ratings in a place: user and rating text of every review of a business currently there.
+
+Each job has a DataFrame form (tables in, DataFrame out) and a form taking
+``(spark, root)`` that reads the tables stored under ``root``. The text forms
+write the lines the original batch programs wrote: ``category<TAB>``,
+``business_id<TAB>average``, ``record<TAB>average`` and ``user_id<TAB>rating``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+
+from revlens.functions.categories import category_tokens
+from revlens.functions.numbers import float_text
+from revlens.functions.places import located_in
+from revlens.operators.joins import semi_join_small
+from revlens.operators.ranking import best_first, global_positions, top_k
+from revlens.operators.ratings import average_ratings
+from revlens.operators.records import latest_records
+from revlens.session import fresh_folder, path_exists
+from revlens.sources import tables
+from revlens.sources.text import ERROR_IF_EXISTS, OVERWRITE, read_ranking, tab_line, write_lines
+
+DEFAULT_CATEGORY_PLACE = "Palo Alto"
+DEFAULT_RATING_PLACE = "Stanford"
+DEFAULT_K = 10
+# A ranking of at most this many rows is broadcast to the join with business records.
+MAX_BROADCAST_RANKING = 100_000
+
+
+# ---------------------------------------------------------------- categories in a place
+
+
+def categories_in(business: DataFrame, place: str = DEFAULT_CATEGORY_PLACE) -> DataFrame:
+    """Distinct category names over all business lines whose address contains ``place``."""
+    tokens = business.filter(located_in(F.col("full_address"), place)).select(
+        F.explode(category_tokens(F.col("categories"))).alias("category")
+    )
+    return tokens.distinct()
+
+
+def categories_in_place(spark: SparkSession, root: str, place: str = DEFAULT_CATEGORY_PLACE) -> DataFrame:
+    """Distinct business categories among business lines whose address contains a place."""
+    return categories_in(tables.business(spark, root), place)
+
+
+def category_lines(categories: DataFrame) -> DataFrame:
+    """One ``category<TAB>`` line per category."""
+    return categories.select(tab_line(F.col("category")).alias("line"))
+
+
+def category_text_lines(spark: SparkSession, root: str, place: str = DEFAULT_CATEGORY_PLACE, output: str | None = None, mode: str = ERROR_IF_EXISTS) -> DataFrame:
+    """The categories found in a place as text lines, each ending in a tab; written to ``output`` if given."""
+    lines = category_lines(categories_in_place(spark, root, place))
+    if output:
+        write_lines(lines, output, mode=mode)
+    return lines
+
+
+# ---------------------------------------------------------------- top rated
+
+
+def top_rated(review: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """The ``k`` businesses with the highest mean valid rating, best first.
+
+    Ties are settled by business id, so exactly ``min(k, businesses)`` rows
+    come back. Businesses with no business record are ranked too.
+    """
+    ranked = average_ratings(review).select("business_id", "avg_rating")
+    return top_k(ranked, best_first("avg_rating", "business_id"), k)
+
+
+def top_rated_businesses(spark: SparkSession, root: str, k: int = DEFAULT_K) -> DataFrame:
+    """The k businesses with the highest mean valid star rating."""
+    return top_rated(tables.review(spark, root), k)
+
+
+def ranking_lines(ranking: DataFrame) -> DataFrame:
+    """``business_id<TAB>average`` lines numbered by rank, average as single-precision text."""
+    numbered = ranking.withColumn("position", F.row_number().over(_rank_window()))
+    return numbered.select(F.col("position").cast("int"), tab_line(F.col("business_id"), float_text(F.col("avg_rating"))).alias("line"))
+
+
+def _rank_window() -> Window:
+    # The ranking holds at most k rows, so one ordered window over it is cheap.
+    return Window.orderBy(*best_first("avg_rating", "business_id"))
+
+
+def ranking_text_lines(spark: SparkSession, root: str, k: int = DEFAULT_K, output: str | None = None, mode: str = ERROR_IF_EXISTS) -> DataFrame:
+    """The top-k ranking as text lines in rank order; written to ``output`` if given."""
+    lines = ranking_lines(top_rated_businesses(spark, root, k))
+    if output:
+        write_lines(lines, output, mode=mode, order_by=[F.col("position")], single_file=True)
+    return lines
+
+
+def save_ranking(spark: SparkSession, ranking: DataFrame, path: str, mode: str = ERROR_IF_EXISTS) -> tuple[DataFrame, DataFrame]:
+    """Saves the ranking as text lines in ``path`` and reads it back.
+
+    A folder that already holds a completed save (its ``_SUCCESS`` marker) is
+    reused as it is, so a restarted run continues from the saved ranking.
+    Returns the rows read back and the saved lines that did not parse.
+    """
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        write_lines(ranking_lines(ranking), path, mode=mode, order_by=[F.col("position")], single_file=True)
+    return read_ranking(spark, path)
+
+
+def saved_ranking_roundtrip(spark: SparkSession, root: str, k: int = DEFAULT_K, stage_dir: str | None = None) -> DataFrame:
+    """Saves the top-k ranking as text and reads it back as business id and average."""
+    path = stage_dir or fresh_folder(spark, "ranking")
+    rows, _bad = save_ranking(spark, top_rated_businesses(spark, root, k), path)
+    return rows
+
+
+def saved_ranking_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of a saved ranking that do not parse, with the reason."""
+    return read_ranking(spark, path)[1]
+
+
+# ---------------------------------------------------------------- top rated details
+
+
+def details_of(ranking: DataFrame, business: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Joins a ranking to the distinct business records of its businesses.
+
+    ``max_rows`` is a known bound on the ranking's size (k for a top-k
+    ranking); within ``MAX_BROADCAST_RANKING`` the ranking is broadcast, so only
+    the business rows of ranked ids survive the join and the business table is
+    never shuffled. The duplicates among those few rows collapse afterwards. A
+    ranked id without a record gives no row; one with differing records gives
+    one row each.
+    """
+    bounded = max_rows is not None and max_rows <= MAX_BROADCAST_RANKING
+    matched = business.join(F.broadcast(ranking) if bounded else ranking, "business_id")
+    return matched.select("business_id", "full_address", "categories", "extra", "avg_rating").distinct()
+
+
+def top_rated_details(spark: SparkSession, review: DataFrame, business: DataFrame, k: int = DEFAULT_K, stage_dir: str | None = None) -> DataFrame:
+    """The top-k ranking saved as its own dataset, read back and joined to business records."""
+    path = stage_dir or fresh_folder(spark, "ranking")
+    saved, _bad = save_ranking(spark, top_rated(review, k), path)
+    return details_of(saved, business, max_rows=k)
+
+
+def top_rated_business_details(spark: SparkSession, root: str, k: int = DEFAULT_K, stage_dir: str | None = None) -> DataFrame:
+    """The top-k rated businesses joined to their business records."""
+    return top_rated_details(spark, tables.review(spark, root), tables.business(spark, root), k, stage_dir)
+
+
+def record_text(business_id: Column, address: Column, categories: Column, extra: Column) -> Column:
+    """The ``::`` record, stopping at the first missing field."""
+    sep = F.lit("::")
+    return (
+        F.when(address.isNull(), business_id)
+        .when(categories.isNull(), F.concat(business_id, sep, address))
+        .when(extra.isNull(), F.concat(business_id, sep, address, sep, categories))
+        .otherwise(F.concat(business_id, sep, address, sep, categories, sep, extra))
+    )
+
+
+def record_lines(details: DataFrame) -> DataFrame:
+    """``record<TAB>average`` lines for business details."""
+    rec = record_text(F.col("business_id"), F.col("full_address"), F.col("categories"), F.col("extra"))
+    return details.select(tab_line(rec, float_text(F.col("avg_rating"))).alias("line"))
+
+
+def record_text_lines(spark: SparkSession, root: str, k: int = DEFAULT_K, output: str | None = None, mode: str = ERROR_IF_EXISTS, stage_dir: str | None = None) -> DataFrame:
+    """Top-k business records as ``record<TAB>average`` lines; written to ``output`` if given."""
+    lines = record_lines(top_rated_business_details(spark, root, k, stage_dir))
+    if output:
+        write_lines(lines, output, mode=mode)
+    return lines
+
+
+# ---------------------------------------------------------------- ratings in a place
+
+
+def current_in_place(business: DataFrame, place: str) -> DataFrame:
+    """Ids of businesses whose current record's address contains ``place``.
+
+    The latest line is taken first and filtered second: a business that moved
+    away stops counting even though an earlier line names the place.
+    """
+    return latest_records(business).filter(located_in(F.col("full_address"), place)).select("business_id")
+
+
+def ratings_in(review: DataFrame, business: DataFrame, place: str = DEFAULT_RATING_PLACE) -> DataFrame:
+    """User id and stored rating text of every review of a business currently in ``place``.
+
+    The set of matching ids is measured and broadcast to every executor when
+    it fits, so the review table streams past it without being shuffled.
+    """
+    wanted = review.filter(F.col("business_id").isNotNull() & F.col("stars").isNotNull())
+    hits = semi_join_small(wanted, current_in_place(business, place), "business_id")
+    return hits.select("user_id", F.col("stars").alias("rating"))
+
+
+def ratings_in_place(spark: SparkSession, root: str, place: str = DEFAULT_RATING_PLACE) -> DataFrame:
+    """User id and rating text of every review of a business currently in a place."""
+    return ratings_in(tables.review(spark, root), tables.business(spark, root), place)
+
+
+def rating_lines(ratings: DataFrame) -> DataFrame:
+    """``user_id<TAB>rating`` lines, rating text exactly as stored."""
+    return ratings.select(tab_line(F.col("user_id"), F.col("rating")).alias("line"))
+
+
+def rating_text_lines(spark: SparkSession, root: str, place: str = DEFAULT_RATING_PLACE, output: str | None = None, mode: str = OVERWRITE) -> DataFrame:
+    """Reviews of businesses in a place as ``user_id<TAB>rating`` lines; ``output`` is replaced if given."""
+    lines = rating_lines(ratings_in_place(spark, root, place))
+    if output:
+        write_lines(lines, output, mode=mode)
+    return lines
+
+
+def ratings_by_user(ratings: DataFrame) -> DataFrame:
+    """Ratings numbered in user id then rating text order, as one sorted output lists them."""
+    numbered = global_positions(ratings, [F.col("user_id").asc(), F.col("rating").asc()], "position")
+    return numbered.select("position", "user_id", "rating")
+
+
+def ratings_in_place_by_user(spark: SparkSession, root: str, place: str = DEFAULT_RATING_PLACE, output: str | None = None) -> DataFrame:
+    """Reviews of businesses in a place, numbered in user id order; ``output`` gets one sorted text file."""
+    numbered = ratings_by_user(ratings_in_place(spark, root, place))
+    if output:
+        lines = numbered.select("position", tab_line(F.col("user_id"), F.col("rating")).alias("line"))
+        write_lines(lines, output, mode=OVERWRITE, order_by=[F.col("position")], single_file=True)
+    return numbered
+
+
+# ---------------------------------------------------------------- all four jobs
+
+
+def run_reference_jobs(
+    spark: SparkSession,
+    business_input: str,
+    review_input: str,
+    output_root: str,
+    category_place: str = DEFAULT_CATEGORY_PLACE,
+    rating_place: str = DEFAULT_RATING_PLACE,
+    k: int = DEFAULT_K,
+) -> DataFrame:
+    """Runs the four jobs on stored tables and writes each one's text lines under ``output_root``.
+
+    Folders are named after the jobs. Existing folders are refused, except
+    the ratings folder, which is replaced. The details job starts only after
+    its ranking is saved (in ``output_root/_stage``). Returns one row per job
+    with the number of lines written.
+    """
+    business = spark.read.parquet(business_input)
+    review = spark.read.parquet(review_input)
+    root = output_root.rstrip("/")
+    counts = []
+
+    cats = category_lines(categories_in(business, category_place))
+    write_lines(cats, f"{root}/categories_in_place")
+    counts.append(("categories_in_place", f"{root}/categories_in_place"))
+
+    ranking = ranking_lines(top_rated(review, k))
+    write_lines(ranking, f"{root}/top_rated_businesses", order_by=[F.col("position")], single_file=True)
+    counts.append(("top_rated_businesses", f"{root}/top_rated_businesses"))
+
+    details = top_rated_details(spark, review, business, k, stage_dir=f"{root}/_stage/ranking")
+    write_lines(record_lines(details), f"{root}/top_rated_business_details")
+    counts.append(("top_rated_business_details", f"{root}/top_rated_business_details"))
+
+    write_lines(rating_lines(ratings_in(review, business, rating_place)), f"{root}/ratings_in_place", mode=OVERWRITE)
+    counts.append(("ratings_in_place", f"{root}/ratings_in_place"))
+
+    written = [spark.read.text(path).select(F.lit(job).alias("job")) for job, path in counts]
+    union = written[0]
+    for df in written[1:]:
+        union = union.unionByName(df)
+    totals = union.groupBy("job").agg(F.count(F.lit(1)).alias("lines"))
+    jobs = spark.createDataFrame([(job,) for job, _ in counts], "job string")
+    return jobs.join(totals, "job", "left").select("job", F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"))
+
+
+def reference_jobs_entry(
+    spark: SparkSession,
+    root: str,
+    output_root: str | None = None,
+    category_place: str = DEFAULT_CATEGORY_PLACE,
+    rating_place: str = DEFAULT_RATING_PLACE,
+    k: int = DEFAULT_K,
+) -> DataFrame:
+    """Runs the four jobs on the tables under ``root``; outputs go to a fresh folder unless one is given."""
+    out = output_root or fresh_folder(spark, "jobs")
+    return run_reference_jobs(
+        spark, tables.table_path(root, "business"), tables.table_path(root, "review"), out, category_place, rating_place, k
+    )
