@@ -46,11 +46,11 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "positi
     per partition) gives each partition its starting offset.
     """
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_idx", F.monotonically_increasing_id())
+    tagged = ordered.withColumn("__gp_pid", F.spark_partition_id()).withColumn("__gp_idx", F.monotonically_increasing_id())
     tagged = tagged.checkpoint(eager=True)
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_idx").alias("_first"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-    joined = tagged.join(F.broadcast(offsets.select("_pid", "_offset", "_first")), "_pid")
-    position = F.col("_offset") + (F.col("_idx") - F.col("_first")) + 1
-    return joined.withColumn(name, position).drop("_pid", "_idx", "_offset", "_first")
+    counts = tagged.groupBy("__gp_pid").agg(F.count(F.lit(1)).alias("__gp_cnt"), F.min("__gp_idx").alias("__gp_first"))
+    before = Window.orderBy("__gp_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("__gp_offset", F.coalesce(F.sum("__gp_cnt").over(before), F.lit(0)))
+    joined = tagged.join(F.broadcast(offsets.select("__gp_pid", "__gp_offset", "__gp_first")), "__gp_pid")
+    position = F.col("__gp_offset") + (F.col("__gp_idx") - F.col("__gp_first")) + 1
+    return joined.withColumn(name, position).drop("__gp_pid", "__gp_idx", "__gp_offset", "__gp_first")
