@@ -220,8 +220,9 @@ def rating_text_lines(spark: SparkSession, root: str, place: str = DEFAULT_RATIN
 
 
 def ratings_by_user(ratings: DataFrame) -> DataFrame:
-    """Ratings numbered in user id then rating text order, as one sorted output lists them."""
-    numbered = global_positions(ratings, [F.col("user_id").asc(), F.col("rating").asc()], "position")
+    """Ratings numbered in user id then rating text order (bytes, missing ids last)."""
+    order = [F.col("user_id").asc_nulls_last(), F.col("rating").asc_nulls_last()]
+    numbered = global_positions(ratings, order, "position")
     return numbered.select("position", "user_id", "rating")
 
 
