@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from revlens.operators.ranking import global_positions
-from revlens.sources.lines import parse_business, parse_review, parse_user
+from revlens.functions.lines import field, field_count, split_fields, strip_cr
 
 ERROR_IF_EXISTS = "errorifexists"
 OVERWRITE = "overwrite"
@@ -48,20 +48,41 @@ def read_numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> Data
     return numbered.select("file", "line_no", "line")
 
 
+def _table_fields(lines: DataFrame) -> DataFrame:
+    pieces = split_fields(strip_cr(F.col("line")))
+    return lines.withColumn("_f", pieces).withColumn("_n", field_count(F.col("_f")))
+
+
 def read_business_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Business lines of text files as the business table, accepted lines only."""
-    lines = read_numbered_lines(spark, paths)
-    return parse_business(lines, keep=("line_no",)).select("business_id", "full_address", "categories", "extra", "line_no")
+    """Business files as the business table: one row per line, missing fields null.
+
+    ``business_id`` is ``""`` for a blank line; ``extra`` is the text after a
+    third ``::`` as written; ``line_no`` follows file-name then line order.
+    """
+    df = _table_fields(read_numbered_lines(spark, paths))
+    f, n = F.col("_f"), F.col("_n")
+    rest = F.when(F.size(f) > 3, F.array_join(F.slice(f, 4, F.size(f)), "::"))
+    return df.select(
+        F.coalesce(field(f, n, 0), F.lit("")).alias("business_id"),
+        field(f, n, 1).alias("full_address"),
+        field(f, n, 2).alias("categories"),
+        rest.alias("extra"),
+        "line_no",
+    )
 
 
 def read_review_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Review lines of text files with the stars text and its parsed value."""
-    return parse_review(read_lines(spark, paths), keep=())
+    """Review files as the review table: one row per line, stars kept as text, missing fields null."""
+    df = _table_fields(read_lines(spark, paths))
+    f, n = F.col("_f"), F.col("_n")
+    return df.filter(n > 0).select(*[field(f, n, i).alias(c) for i, c in enumerate(["review_id", "user_id", "business_id", "stars"])])
 
 
 def read_user_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """User lines of text files as user records."""
-    return parse_user(read_lines(spark, paths), keep=())
+    """User files as the reviewers table: one row per non-blank line."""
+    df = _table_fields(read_lines(spark, paths))
+    f, n = F.col("_f"), F.col("_n")
+    return df.filter(n > 0).select(*[field(f, n, i).alias(c) for i, c in enumerate(["user_id", "name", "url"])])
 
 
 def tab_line(key: Column, value: Column | None = None) -> Column:
