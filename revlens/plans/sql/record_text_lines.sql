@@ -7,7 +7,7 @@ top AS (
   WHERE business_id IS NOT NULL AND rating IS NOT NULL
   GROUP BY business_id ORDER BY avg_rating DESC, business_id LIMIT 10),
 details AS (
-  SELECT DISTINCT b.business_id, b.full_address, b.categories, b.extra, CAST(CAST(t.avg_rating AS FLOAT) AS DOUBLE) AS avg_rating
+  SELECT DISTINCT b.business_id, b.full_address, b.categories, b.extra, CAST(CAST(CAST(t.avg_rating AS FLOAT) AS VARCHAR) AS DOUBLE) AS avg_rating
   FROM business b JOIN top t USING (business_id))
 SELECT CASE WHEN full_address IS NULL THEN business_id
             WHEN categories IS NULL THEN business_id || '::' || full_address

@@ -22,24 +22,33 @@ def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
     return list(rel.columns), rel.fetchall()
 
 
-def _norm(v):
+def _key(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 6) + 0.0
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
+        return (1, "NaN") if math.isnan(v) else (0, round(v, 4))
+    if v is None:
+        return (2, "")
+    return (0, v)
 
 
-def multiset(rows) -> Counter:
-    return Counter(tuple(_norm(v) for v in tuple(r)) for r in rows)
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    return a == b
+
+
+def _sorted(rows) -> list[tuple]:
+    return sorted((tuple(r) for r in rows), key=lambda r: tuple(_key(v) for v in r))
 
 
 def diff(spark_rows, duck_rows, limit: int = 5) -> str:
-    a, b = multiset(spark_rows), multiset(duck_rows)
-    if a == b:
+    """Empty when both row multisets agree (floats within a relative 1e-7); else a short report."""
+    a, b = _sorted(spark_rows), _sorted(duck_rows)
+    if len(a) == len(b) and all(len(x) == len(y) and all(_same(u, v) for u, v in zip(x, y)) for x, y in zip(a, b)):
         return ""
-    only_a = list((a - b).elements())[:limit]
-    only_b = list((b - a).elements())[:limit]
-    return f"spark-only {sum((a - b).values())}: {only_a}\nsql-only {sum((b - a).values())}: {only_b}"
+    ca = Counter(tuple(_key(v) for v in r) for r in a)
+    cb = Counter(tuple(_key(v) for v in r) for r in b)
+    only_a = list((ca - cb).elements())[:limit]
+    only_b = list((cb - ca).elements())[:limit]
+    return f"rows {len(a)} vs {len(b)}\nspark-only: {only_a}\nsql-only: {only_b}"
