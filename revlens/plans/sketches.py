@@ -3,7 +3,8 @@
 HyperLogLog++ (``approx_count_distinct``) and the Greenwald-Khanna quantile
 summary (``percentile_approx``) keep a bounded buffer per group on each map
 task and merge buffers after the shuffle, so neither the number of rows nor a
-heavily reviewed business changes the memory per group.
+heavily reviewed business changes the memory per group. Where a per-group
+error bound cannot be promised by a sketch, the count is exact instead.
 """
 
 from __future__ import annotations
@@ -15,10 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from revlens.operators.ratings import rated_reviews
 from revlens.sources import tables
 
-# Relative standard deviations of the distinct-count sketches. 1% keeps each
-# business's estimate inside a 5% bound with a wide margin; 0.5% does the same
-# for the 2% bound on the single overall count.
-PER_GROUP_RSD = 0.01
+# Relative standard deviation of the overall distinct-user sketch: 0.5% keeps
+# the estimate inside a 2% bound at four standard deviations.
 OVERALL_RSD = 0.005
 # Quantile summaries answer within 1/accuracy of the exact rank.
 QUANTILE_ACCURACY = 10_000
@@ -26,10 +25,18 @@ DEFAULT_QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
 HEAVY_SHARE = 0.01
 
 
-def reviewers_per_business(review: DataFrame, rsd: float = PER_GROUP_RSD) -> DataFrame:
-    """Estimated distinct users per business id; a business with no user ids gets 0."""
+def reviewers_per_business(review: DataFrame) -> DataFrame:
+    """Distinct users per business id; a business whose rows all lack a user gets 0.
+
+    A sketch cannot promise a relative error per group at small counts: two
+    users whose hashes share a register already cost 10% of a count of ten.
+    The count is therefore exact, in two aggregations: distinct (business,
+    user) pairs, keyed by both so a heavily reviewed business spreads over
+    all partitions, then a count per business combined map-side.
+    """
     df = review.filter(F.col("business_id").isNotNull())
-    return df.groupBy("business_id").agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("reviewers"))
+    pairs = df.groupBy("business_id", "user_id").agg(F.lit(1).alias("_one"))
+    return pairs.groupBy("business_id").agg(F.count("user_id").cast("double").alias("reviewers"))
 
 
 def approx_reviewers_per_business(spark: SparkSession, root: str) -> DataFrame:
