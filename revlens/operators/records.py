@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, functions as F
 RECORD_FIELDS = ("full_address", "categories", "extra")
 
 
-def latest_records(business: DataFrame, order: str = "line_no") -> DataFrame:
+def latest_records(business: DataFrame, order: str = "line_no", fields: tuple[str, ...] = RECORD_FIELDS) -> DataFrame:
     """The current record of every non-empty business id: its row with the greatest ``order``.
 
-    A later line replaces earlier ones even when it lacks fields. Planned as
-    a partial aggregation, so a business delivered many times is reduced on
-    the map side before its rows are moved.
+    A later line replaces earlier ones even when it lacks fields. Only
+    ``fields`` are carried, so the scan reads no other column. Planned as a
+    partial aggregation, so a business delivered many times is reduced on the
+    map side before its rows are moved.
     """
-    cols = [c for c in RECORD_FIELDS if c in business.columns] + [order]
+    cols = [c for c in fields if c in business.columns] + [order]
     latest = (
         business.filter(F.col("business_id") != "")
         .groupBy("business_id")

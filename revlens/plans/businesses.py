@@ -79,7 +79,7 @@ def categories_first_seen(spark: SparkSession, root: str, place: str = DEFAULT_P
 
 def in_place(business: DataFrame, place: str = DEFAULT_PLACE) -> DataFrame:
     """Current records whose address contains ``place``."""
-    current = latest_records(business)
+    current = latest_records(business, fields=("full_address", "categories"))
     return current.filter(located_in(F.col("full_address"), place)).select("business_id", "full_address", "categories")
 
 
@@ -109,7 +109,7 @@ def pairs_of_categories(business: DataFrame) -> DataFrame:
     the work per business is bounded by its list length; counts are then
     combined map-side before the shuffle on the pair.
     """
-    current = latest_records(business).select("business_id", F.array_sort(distinct_category_tokens(F.col("categories"))).alias("c"))
+    current = latest_records(business, fields=("categories",)).select("business_id", F.array_sort(distinct_category_tokens(F.col("categories"))).alias("c"))
     pairs = F.flatten(
         F.transform(
             F.col("c"),
@@ -194,7 +194,7 @@ def summary_of_places(review: DataFrame, business: DataFrame, places: Sequence[s
     """
     spark = business.sparkSession
     names = F.array(*[F.lit(p) for p in places])
-    current = latest_records(business).select("business_id", "full_address")
+    current = latest_records(business, fields=("full_address",))
     located = current.select(
         "business_id", F.explode(F.filter(names, lambda p: F.coalesce(F.col("full_address").contains(p), F.lit(False)))).alias("place")
     )

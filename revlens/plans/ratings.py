@@ -126,7 +126,7 @@ def user_rating_bias(spark: SparkSession, root: str) -> DataFrame:
 
 def _current_categories(business: DataFrame) -> DataFrame:
     """(business_id, category) for every distinct category of each current record."""
-    current = latest_records(business)
+    current = latest_records(business, fields=("categories",))
     return current.select("business_id", F.explode(distinct_category_tokens(F.col("categories"))).alias("category"))
 
 

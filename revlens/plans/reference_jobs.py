@@ -187,7 +187,8 @@ def current_in_place(business: DataFrame, place: str) -> DataFrame:
     The latest line is taken first and filtered second: a business that moved
     away stops counting even though an earlier line names the place.
     """
-    return latest_records(business).filter(located_in(F.col("full_address"), place)).select("business_id")
+    current = latest_records(business, fields=("full_address",))
+    return current.filter(located_in(F.col("full_address"), place)).select("business_id")
 
 
 def ratings_in(review: DataFrame, business: DataFrame, place: str = DEFAULT_RATING_PLACE) -> DataFrame:

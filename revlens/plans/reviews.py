@@ -33,7 +33,7 @@ def with_current_address(review: DataFrame, business: DataFrame) -> DataFrame:
     The current records are one row per business: broadcast when their
     measured size fits, otherwise joined by shuffle with skew handling.
     """
-    current = latest_records(business).select("business_id", "full_address", "categories")
+    current = latest_records(business, fields=("full_address", "categories"))
     joined = join_small(review.filter(F.col("business_id").isNotNull()), current, "business_id")
     return joined.select(*REVIEW_COLUMNS, "full_address", "categories")
 
@@ -86,7 +86,7 @@ def unusable_table_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def in_two_places(review: DataFrame, business: DataFrame, place_a: str = DEFAULT_PLACE_A, place_b: str = DEFAULT_PLACE_B) -> DataFrame:
     """Users with reviews of businesses currently in both places, with counts in each."""
-    current = latest_records(business).select(
+    current = latest_records(business, fields=("full_address",)).select(
         "business_id",
         F.coalesce(located_in(F.col("full_address"), place_a), F.lit(False)).cast("int").alias("in_a"),
         F.coalesce(located_in(F.col("full_address"), place_b), F.lit(False)).cast("int").alias("in_b"),
