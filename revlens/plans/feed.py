@@ -140,6 +140,10 @@ class BatchState:
     def done_path(self) -> str:
         return f"{self.folder}/completed"
 
+    @property
+    def quarantine_path(self) -> str:
+        return f"{self.folder}/quarantine"
+
     def completed(self) -> set[int]:
         """Batches whose output is complete; at most one small row per batch."""
         if not path_exists(self.spark, self.done_path):
@@ -147,21 +151,24 @@ class BatchState:
         rows = self.spark.read.parquet(self.done_path).select("batch").distinct().collect()
         return {int(r.batch) for r in rows}
 
-    def write(self, df: DataFrame, batches: list[int]) -> None:
-        """Writes the rows of ``batches`` (a ``batch`` column) and then marks them completed.
+    def write(self, df: DataFrame, batches: list[int], rejected_lines: DataFrame | None = None) -> None:
+        """Writes the rows of ``batches`` (a ``batch`` column), their rejected lines, then marks them completed.
 
         Partitions are overwritten one batch at a time, so rewriting a batch
         after a stop replaces exactly what a finished run wrote.
         """
         if not batches:
             return
-        (
-            df.filter(F.col("batch").isin(batches))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(self.data_path)
-        )
+        for frame, path in ((df, self.data_path), (rejected_lines, self.quarantine_path)):
+            if frame is None:
+                continue
+            (
+                frame.filter(F.col("batch").isin(batches))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch")
+                .parquet(path)
+            )
         self.spark.createDataFrame([(b,) for b in batches], "batch int").write.mode("append").parquet(self.done_path)
 
     def read(self, schema_like: DataFrame) -> DataFrame:
@@ -172,6 +179,11 @@ class BatchState:
         return self.spark.read.parquet(self.data_path).filter(F.col("batch").isin(done)).select(*schema_like.columns)
 
 
+def quarantined(feed: DataFrame, kind: str) -> DataFrame:
+    """Rejected delivered lines of one kind, with reason and batch."""
+    return rejected(_of_kind(feed, kind)).withColumn("batch", batch_of(F.col("file")))
+
+
 def _pending(feed: DataFrame, kind: str, state: BatchState, through_batch: int | None) -> list[int]:
     present = _of_kind(feed, kind).select(batch_of(F.col("file")).alias("batch")).distinct()
     # One row per delivery batch: a bounded list, not data.
@@ -183,16 +195,17 @@ def _pending(feed: DataFrame, kind: str, state: BatchState, through_batch: int |
 def merge_business(business: DataFrame, feed: DataFrame, state_dir: str, through_batch: int | None = None) -> DataFrame:
     """Upserts delivered business records into the stored table, latest record winning.
 
-    Each pending batch contributes the last record per business within it;
-    the merged table is the maximum, in merge order, over the stored rows
-    and every completed batch.
+    Each pending batch contributes the last record per business within it,
+    and its rejected lines go to ``state_dir/quarantine``; the merged table
+    is the maximum, in merge order, over the stored rows and every completed
+    batch.
     """
     spark = business.sparkSession
     state = BatchState(spark, state_dir)
     pending = _pending(feed, "business", state, through_batch)
     per_batch = latest_candidates(feed_candidates(feed).filter(F.col("batch").isin(pending)) if pending else feed_candidates(feed).limit(0))
     per_batch = per_batch.withColumn("batch", F.col("_order.batch"))
-    state.write(per_batch, pending)
+    state.write(per_batch, pending, quarantined(feed, "business"))
     delivered = state.read(per_batch.drop("batch"))
     merged = latest_candidates(table_candidates(business).unionByName(delivered.select(table_candidates(business).columns)))
     return merged.drop("_order")
@@ -232,7 +245,7 @@ def append_reviews(review: DataFrame, feed: DataFrame, state_dir: str, through_b
     state = BatchState(spark, state_dir)
     pending = _pending(feed, "review", state, through_batch)
     fresh = new_reviews(review, feed)
-    state.write(fresh, pending)
+    state.write(fresh, pending, quarantined(feed, "review"))
     appended = state.read(fresh)
     added = appended.select("review_id", "user_id", "business_id", F.col("stars_raw").alias("stars"))
     return review.select("review_id", "user_id", "business_id", "stars").unionByName(added)

@@ -69,3 +69,11 @@ def test_rejection_reasons(spark):
     assert (review.stars_raw, review.stars) == (" 4.5", 4.5)
     user = [r for r in feed.user_lines(df).collect()][0]
     assert (user.user_id, user.name, user.url) == ("u1", None, None)
+
+
+def test_merge_quarantines_rejected_lines_per_batch(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "odd")
+    feed.merge_business_feed(spark, root, state_dir=f"{scratch}/m").count()
+    kept = spark.read.parquet(f"{scratch}/m/quarantine")
+    expected = feed.rejected_feed_lines(spark, root).filter("kind = 'business'")
+    assert not diff(kept.select("file", "line_no", "reason").collect(), expected.select("file", "line_no", "reason").collect())
