@@ -24,10 +24,17 @@ from revlens.plans.feed import REVIEW_KEY, feed_candidates, latest_candidates, s
 from revlens.plans.reference_jobs import DEFAULT_CATEGORY_PLACE, DEFAULT_K, DEFAULT_RATING_PLACE, current_in_place
 from revlens.session import fresh_folder, path_exists
 from revlens.sources import tables
-from revlens.sources.lines import judge_lines, parse_business, parse_review, parse_user
+from revlens.sources.lines import judge_lines, parse_business, parse_review, parse_user, rejected
 from revlens.streaming.sinks import EpochLog, run_until_caught_up, stream_table
 
 
+def quarantine_stream(spark: SparkSession, root: str, kind: str, output: str, checkpoint: str, max_files_per_trigger: int | None) -> None:
+    """Appends the rejected delivered lines of one kind, with their reason, to ``output``."""
+    feed = stream_table(spark, root, "feed_lines", max_files_per_trigger)
+    bad = rejected(feed.filter(F.col("file").startswith(f"{kind}/")))
+    run_until_caught_up(bad.writeStream.format("parquet").option("path", output), checkpoint)
+
+
 def _folders(spark: SparkSession, name: str, output: str | None, checkpoint: str | None) -> tuple[str, str]:
     base = None if (output and checkpoint) else fresh_folder(spark, name)
     return output or f"{base}/output", checkpoint or f"{base}/checkpoint"
@@ -138,10 +145,11 @@ def stream_business_upsert(spark: SparkSession, root: str, output: str | None =
 
     The stream keeps, per business, the latest accepted delivered record in
     batch, file and line order; the stored table is the starting state and
-    loses to any delivered record. The order is a maximum, so delivering a
+    loses to any delivered record. Rejected lines go to ``output-quarantine``. The order is a maximum, so delivering a
     batch twice or cutting the stream differently changes nothing.
     """
     out, ckpt = _folders(spark, "stream-business-upsert", output, checkpoint)
+    quarantine_stream(spark, root, "business", f"{out}-quarantine", f"{ckpt}-quarantine", max_files_per_trigger)
     feed = stream_table(spark, root, "feed_lines", max_files_per_trigger)
     latest = latest_candidates(feed_candidates(feed).drop("batch"))
     log = EpochLog(spark, out)
@@ -158,8 +166,10 @@ def stream_review_append(spark: SparkSession, root: str, output: str | None = No
     business_id, stars) already seen; each micro-batch then drops the tuples
     the stored table already holds (the batch's tuples are broadcast when they
     fit, and the stored table streams past them) and appends the rest.
+    Rejected lines go to ``output-quarantine``.
     """
     out, ckpt = _folders(spark, "stream-review-append", output, checkpoint)
+    quarantine_stream(spark, root, "review", f"{out}-quarantine", f"{ckpt}-quarantine", max_files_per_trigger)
     review = tables.review(spark, root)
     feed = stream_table(spark, root, "feed_lines", max_files_per_trigger)
     delivered = parse_review(feed.filter(F.col("file").startswith("review/"))).select(*REVIEW_KEY).dropDuplicates(REVIEW_KEY)
