@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from revlens.session import shared_folder
+
 MAX_ROUNDS = 200
 
 
@@ -41,6 +43,7 @@ def components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     ``component`` is the smallest node of the node's component in the
     columns' own ordering. Rounds run until an edge set repeats.
     """
+    shared_folder(edges.sparkSession)
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
     current = edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct().checkpoint()
     size = current.count()

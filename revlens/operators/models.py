@@ -15,6 +15,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from revlens.session import shared_folder
+
 USER = "user"
 BUSINESS = "business"
 DEFAULT_LAMBDA = 10.0
@@ -58,6 +60,7 @@ def fit_baseline(
     offset). Iterates until the preconditioned residual falls below
     ``tolerance`` relative to the right-hand side.
     """
+    shared_folder(ratings.sparkSession)
     mu = float(ratings.agg(F.avg("rating").alias("m")).first()["m"])
     pairs = (
         ratings.groupBy("user_id", "business_id")

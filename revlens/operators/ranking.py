@@ -10,6 +10,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from revlens.session import shared_folder
+
 
 def best_first(measure: str, key: str) -> list[Column]:
     """Highest ``measure`` first, then ``key`` ascending by bytes."""
@@ -45,6 +47,7 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "positi
     the same partitions. A tiny table of per-partition row counts (one row
     per partition) gives each partition its starting offset.
     """
+    shared_folder(df.sparkSession)
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = ordered.withColumn("__gp_pid", F.spark_partition_id()).withColumn("__gp_idx", F.monotonically_increasing_id())
     tagged = tagged.checkpoint(eager=True)
