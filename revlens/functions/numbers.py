@@ -45,6 +45,29 @@ def _parts(s: Column) -> Column:
     )
 
 
+def _tie_to_even(t: Column, single: Column) -> Column:
+    """The half-up text ``t.up``, or its truncated neighbour when the value is exactly halfway.
+
+    Of two equally close shortest texts the one ending in an even digit is
+    kept, as every shortest-representation algorithm does.
+    """
+    long_text = t["long"]
+    sign = F.regexp_extract(long_text, _SCIENTIFIC, 1)
+    digits = F.concat(F.regexp_extract(long_text, _SCIENTIFIC, 2), F.regexp_extract(long_text, _SCIENTIFIC, 3))
+    exponent = F.regexp_extract(long_text, _SCIENTIFIC, 4)
+    p = t["p"]
+    kept = digits.substr(F.lit(1), p)
+    rest = digits.substr(p + 1, F.length(digits))
+    truncated = F.concat(
+        sign, kept.substr(F.lit(1), F.lit(1)), F.when(p > 1, F.concat(F.lit("."), kept.substr(F.lit(2), p))).otherwise(F.lit("")),
+        F.lit("e"), exponent,
+    )
+    even_last = kept.substr(p, F.lit(1)).cast("int") % 2 == 0
+    tie = rest.rlike("^50*$")
+    use_truncated = tie & even_last & (truncated.try_cast("float") == single)
+    return F.when(use_truncated, truncated).otherwise(t["up"])
+
+
 def float_text(value: Column) -> Column:
     """Shortest decimal text that reads back to the value rounded to single precision.
 
@@ -52,13 +75,25 @@ def float_text(value: Column) -> Column:
     digit after the point (``5.0``, ``4.3333335``), and exponent form such as
     ``1.0E7`` or ``1.0E-4`` for magnitudes from 10^7 or below 10^-3. The digits
     are found by trying 1 to 9 significant digits and keeping the first text
-    that converts back to the same single-precision value.
+    that converts back to the same single-precision value; when the value is
+    exactly halfway between two such texts, the one ending in an even digit.
     """
 
     def shortest(single: Column) -> Column:
         wide = single.cast("double")
-        candidates = F.array(*[F.format_string(f"%.{p - 1}e", wide) for p in range(1, MAX_FLOAT_DIGITS + 1)])
-        chosen = F.get(F.filter(candidates, lambda c: c.try_cast("float") == single), 0)
+        # One entry per length p: the half-up text, and the digits of a long text to detect a tie.
+        tries = F.array(
+            *[
+                F.struct(
+                    F.lit(p).alias("p"),
+                    F.format_string(f"%.{p - 1}e", wide).alias("up"),
+                    F.format_string(f"%.{p + 16}e", wide).alias("long"),
+                )
+                for p in range(1, MAX_FLOAT_DIGITS + 1)
+            ]
+        )
+        first = F.get(F.filter(tries, lambda t: t["up"].try_cast("float") == single), 0)
+        chosen = _let(first, lambda t: _tie_to_even(t, single))
         text = _let(_let(chosen, _parts), _layout)
         return (
             F.when(F.isnan(single), F.lit("NaN"))

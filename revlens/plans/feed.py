@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from revlens.functions.places import located_in
 from revlens.functions.ratings import valid_rating
 from revlens.operators.joins import broadcast_if_small
-from revlens.operators.ranking import best_first, top_k
 from revlens.operators.records import RECORD_FIELDS
 from revlens.plans.reference_jobs import DEFAULT_K, DEFAULT_RATING_PLACE
 from revlens.session import fresh_folder, path_exists

@@ -1,6 +1,6 @@
-"""Schemas of the stored tables and of the parsed delivery lines."""
+"""Schemas of the stored tables."""
 
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
 def _strings(*names: str) -> list[StructField]:
@@ -25,14 +25,3 @@ TABLE_SCHEMAS = {
     "reviewers": REVIEWERS,
     "feed_lines": FEED_LINES,
 }
-
-PARSED_BUSINESS = StructType(
-    [StructField("file", StringType()), StructField("line_no", LongType())]
-    + _strings("business_id", "full_address", "categories", "extra")
-)
-PARSED_REVIEW = StructType(
-    [StructField("file", StringType()), StructField("line_no", LongType())]
-    + _strings("review_id", "user_id", "business_id", "stars_raw")
-    + [StructField("stars", DoubleType())]
-)
-PARSED_USER = StructType([StructField("file", StringType()), StructField("line_no", LongType())] + _strings("user_id", "name", "url"))

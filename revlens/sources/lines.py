@@ -60,7 +60,7 @@ def judge_lines(lines: DataFrame, kind: Column | None = None) -> DataFrame:
 
     reason = (
         F.when(n == 0, "blank")
-        .when(((k == "business") & (n < 3)) | ((k == "review") & (n < 4)), "too_few_fields")
+        .when(((k == "business") & (n < MIN_FIELDS["business"])) | ((k == "review") & (n < MIN_FIELDS["review"])), "too_few_fields")
         .when((fld(0) == "") | ((k == "review") & ((fld(1) == "") | (fld(2) == ""))), "missing_id")
         .when((k == "review") & valid_rating(fld(3)).isNull(), "bad_rating")
         .when(~k.isin(*KINDS), "unknown_kind")

@@ -133,13 +133,6 @@ def stream_feed_validation(spark: SparkSession, root: str, output: str | None =
     return status_log.read(VALIDATION).select(*VALIDATION.fieldNames())
 
 
-UPSERT = StructType(
-    [StructField("business_id", StringType())]
-    + [StructField(c, StringType()) for c in RECORD_FIELDS]
-    + [StructField("source", StringType())]
-)
-
-
 def stream_business_upsert(spark: SparkSession, root: str, output: str | None = None, checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keeps the current business table up to date as business lines arrive.
 

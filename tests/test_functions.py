@@ -95,7 +95,7 @@ def test_float_text_known_values(spark):
     assert got == [t for _, t in cases]
 
 
-@settings(max_examples=5, deadline=None)
+@settings(max_examples=25, deadline=None)
 @given(st.lists(st.floats(allow_nan=False, allow_infinity=False, width=32, min_value=-2.0**40, max_value=2.0**40), min_size=50, max_size=200))
 def test_float_text_matches_shortest_round_trip(spark, values):
     df = spark.createDataFrame([(float(v),) for v in values], "v double")
