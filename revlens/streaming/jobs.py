@@ -12,7 +12,7 @@ without them, fresh folders are taken under the shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from revlens.functions.categories import category_tokens
 from revlens.functions.places import located_in
@@ -20,7 +20,7 @@ from revlens.operators.joins import broadcast_if_small
 from revlens.operators.ranking import best_first, top_k
 from revlens.operators.ratings import rated_reviews
 from revlens.operators.records import RECORD_FIELDS
-from revlens.plans.feed import REVIEW_KEY, feed_candidates, latest_candidates, stored_review_keys, table_candidates
+from revlens.plans.feed import REVIEW_KEY, feed_candidates, feed_summary, latest_candidates, stored_review_keys, table_candidates
 from revlens.plans.reference_jobs import DEFAULT_CATEGORY_PLACE, DEFAULT_K, DEFAULT_RATING_PLACE, current_in_place
 from revlens.session import fresh_folder, path_exists
 from revlens.sources import tables
@@ -192,3 +192,26 @@ def stream_categories_in_place(spark: SparkSession, root: str, place: str = DEFA
     )
     run_until_caught_up(names.dropDuplicates(["category"]).writeStream.format("parquet").option("path", out), ckpt)
     return spark.read.schema("category string").parquet(out)
+
+
+SUMMARY = StructType(
+    [StructField("batch", IntegerType())]
+    + [StructField(c, LongType()) for c in ("business_lines", "review_lines", "user_lines", "rejected", "reviews")]
+    + [StructField("avg_rating", DoubleType())]
+)
+
+
+def stream_feed_summary(spark: SparkSession, root: str, output: str | None = None, checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per delivery batch, line counts by kind, rejected lines and accepted ratings, as lines arrive.
+
+    The per-batch counters live in the streaming state; each micro-batch
+    emits the batches it changed and the sink keeps the latest row of each.
+    Deliveries arrive in batch order, so a batch's row is final once a later
+    batch has been seen; the rows returned after the last micro-batch equal
+    the batch summary.
+    """
+    out, ckpt = _folders(spark, "stream-feed-summary", output, checkpoint)
+    feed = stream_table(spark, root, "feed_lines", max_files_per_trigger)
+    log = EpochLog(spark, out)
+    run_until_caught_up(feed_summary(feed).writeStream.outputMode("update").foreachBatch(log.writer()), ckpt)
+    return log.latest(["batch"], SUMMARY).select(*SUMMARY.fieldNames())

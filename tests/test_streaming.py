@@ -59,6 +59,7 @@ CASES = [
     ("stream_feed_validation", lambda s, r: feed.validation(s.read.parquet(os.path.join(r, "feed_lines.parquet"))), "feed_lines"),
     ("stream_business_upsert", feed.merge_business_feed, "feed_lines"),
     ("stream_review_append", feed.append_review_feed, "feed_lines"),
+    ("stream_feed_summary", feed.batch_feed_summary, "feed_lines"),
 ]
 
 
