@@ -7,7 +7,7 @@
 
 Each job has a DataFrame form (tables in, DataFrame out) and a form taking
 ``(spark, root)`` that reads the tables stored under ``root``. The text forms
-write the lines the original batch programs wrote: ``category<TAB>``,
+write the classic line layouts: ``category<TAB>``,
 ``business_id<TAB>average``, ``record<TAB>average`` and ``user_id<TAB>rating``.
 """
 
