@@ -17,7 +17,7 @@ from revlens.functions.places import located_in
 from revlens.functions.ratings import valid_rating
 from revlens.operators.joins import broadcast_if_small
 from revlens.operators.records import RECORD_FIELDS
-from revlens.plans.reference_jobs import DEFAULT_K, DEFAULT_RATING_PLACE
+from revlens.plans.listing_jobs import DEFAULT_K, DEFAULT_RATING_PLACE
 from revlens.session import fresh_folder, path_exists
 from revlens.sources import tables
 from revlens.sources.lines import batch_of, judge_lines, parse_business, parse_review, parse_user, rejected
@@ -261,7 +261,7 @@ def append_review_feed(spark: SparkSession, root: str, state_dir: str | None = N
 
 def top_rated_after_feed(spark: SparkSession, root: str, k: int = DEFAULT_K, state_dir: str | None = None) -> DataFrame:
     """The top-k ranking recomputed over stored plus newly delivered reviews."""
-    from revlens.plans.reference_jobs import top_rated
+    from revlens.plans.listing_jobs import top_rated
 
     return top_rated(append_review_feed(spark, root, state_dir), k)
 

@@ -239,7 +239,7 @@ def ratings_in_place_by_user(spark: SparkSession, root: str, place: str = DEFAUL
 # ---------------------------------------------------------------- all four jobs
 
 
-def run_reference_jobs(
+def run_listing_jobs(
     spark: SparkSession,
     business_input: str,
     review_input: str,
@@ -294,6 +294,6 @@ def reference_jobs_entry(
 ) -> DataFrame:
     """Runs the four jobs on the tables under ``root``; outputs go to a fresh folder unless one is given."""
     out = output_root or fresh_folder(spark, "jobs")
-    return run_reference_jobs(
+    return run_listing_jobs(
         spark, tables.table_path(root, "business"), tables.table_path(root, "review"), out, category_place, rating_place, k
     )

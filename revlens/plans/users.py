@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from revlens.operators.joins import join_small
 from revlens.operators.ranking import top_k
-from revlens.plans.reference_jobs import DEFAULT_RATING_PLACE, ratings_in
+from revlens.plans.listing_jobs import DEFAULT_RATING_PLACE, ratings_in
 from revlens.sources import tables
 
 DEFAULT_K = 10

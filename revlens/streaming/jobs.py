@@ -21,7 +21,7 @@ from revlens.operators.ranking import best_first, top_k
 from revlens.operators.ratings import rated_reviews
 from revlens.operators.records import RECORD_FIELDS
 from revlens.plans.feed import REVIEW_KEY, feed_candidates, feed_summary, latest_candidates, stored_review_keys, table_candidates
-from revlens.plans.reference_jobs import DEFAULT_CATEGORY_PLACE, DEFAULT_K, DEFAULT_RATING_PLACE, current_in_place
+from revlens.plans.listing_jobs import DEFAULT_CATEGORY_PLACE, DEFAULT_K, DEFAULT_RATING_PLACE, current_in_place
 from revlens.session import fresh_folder, path_exists
 from revlens.sources import tables
 from revlens.sources.lines import judge_lines, parse_business, parse_review, parse_user, rejected

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from revlens.plans import reference_jobs as R
+from revlens.plans import listing_jobs as R
 from revlens.sources.text import read_business_text, read_review_text, write_lines
 
 BUSINESS_LINES = [

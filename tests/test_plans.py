@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from revlens.plans import businesses, ratings, reference_jobs, reviews, users
+from revlens.plans import businesses, ratings, listing_jobs, reviews, users
 
 
 def _plan(df) -> str:
@@ -21,7 +21,7 @@ def root(data_dir):
 @pytest.mark.parametrize(
     "job",
     [
-        reference_jobs.categories_in_place, reference_jobs.top_rated_businesses, reference_jobs.ratings_in_place,
+        listing_jobs.categories_in_place, listing_jobs.top_rated_businesses, listing_jobs.ratings_in_place,
         ratings.category_rating_summary, ratings.user_rating_bias, businesses.place_summary,
         businesses.category_pairs, reviews.reviews_with_current_address, users.ratings_in_place_named,
     ],
@@ -32,9 +32,9 @@ def test_no_python_evaluation(spark, root, job):
 
 
 def test_ratings_in_place_broadcasts_ids_and_streams_reviews(spark, root):
-    plan = reference_jobs.ratings_in_place(spark, root)._jdf.queryExecution().executedPlan().toString()
+    plan = listing_jobs.ratings_in_place(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
-    explained = reference_jobs.ratings_in_place(spark, root)._jdf.queryExecution().explainString(
+    explained = listing_jobs.ratings_in_place(spark, root)._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     )
     review_scan = [line for line in explained.splitlines() if "ReadSchema: struct<user_id:string,business_id:string,stars:string>" in line]
@@ -43,7 +43,7 @@ def test_ratings_in_place_broadcasts_ids_and_streams_reviews(spark, root):
 
 
 def test_top_rated_reads_two_columns_and_takes_ordered(spark, root):
-    explained = reference_jobs.top_rated_businesses(spark, root)._jdf.queryExecution().explainString(
+    explained = listing_jobs.top_rated_businesses(spark, root)._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     )
     assert "ReadSchema: struct<business_id:string,stars:string>" in explained

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import diff
-from revlens.plans import feed, reference_jobs, ratings
+from revlens.plans import feed, listing_jobs, ratings
 from revlens.streaming import jobs as streams
 
 
@@ -53,9 +53,9 @@ def _batch_equal(stream_df, batch_df):
 
 CASES = [
     ("stream_rating_totals", lambda s, r: ratings.rating_totals(s, r).withColumn("avg_rating", F.col("rating_sum") / F.col("rating_count")), "review"),
-    ("stream_top_rated", reference_jobs.top_rated_businesses, "review"),
-    ("stream_ratings_in_place", reference_jobs.ratings_in_place, "review"),
-    ("stream_categories_in_place", reference_jobs.categories_in_place, "business"),
+    ("stream_top_rated", listing_jobs.top_rated_businesses, "review"),
+    ("stream_ratings_in_place", listing_jobs.ratings_in_place, "review"),
+    ("stream_categories_in_place", listing_jobs.categories_in_place, "business"),
     ("stream_feed_validation", lambda s, r: feed.validation(s.read.parquet(os.path.join(r, "feed_lines.parquet"))), "feed_lines"),
     ("stream_business_upsert", feed.merge_business_feed, "feed_lines"),
     ("stream_review_append", feed.append_review_feed, "feed_lines"),
