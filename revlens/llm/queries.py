@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from revlens.llm import secret_scan, simhash, url_filter, vector_search
+from revlens.llm import quality_rules, repeated_text, secret_scan, simhash, url_filter, vector_search
 from revlens.sources.tables import read_table
 
 # Hosts with the path prefix that each rule covers.
@@ -55,3 +55,14 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(secret_scan.span_text(F.col("base")), 256).alias("base_sha256"),
         secret_scan.span_text(F.concat("base", "added")).alias("spans"),
     )
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's quality measures and whether the rules keep it."""
+    return quality_rules.judge_quality(read_table(spark, root, "documents"), "doc_id")
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document repeats elsewhere, and a digest of what is left without it."""
+    found = repeated_text.remove_repeats(read_table(spark, root, "documents").select("doc_id", "text"), with_text=False)
+    return found.select("doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans", "repeats.kept_sha256")
