@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from revlens.llm import quality_rules, repeated_text, secret_scan, simhash, url_filter, vector_search
+from revlens.llm import chat_format, packing, quality_classifier, quality_rules, repeated_text, secret_scan, simhash, url_filter, vector_search
 from revlens.sources.tables import read_table
 
 # Hosts with the path prefix that each rule covers.
@@ -66,3 +66,20 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document repeats elsewhere, and a digest of what is left without it."""
     found = repeated_text.remove_repeats(read_table(spark, root, "documents").select("doc_id", "text"), with_text=False)
     return found.select("doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans", "repeats.kept_sha256")
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The training sequence and the place in it for each piece of every document."""
+    documents = read_table(spark, root, "documents").select("doc_id", "source", F.octet_length("text").alias("size"))
+    clusters = simhash.near_duplicates(read_table(spark, root, "documents"), "doc_id").select("doc_id", F.col("component_id").alias("cluster"))
+    return packing.pack(documents.join(clusters, "doc_id"), "doc_id", "size", "source", "cluster")
+
+
+def chat_perspectives(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored dialogue, rendered for each of its speakers."""
+    return chat_format.perspectives(read_table(spark, root, "conversations"), "conv_id")
+
+
+def classified_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's quality score and whether the classifier keeps it."""
+    return quality_classifier.classify_quality(read_table(spark, root, "documents"), "doc_id")
