@@ -29,6 +29,7 @@ KEEP_FROM = 0.5
 
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>{}[]\\^~_=+@"))
 _LOWER = (np.arange(256) >= 97) & (np.arange(256) <= 122)
+_DIGIT = (np.arange(256) >= 48) & (np.arange(256) <= 57)
 _UPPER = (np.arange(256) >= 65) & (np.arange(256) <= 90)
 
 
@@ -45,11 +46,11 @@ def votes(text: bytes) -> str:
     symbols, upper, lower = _SYMBOLS[codes].mean(), int(_UPPER[codes].sum()), int(_LOWER[codes].sum())
     capitals, variety = upper / max(1, upper + lower), len(set(words)) / len(words)
     all_letters, characters = upper + lower + int((codes >= 128).sum()), sum(map(len, words))
-    repeated, letters, marks = 1 - len(set(lines)) / len(lines), all_letters / len(words), 1 - all_letters / characters
+    repeated, letters, marks = 1 - len(set(lines)) / len(lines), all_letters / len(words), 1 - (all_letters + int(_DIGIT[codes].sum())) / characters
     echoes = sum(map(bytes.__eq__, words, words[1:])) / len(words)
     # Long texts repeat common words, so variety counts against a text only when it is very low.
     cast = (
-        _vote(symbols > 0.03, symbols < 0.005), _vote(marks > 0.1, marks < 0.06),
+        _vote(symbols > 0.03, symbols < 0.005), _vote(marks > 0.1 and characters > 50, marks < 0.06),
         _vote(capitals > 0.3, capitals < 0.1), _vote(variety < 0.15, variety > 0.3),
         _vote(repeated > 0.3, repeated == 0 and len(lines) > 1), _vote(not 2 <= letters <= 14, 3 <= letters <= 10),
         _vote(echoes > 0.1, echoes < 0.03),

@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from revlens.storage import stored
 
@@ -232,7 +232,7 @@ def _without(data: Column, ranges: Column, with_text: bool) -> Column:
     """What is left of each text without the given ranges, in order of their starts."""
     result = StructType().add("n_bytes", LongType()).add("n_removed", LongType()).add("n_spans", LongType()).add("kept_sha256", StringType())
     if with_text:
-        result = result.add("kept", BinaryType())
+        result = result.add("kept", StringType())
 
     @F.pandas_udf(result)
     def cut(data: pd.Series, ranges: pd.Series) -> pd.DataFrame:
@@ -248,7 +248,7 @@ def _without(data: Column, ranges: Column, with_text: bool) -> Column:
                 removed += max(0, stop - end)
                 end = max(end, stop)
             rest = b"".join([*kept, text[end:]])
-            rows.append((len(text), removed, spans, hashlib.sha256(rest).hexdigest(), rest)[: len(result)])
+            rows.append((len(text), removed, spans, hashlib.sha256(rest).hexdigest(), rest.decode("utf-8", "ignore"))[: len(result)])
         return pd.DataFrame(rows, columns=result.names)
 
     return cut(data, ranges)
@@ -258,8 +258,8 @@ def remove_repeats(documents: DataFrame, text_column: str = "text", with_text: b
     """``documents`` with a column ``repeats``: (n_bytes, n_removed, n_spans, kept_sha256, kept).
 
     Each byte covered by a string of ``LENGTH`` bytes that also starts anywhere else, in the same text or another, is
-    removed; ``n_spans`` counts the unbroken removed runs, ``kept`` holds the remaining bytes
-    (left out if ``with_text`` is false).
+    removed; ``n_spans`` counts the unbroken removed runs, ``kept`` is the remaining text,
+    without characters that lost some of their bytes (left out if ``with_text`` is false).
     Strings never cross texts. A null text counts as empty; a repeated row is another text, so
     both lose what they share. All columns are returned as they are. Anchors with more than ``crowd`` different
     surroundings are handled string by string, with the same result.
