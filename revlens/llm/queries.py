@@ -6,9 +6,11 @@ page, query vector or chat.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from revlens.llm import chat_format, packing, quality_classifier, quality_rules, repeated_text, secret_scan, simhash, url_filter, vector_search
+from revlens.llm import chat_format, packing, pieces, quality_classifier, quality_rules, repeated_text, secret_scan, simhash, url_filter, vector_search
 from revlens.sources.tables import read_table
 
 # Hosts with the path prefix that each rule covers.
@@ -25,6 +27,8 @@ QUERY_STEP = 50
 NEIGHBOURS = 5
 # Vector components are compared as whole multiples of 1 / VECTOR_SCALE.
 VECTOR_SCALE = 256
+# The folder named by this variable holds tokenizer files.
+TOKENIZERS, PIECE_MODEL = "TOKENIZER_DIR", "piece_bpe_32k.model"
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -83,3 +87,9 @@ def chat_perspectives(spark: SparkSession, root: str) -> DataFrame:
 def classified_documents(spark: SparkSession, root: str) -> DataFrame:
     """Each document's quality score and whether the classifier keeps it."""
     return quality_classifier.classify_quality(read_table(spark, root, "documents"), "doc_id")
+
+
+def encoded_documents(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """The SentencePiece pieces of every document, and whether they decode to its text."""
+    path = model_path or os.path.join(os.environ[TOKENIZERS], PIECE_MODEL)
+    return pieces.encode_documents(read_table(spark, root, "documents"), path, "doc_id")
