@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
@@ -26,8 +25,10 @@ CODE_MASK = (1 << CODE_BITS) - 1
 # The order of an n-gram is kept above its characters.
 ORDER_SHIFT = 56
 HASH_BITS = 22
+# Documents that a task decodes at once.
+SLICE = 256
 # Distinct n-grams that a counting task gathers before it passes them on.
-GATHERED = 1_000_000
+GATHERED = 300_000
 # Texts that the model learns from consist of lower-case letters, letters beyond ASCII and white space to this share.
 MIN_PLAIN = 0.9
 MIN_WORDS = 20
@@ -90,6 +91,12 @@ def reads_plainly(text: str) -> bool:
     return len(codes) > 0 and _PLAIN[codes].mean() >= MIN_PLAIN
 
 
+def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, SLICE):
+            yield batch.slice(at, SLICE)
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     gathered: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
     size = 0
@@ -103,7 +110,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, keys, counts in merged():
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(keys), pa.string()), pa.array(keys), pa.array(counts)], names=["lang", "gram", "n"])
 
-    for batch in batches:
+    for batch in _sliced(batches):
         texts: dict[str, list[np.ndarray]] = {}
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             if not reads_plainly(text):
@@ -217,13 +224,13 @@ def log_perplexity(lang: str, text: str, model: tuple[np.ndarray, np.ndarray, np
 
 
 def _score(model):
-    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = [
-                (i, lang, *measures(text and text.encode("utf-8", "surrogatepass")), log_perplexity(lang, text, model.value))
-                for i, lang, text in zip(batch["id"], batch["lang"], batch["text"])
-            ]
-            yield pd.DataFrame(rows, columns=["id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_perplexity"])
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _sliced(batches):
+            langs, texts = (batch.column(i).to_pylist() for i in (1, 2))
+            found = list(zip(*(measures(text.encode("utf-8", "surrogatepass")) for text in texts)))
+            perplexities = [log_perplexity(lang, text, model.value) for lang, text in zip(langs, texts)]
+            columns = [batch.column(0), batch.column(1), *(pa.array(c, pa.int64()) for c in found), pa.array(perplexities, pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_perplexity"])
 
     return scored
 
@@ -244,7 +251,7 @@ def judge_quality(documents: DataFrame, id_column: str, text_column: str = "text
     entries = language_model(texts).orderBy("slot").toArrow()
     model = spark.sparkContext.broadcast(tuple(entries.column(i).to_numpy() for i in range(3)))
     kind = dict(texts.dtypes)["id"]
-    scores = stored(texts.mapInPandas(_score(model), f"id {kind}, lang string, {MEASURES}, log_perplexity double"), "quality-scores")
+    scores = stored(texts.mapInArrow(_score(model), f"id {kind}, lang string, {MEASURES}, log_perplexity double"), "quality-scores")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     quartiles = scores.filter(~failed).groupBy("lang").agg(F.percentile_approx("log_perplexity", [0.25, 0.75], 10_000).alias("q"))
     reach = F.greatest(F.lit(LEAST_BAND), BAND_WIDTHS * (F.col("q")[1] - F.col("q")[0]))

@@ -28,7 +28,7 @@ ANCHOR = 100
 # Distances between members of the cover give every remainder of the period.
 PERIOD, COVER = 7, (0, 1, 3)
 # Bytes of text that one suffix array is built over, about.
-BUCKET_BYTES = 1_000_000
+BUCKET_BYTES = 400_000
 # Anchors with more different surroundings are compared by the hashes of their strings, wherever those lie.
 CROWD = 1000
 
