@@ -127,14 +127,17 @@ def classify_quality(documents: DataFrame, id_column: str, text_column: str = "t
     counted = texts.select("data").mapInPandas(cast, "votes string").groupBy("votes").count()
     chances = label_chances({r["votes"]: r["count"] for r in counted.orderBy("votes").collect()})
 
-    picked = texts.select("data", F.xxhash64("data").alias("pick")).orderBy("pick").limit(TRAINING_ROWS) if chances else texts.limit(0)
+    # The rows with the smallest hashes; only hashes are sorted, and texts stay where they are.
+    pick = F.xxhash64("id", "data")
+    edge = texts.select(pick.alias("pick")).orderBy("pick").limit(TRAINING_ROWS).agg(F.max("pick")).first()[0]
+    picked = texts.filter(pick <= F.lit(edge)) if chances else texts.limit(0)
 
     def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             all_votes = [votes(x) for x in batch["data"]]
             yield pd.DataFrame({"votes": all_votes, "row": [features(x, v).tobytes() for x, v in zip(batch["data"], all_votes)]})
 
-    sample = picked.select("data").mapInPandas(described, "votes string, row binary").toPandas()
+    sample = picked.select("data").mapInPandas(described, "votes string, row binary").limit(TRAINING_ROWS).toPandas()
     rows = np.frombuffer(b"".join(sample["row"]), np.float32).reshape(len(sample), -1 if len(sample) else 0)
     model = spark.sparkContext.broadcast(train(rows, np.array([chances[v] for v in sample["votes"]])))
 

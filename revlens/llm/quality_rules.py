@@ -136,10 +136,9 @@ def _with_order(gram: Column, order: Column | int, length: Column | int) -> Colu
 
 
 def language_model(texts: DataFrame) -> DataFrame:
-    """(slot, log_chance, log_back): a modified Kneser-Ney model of the columns ``lang`` and ``text``.
+    """(hash, log_chance, log_back): a modified Kneser-Ney model of the columns ``lang`` and ``text``.
 
-    An entry stands for all n-grams of one hash: ``log_chance`` is the interpolated log probability of
-    its last character after the others, ``log_back`` the log weight of shorter n-grams after it. Texts that do
+    ``log_chance`` is the interpolated log probability of an n-gram's last character after the others, ``log_back`` the log weight of shorter n-grams after it. Texts that do
     not read plainly are left out, so that common junk stays improbable. Null languages and texts count as empty.
     """
     clean = texts.select(F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
@@ -169,43 +168,45 @@ def language_model(texts: DataFrame) -> DataFrame:
     )
 
     lower = own.filter("length = 1").select("lang", "gram", (F.col("own") + F.col("back") / CODE_MASK).alias("chance"))
-    known = lower
+    # The empty n-gram is certain; what counts is the weight that it leaves to unknown characters.
+    known = lower.unionByName(lower.select("lang").distinct().select("lang", F.lit(0).cast("long").alias("gram"), F.lit(1.0).alias("chance")))
     for length in range(2, ORDER + 1):
         shorter = lower.select("lang", F.col("gram").alias("suffix"), F.col("chance").alias("rest"))
         longer = own.filter(F.col("length") == length).withColumn("suffix", _with_order(F.col("gram"), length - 1, length - 1))
         lower = longer.join(shorter, ["lang", "suffix"]).select("lang", "gram", (F.col("own") + F.col("back") * F.col("rest")).alias("chance"))
         known = known.unionByName(lower)
     backs = contexts.select("lang", F.col("before").alias("gram"), "back")
+    entry = F.struct(F.xxhash64("lang", "gram").alias("hash"), F.log("chance").cast("float").alias("log_chance"), F.log(F.coalesce("back", F.lit(1.0))).cast("float").alias("log_back"))
     slot = F.shiftrightunsigned(F.xxhash64("lang", "gram"), 64 - HASH_BITS)
-    entries = known.join(backs, ["lang", "gram"], "left").groupBy(slot.cast("int").alias("slot"))
-    return entries.agg(F.avg(F.log("chance")).cast("float").alias("log_chance"), F.avg(F.log(F.coalesce("back", F.lit(1.0)))).cast("float").alias("log_back"))
+    # Packed n-grams sort by their order, so the shortest one stays.
+    return known.join(backs, ["lang", "gram"], "left").groupBy(slot.alias("slot")).agg(F.min_by(entry, "gram").alias("entry")).select("entry.*")
 
 
 def _rotated(x: np.ndarray, bits: int) -> np.ndarray:
     return (x << np.uint64(bits)) | (x >> np.uint64(64 - bits))
 
 
-def _slots(lang: str, grams: np.ndarray) -> np.ndarray:
-    """The entries of n-grams: the top bits of XXH64 over the language, then the packed n-gram."""
+def _hashes(lang: str, grams: np.ndarray) -> np.ndarray:
+    """XXH64 over the language, then the packed n-gram."""
     a, b, c, d, e = (np.uint64(p) for p in (11400714785074694791, 14029467366897019727, 1609587929392839161, 9650029242287828579, 2870177450012600261))
     start = np.uint64((xxhash.xxh64_intdigest(lang.encode(), 42) + int(e) + 8) % 2**64)
     h = start ^ (_rotated(grams.view(np.uint64) * b, 31) * a)
     h = _rotated(h, 27) * a + d
     h = (h ^ (h >> np.uint64(33))) * b
     h = (h ^ (h >> np.uint64(29))) * c
-    return ((h ^ (h >> np.uint64(32))) >> np.uint64(64 - HASH_BITS)).astype(np.int32)
+    return (h ^ (h >> np.uint64(32))).view(np.int64)
 
 
 def log_perplexity(lang: str, text: str, model: tuple[np.ndarray, np.ndarray, np.ndarray]) -> float:
     """The mean negative log probability of a text's characters; 0 for an empty text."""
-    slots, chances, backs = model
-    if not text or not len(slots):
+    hashes, chances, backs = model
+    if not text or not len(hashes):
         return 0.0
 
     def entry(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        wanted = _slots(lang, grams)
-        at = np.minimum(np.searchsorted(slots, wanted), len(slots) - 1)
-        return at, slots[at] == wanted
+        wanted = _hashes(lang, grams)
+        at = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
+        return at, hashes[at] == wanted
 
     open_grams, total, length = _grams(text), 0.0, ORDER
     count = len(open_grams)
@@ -215,10 +216,10 @@ def log_perplexity(lang: str, text: str, model: tuple[np.ndarray, np.ndarray, np
         open_grams = open_grams[~there]
         plain = open_grams & ((1 << ORDER_SHIFT) - 1)
         length -= 1
-        if not length:
-            return -(total - len(open_grams) * float(np.log(CODE_MASK))) / count
         at, there = entry((plain >> CODE_BITS) | (length << ORDER_SHIFT))
         total += float(backs[at[there]].sum(dtype=np.float64))
+        if not length:
+            return -(total - len(open_grams) * float(np.log(CODE_MASK))) / count
         open_grams = (plain & ((1 << (CODE_BITS * length)) - 1)) | (length << ORDER_SHIFT)
     return -total / count
 
@@ -248,7 +249,7 @@ def judge_quality(documents: DataFrame, id_column: str, text_column: str = "text
     """
     spark = documents.sparkSession
     texts = documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(lang_column), F.lit("")).alias("lang"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    entries = language_model(texts).orderBy("slot").toArrow()
+    entries = language_model(texts).orderBy("hash").toArrow()
     model = spark.sparkContext.broadcast(tuple(entries.column(i).to_numpy() for i in range(3)))
     kind = dict(texts.dtypes)["id"]
     scores = stored(texts.mapInArrow(_score(model), f"id {kind}, lang string, {MEASURES}, log_perplexity double"), "quality-scores")

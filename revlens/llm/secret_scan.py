@@ -96,7 +96,7 @@ def find_secrets(documents: DataFrame, id_column: str, text_column: str = "text"
 
     ``base`` holds what the three patterns find, ``added`` the random-looking tokens that touch no
     base span. The model of random strings is trained on the secrets that the patterns find in all texts, that
-    of ordinary identifiers on the words of at most ``TRAINING_DOCUMENTS`` texts without any.
+    of ordinary identifiers on the repeated words of at most ``TRAINING_DOCUMENTS`` texts without any.
     A null text counts as empty and has no spans; repeated rows each get theirs; other columns are ignored.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
@@ -114,7 +114,9 @@ def find_secrets(documents: DataFrame, id_column: str, text_column: str = "text"
         F.explode(F.concat(F.transform("assign", lambda x: F.regexp_extract(x["match"], ASSIGN, 1)), F.col("access")["match"], F.col("hex")["match"])).alias("token")
     )
     ordinary = documents.filter(~text.rlike(f"{ASSIGN}|{ACCESS}|{HEX}")).select(text.alias("text")).limit(TRAINING_DOCUMENTS)
+    # People write their identifiers again and again; what occurs once may be a secret that no pattern knows.
     words = ordinary.select(F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("token"))
+    words = words.groupBy("token").count().filter("count > 1").select("token")
     weights = markov_weights(secrets.withColumn("random", F.lit(True)).unionByName(words.withColumn("random", F.lit(False))))
 
     apart = lambda x: ~F.exists("base", lambda b: (b["start"] < x["start"] + F.length(x["match"])) & (x["start"] < b["end"]))
