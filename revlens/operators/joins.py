@@ -1,48 +1,19 @@
-"""Joins whose broadcast side is sized before it is broadcast."""
+"""Joins of a large table with one that is derived from other tables.
+
+The derived side is written to the shared folder first. It is computed once, Spark knows its size and
+broadcasts it only if it is small, and where both sides are shuffled adaptive execution can split a hot key:
+it could not if the side were grouped by that key in the same plan.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.types import StringType, BinaryType
-
-# Largest measured side that is shipped to every executor.
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-# Bytes counted per row and per fixed-width value on top of string contents.
-ROW_OVERHEAD_BYTES = 16
-FIXED_VALUE_BYTES = 8
-
-
-def measured_bytes(df: DataFrame) -> int:
-    """The in-memory size of ``df`` counted exactly: string bytes plus fixed widths."""
-    parts = [F.lit(ROW_OVERHEAD_BYTES)]
-    for f in df.schema.fields:
-        if isinstance(f.dataType, (StringType, BinaryType)):
-            parts.append(F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) + FIXED_VALUE_BYTES)
-        else:
-            parts.append(F.lit(FIXED_VALUE_BYTES))
-    total = parts[0]
-    for p in parts[1:]:
-        total = total + p
-    row = df.select(F.sum(total.cast("long")).alias("b")).first()
-    return int(row["b"] or 0)
-
-
-def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """``df`` marked for broadcast when its measured size is at most ``max_bytes``.
-
-    Otherwise it is returned unmarked and the join shuffles both sides on
-    the key, so a side that grows with the data never has to fit in memory.
-    """
-    return F.broadcast(df) if measured_bytes(df) <= max_bytes else df
-
+from pyspark.sql import DataFrame
 
-def semi_join_small(large: DataFrame, small: DataFrame, on: Sequence[str] | str, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """Rows of ``large`` whose key occurs in ``small``; ``small`` is broadcast if it fits."""
-    return large.join(broadcast_if_small(small, max_bytes), on, "left_semi")
+from revlens.storage import stored
 
 
-def join_small(large: DataFrame, small: DataFrame, on: Sequence[str] | str, how: str = "inner", max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """Joins ``large`` to ``small``, broadcasting ``small`` when its size allows."""
-    return large.join(broadcast_if_small(small, max_bytes), on, how)
+def join_stored(large: DataFrame, derived: DataFrame, on: Sequence[str] | str, how: str = "inner") -> DataFrame:
+    """Joins ``large`` to a stored copy of ``derived``."""
+    return large.join(stored(derived, "join-side"), on, how)

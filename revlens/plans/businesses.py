@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from revlens.functions.categories import category_tokens, distinct_category_tokens
 from revlens.functions.places import located_in
 from revlens.functions.ratings import valid_rating
-from revlens.operators.joins import semi_join_small
+from revlens.operators.joins import join_stored
 from revlens.operators.ranking import best_first, global_positions, top_k
 from revlens.operators.records import distinct_records, latest_records
 from revlens.sources import tables
@@ -170,15 +170,16 @@ def businesses_moved_across_place(spark: SparkSession, root: str, place: str = D
 def best_in_place(review: DataFrame, business: DataFrame, place: str = DEFAULT_PLACE, k: int = DEFAULT_K) -> DataFrame:
     """The ``k`` best-rated businesses among those currently in ``place``.
 
-    Reviews are cut down to the place's businesses (a measured broadcast)
-    before they are aggregated.
+    Reviews are cut down to the place's businesses before they are aggregated. Rows come best first.
     """
     candidates = in_place(business, place).select("business_id", "full_address")
-    reviews = semi_join_small(review.filter(F.col("business_id").isNotNull()), candidates.select("business_id"), "business_id")
+    reviews = join_stored(review.filter(F.col("business_id").isNotNull()), candidates.select("business_id"), "business_id", "left_semi")
     rated = reviews.withColumn("rating", valid_rating(F.col("stars"))).filter(F.col("rating").isNotNull())
     means = rated.groupBy("business_id").agg(F.avg("rating").alias("avg_rating"), F.count("rating").alias("review_count"))
     best = top_k(means, best_first("avg_rating", "business_id"), k)
-    return best.join(candidates, "business_id").select("business_id", "full_address", "avg_rating", "review_count")
+    # The join loses the order of the k rows.
+    named = best.join(candidates, "business_id").select("business_id", "full_address", "avg_rating", "review_count")
+    return named.orderBy(*best_first("avg_rating", "business_id"))
 
 
 def top_rated_in_place(spark: SparkSession, root: str, place: str = DEFAULT_PLACE, k: int = DEFAULT_K) -> DataFrame:
@@ -193,7 +194,7 @@ def summary_of_places(review: DataFrame, business: DataFrame, places: Sequence[s
     parameter, so a place with no business still gets a row of zeros.
     """
     spark = business.sparkSession
-    names = F.array(*[F.lit(p) for p in places])
+    names = F.array(*[F.lit(p) for p in dict.fromkeys(places)])
     current = latest_records(business, fields=("full_address",))
     located = current.select(
         "business_id", F.explode(F.filter(names, lambda p: F.coalesce(F.col("full_address").contains(p), F.lit(False)))).alias("place")

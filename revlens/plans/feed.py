@@ -12,10 +12,11 @@ difference, so neither depends on how the batches are grouped into runs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from revlens.functions.places import located_in
 from revlens.functions.ratings import valid_rating
-from revlens.operators.joins import broadcast_if_small
+from revlens.storage import stored
 from revlens.operators.records import RECORD_FIELDS
 from revlens.plans.listing_jobs import DEFAULT_K, DEFAULT_RATING_PLACE
 from revlens.session import fresh_folder, path_exists
@@ -175,7 +176,9 @@ class BatchState:
         done = sorted(self.completed())
         if not done or not path_exists(self.spark, self.data_path):
             return schema_like.limit(0)
-        return self.spark.read.parquet(self.data_path).filter(F.col("batch").isin(done)).select(*schema_like.columns)
+        # Declared, since a folder whose batches all came out empty has no file to read a schema from.
+        kept = StructType([f for f in schema_like.schema if f.name != "batch"]).add("batch", IntegerType())
+        return self.spark.read.schema(kept).parquet(self.data_path).filter(F.col("batch").isin(done)).select(*schema_like.columns)
 
 
 def quarantined(feed: DataFrame, kind: str) -> DataFrame:
@@ -186,7 +189,10 @@ def quarantined(feed: DataFrame, kind: str) -> DataFrame:
 def _pending(feed: DataFrame, kind: str, state: BatchState, through_batch: int | None) -> list[int]:
     present = _of_kind(feed, kind).select(batch_of(F.col("file")).alias("batch")).distinct()
     # One row per delivery batch: a bounded list, not data.
-    batches = sorted(int(r.batch) for r in present.collect() if r.batch is not None)
+    found = [r.batch for r in present.collect()]
+    if None in found:
+        raise ValueError(f"a delivered {kind} file has no batch number in its path")
+    batches = sorted(map(int, found))
     done = state.completed()
     return [b for b in batches if b not in done and (through_batch is None or b <= through_batch)]
 
@@ -226,14 +232,12 @@ def stored_review_keys(review: DataFrame) -> DataFrame:
 def new_reviews(review: DataFrame, feed: DataFrame) -> DataFrame:
     """Each distinct accepted delivered review not stored yet, tagged with the batch that first brought it.
 
-    The delivered tuples are the small side: when their measured size
-    allows, they are broadcast and the stored table streams past them once
-    to find the tuples it already holds; the set difference is then taken on
-    that small match.
+    The delivered tuples are written once; the stored table is cut down to the tuples that it shares with
+    them, and the set difference is taken on that small match.
     """
     delivered = review_lines(feed).withColumn("batch", batch_of(F.col("file")))
     first = delivered.groupBy(*REVIEW_KEY).agg(F.min("batch").alias("batch"))
-    keys = broadcast_if_small(first.select(*REVIEW_KEY))
+    keys = stored(first.select(*REVIEW_KEY), "join-side")
     already = stored_review_keys(review).join(keys, REVIEW_KEY, "left_semi").distinct()
     return first.join(already, REVIEW_KEY, "left_anti")
 
@@ -243,11 +247,15 @@ def append_reviews(review: DataFrame, feed: DataFrame, state_dir: str, through_b
     spark = review.sparkSession
     state = BatchState(spark, state_dir)
     pending = _pending(feed, "review", state, through_batch)
-    fresh = new_reviews(review, feed)
-    state.write(fresh, pending, quarantined(feed, "review"))
-    appended = state.read(fresh)
-    added = appended.select("review_id", "user_id", "business_id", F.col("stars_raw").alias("stars"))
-    return review.select("review_id", "user_id", "business_id", "stars").unionByName(added)
+    columns = ("review_id", "user_id", "business_id", "stars")
+    as_stored = lambda rows: rows.select("review_id", "user_id", "business_id", F.col("stars_raw").alias("stars"))
+    shape = spark.createDataFrame([], StructType([StructField(c, StringType()) for c in REVIEW_KEY]).add("batch", IntegerType()))
+    if pending:
+        # A line may come again long after its batch, so rows appended earlier count as stored.
+        known = review.select(*columns).unionByName(as_stored(state.read(shape)))
+        arrived = feed.filter(batch_of(F.col("file")).isin(pending))
+        state.write(new_reviews(known, arrived), pending, quarantined(arrived, "review"))
+    return review.select(*columns).unionByName(as_stored(state.read(shape)))
 
 
 def append_review_feed(spark: SparkSession, root: str, state_dir: str | None = None, through_batch: int | None = None) -> DataFrame:
@@ -272,7 +280,7 @@ def ratings_in_place_after_feed(spark: SparkSession, root: str, place: str = DEF
     merged = merge_business_feed(spark, root, f"{folder}/business")
     reviews = append_review_feed(spark, root, f"{folder}/review")
     wanted = merged.filter(located_in(F.col("full_address"), place)).select("business_id")
-    hits = reviews.filter(F.col("stars").isNotNull()).join(broadcast_if_small(wanted), "business_id", "left_semi")
+    hits = reviews.filter(F.col("stars").isNotNull()).join(stored(wanted, "join-side"), "business_id", "left_semi")
     return hits.select("user_id", F.col("stars").alias("rating"))
 
 

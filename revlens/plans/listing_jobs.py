@@ -13,12 +13,14 @@ write the classic line layouts: ``category<TAB>``,
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from revlens.functions.categories import category_tokens
 from revlens.functions.numbers import float_text
 from revlens.functions.places import located_in
-from revlens.operators.joins import semi_join_small
+from revlens.operators.joins import join_stored
 from revlens.operators.ranking import best_first, global_positions, top_k
 from revlens.operators.ratings import average_ratings
 from revlens.operators.records import latest_records
@@ -29,8 +31,6 @@ from revlens.sources.text import ERROR_IF_EXISTS, OVERWRITE, read_ranking, tab_l
 DEFAULT_CATEGORY_PLACE = "Palo Alto"
 DEFAULT_RATING_PLACE = "Stanford"
 DEFAULT_K = 10
-# A ranking of at most this many rows is broadcast to the join with business records.
-MAX_BROADCAST_RANKING = 100_000
 
 
 # ---------------------------------------------------------------- categories in a place
@@ -102,13 +102,18 @@ def ranking_text_lines(spark: SparkSession, root: str, k: int = DEFAULT_K, outpu
 def save_ranking(spark: SparkSession, ranking: DataFrame, path: str, mode: str = ERROR_IF_EXISTS) -> tuple[DataFrame, DataFrame]:
     """Saves the ranking as text lines in ``path`` and reads it back.
 
-    A folder that already holds a completed save (its ``_SUCCESS`` marker) is
-    reused as it is, so a restarted run continues from the saved ranking.
+    Each save has its own folder in ``path``, named for the ranking's plan and input
+    files. A restarted run finds a completed save (its ``_SUCCESS`` marker) and continues from it; another k
+    or other input never does, and a save that was cut short is left alone and written anew.
     Returns the rows read back and the saved lines that did not parse.
     """
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        write_lines(ranking_lines(ranking), path, mode=mode, order_by=[F.col("position")], single_file=True)
-    return read_ranking(spark, path)
+    about = f"{ranking.semanticHash()} {sorted(ranking.inputFiles())}"
+    name, attempt = hashlib.sha256(about.encode()).hexdigest()[:16], 0
+    while path_exists(spark, folder := f"{path}/{name}-{attempt}") and not path_exists(spark, f"{folder}/_SUCCESS"):
+        attempt += 1
+    if not path_exists(spark, folder):
+        write_lines(ranking_lines(ranking), folder, mode=mode, order_by=[F.col("position")], single_file=True)
+    return read_ranking(spark, folder)
 
 
 def saved_ranking_roundtrip(spark: SparkSession, root: str, k: int = DEFAULT_K, stage_dir: str | None = None) -> DataFrame:
@@ -126,18 +131,15 @@ def saved_ranking_rejects(spark: SparkSession, path: str) -> DataFrame:
 # ---------------------------------------------------------------- top rated details
 
 
-def details_of(ranking: DataFrame, business: DataFrame, max_rows: int | None = None) -> DataFrame:
+def details_of(ranking: DataFrame, business: DataFrame) -> DataFrame:
     """Joins a ranking to the distinct business records of its businesses.
 
-    ``max_rows`` is a known bound on the ranking's size (k for a top-k
-    ranking); within ``MAX_BROADCAST_RANKING`` the ranking is broadcast, so only
-    the business rows of ranked ids survive the join and the business table is
-    never shuffled. The duplicates among those few rows collapse afterwards. A
+    A saved ranking is a small file, which Spark broadcasts by itself, so the
+    business table is not shuffled. The duplicates among those few rows collapse afterwards. A
     ranked id without a record gives no row; one with differing records gives
     one row each.
     """
-    bounded = max_rows is not None and max_rows <= MAX_BROADCAST_RANKING
-    matched = business.join(F.broadcast(ranking) if bounded else ranking, "business_id")
+    matched = business.join(ranking, "business_id")
     return matched.select("business_id", "full_address", "categories", "extra", "avg_rating").distinct()
 
 
@@ -145,7 +147,7 @@ def top_rated_details(spark: SparkSession, review: DataFrame, business: DataFram
     """The top-k ranking saved as its own dataset, read back and joined to business records."""
     path = stage_dir or fresh_folder(spark, "ranking")
     saved, _bad = save_ranking(spark, top_rated(review, k), path)
-    return details_of(saved, business, max_rows=k)
+    return details_of(saved, business)
 
 
 def top_rated_business_details(spark: SparkSession, root: str, k: int = DEFAULT_K, stage_dir: str | None = None) -> DataFrame:
@@ -198,7 +200,7 @@ def ratings_in(review: DataFrame, business: DataFrame, place: str = DEFAULT_RATI
     it fits, so the review table streams past it without being shuffled.
     """
     wanted = review.filter(F.col("business_id").isNotNull() & F.col("stars").isNotNull())
-    hits = semi_join_small(wanted, current_in_place(business, place), "business_id")
+    hits = join_stored(wanted, current_in_place(business, place), "business_id", "left_semi")
     return hits.select("user_id", F.col("stars").alias("rating"))
 
 
@@ -275,7 +277,7 @@ def run_listing_jobs(
     write_lines(rating_lines(ratings_in(review, business, rating_place)), f"{root}/ratings_in_place", mode=OVERWRITE)
     counts.append(("ratings_in_place", f"{root}/ratings_in_place"))
 
-    written = [spark.read.text(path).select(F.lit(job).alias("job")) for job, path in counts]
+    written = [spark.read.text(path, lineSep="\n").select(F.lit(job).alias("job")) for job, path in counts]
     union = written[0]
     for df in written[1:]:
         union = union.unionByName(df)

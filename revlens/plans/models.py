@@ -6,10 +6,12 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from revlens.operators.graph import components
+from revlens.operators.joins import join_stored
 from revlens.operators.models import DEFAULT_LAMBDA, fit_baseline
 from revlens.operators.ranking import global_positions
 from revlens.operators.ratings import rated_reviews
 from revlens.sources import tables
+from revlens.storage import stored
 
 # Node names carry their kind in front; businesses sort before users, so the
 # smallest node of a component is always its smallest business id.
@@ -20,6 +22,9 @@ DEFAULT_RANK = 8
 DEFAULT_ITERATIONS = 10
 DEFAULT_HOLDOUT_BUCKETS = 10
 
+# Ratings of the mean that every user's and business's own ratings are averaged with.
+OFFSET_PULL = 10
+
 
 def graph_components(review: DataFrame) -> DataFrame:
     """(kind, id, component) for every user and business linked by a review row."""
@@ -52,33 +57,37 @@ def rating_baseline_model(spark: SparkSession, root: str, reg: float = DEFAULT_L
     return baselines(tables.review(spark, root), reg)
 
 
-def factorization(review: DataFrame, rank: int = DEFAULT_RANK, iterations: int = DEFAULT_ITERATIONS, holdout_buckets: int = DEFAULT_HOLDOUT_BUCKETS, reg: float = 0.1, seed: int = 7) -> DataFrame:
+def factorization(review: DataFrame, rank: int = DEFAULT_RANK, iterations: int = DEFAULT_ITERATIONS, holdout_buckets: int = DEFAULT_HOLDOUT_BUCKETS, reg: float = 0.3, seed: int = 7) -> DataFrame:
     """Learns user and business factors with ALS and predicts held-out ratings.
 
     Ratings of one (user, business) pair are averaged. Pairs are split by a
     hash of the pair: one bucket in ``holdout_buckets`` is held out and
-    predicted, the rest trains the model. Ids are numbered densely by a
-    distributed ordering (ALS needs integer ids). Held-out pairs whose user
-    or business never appears in training are predicted with the training
-    mean, so every held-out pair keeps its row.
+    predicted, the rest trains the model. A rating is taken apart into the mean of all, how far the business and the
+    user lie from it (drawn towards zero where ratings are few), and a rest that the factors fit. A held-out pair
+    whose user or business never appears in training gets the parts that are known. Ids are
+    numbered densely by a distributed ordering (ALS needs integer ids).
     """
     rated = rated_reviews(review, require_user=True)
     pairs = rated.groupBy("user_id", "business_id").agg(F.avg("rating").alias("rating"))
     bucket = F.pmod(F.xxhash64("user_id", "business_id"), F.lit(holdout_buckets))
-    pairs = pairs.withColumn("held_out", bucket == 0)
+    pairs = stored(pairs.withColumn("held_out", bucket == 0), "rating-pairs")
+    train = pairs.filter(~F.col("held_out"))
+    mean = float(train.agg(F.avg("rating").alias("m")).first()["m"] or 0.0)
+
+    known = F.lit(mean)
+    for key, part in (("business_id", "of_business"), ("user_id", "of_user")):
+        drawn = F.sum(F.col("rating") - known) / (F.count("rating") + OFFSET_PULL)
+        pairs = join_stored(pairs, pairs.filter(~F.col("held_out")).groupBy(key).agg(drawn.alias(part)), key, "left")
+        known = known + F.coalesce(F.col(part), F.lit(0.0))
+    pairs = pairs.select("user_id", "business_id", "rating", "held_out", known.alias("known"))
 
     user_ix = global_positions(pairs.select("user_id").distinct(), [F.col("user_id")], "u").withColumn("u", F.col("u").cast("int"))
     item_ix = global_positions(pairs.select("business_id").distinct(), [F.col("business_id")], "i").withColumn("i", F.col("i").cast("int"))
-    indexed = pairs.join(user_ix, "user_id").join(item_ix, "business_id")
-
-    train = indexed.filter(~F.col("held_out"))
-    test = indexed.filter(F.col("held_out"))
-    als = ALS(rank=rank, maxIter=iterations, regParam=reg, userCol="u", itemCol="i", ratingCol="rating", seed=seed, coldStartStrategy="nan", nonnegative=False)
-    model = als.fit(train)
-    mean = float(train.agg(F.avg("rating").alias("m")).first()["m"] or 0.0)
-    predicted = model.transform(test)
-    prediction = F.when(F.isnan("prediction") | F.col("prediction").isNull(), F.lit(mean)).otherwise(F.col("prediction"))
-    return predicted.select("user_id", "business_id", "rating", prediction.cast("double").alias("prediction"))
+    indexed = join_stored(join_stored(pairs, user_ix, "user_id"), item_ix, "business_id").withColumn("rest", F.col("rating") - F.col("known"))
+    als = ALS(rank=rank, maxIter=iterations, regParam=reg, userCol="u", itemCol="i", ratingCol="rest", seed=seed, coldStartStrategy="nan", nonnegative=False)
+    predicted = als.fit(indexed.filter(~F.col("held_out"))).transform(indexed.filter("held_out"))
+    rest = F.coalesce(F.nanvl(F.col("prediction").cast("double"), F.lit(0.0)), F.lit(0.0))
+    return predicted.select("user_id", "business_id", "rating", (F.col("known") + rest).alias("prediction"))
 
 
 def rating_factorization_model(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from revlens.functions.categories import distinct_category_tokens
 from revlens.functions.ratings import valid_rating
-from revlens.operators.joins import join_small
+from revlens.operators.joins import join_stored
 from revlens.operators.ranking import best_first, global_positions, top_k, top_k_per_group
 from revlens.operators.ratings import average_ratings, rated_reviews, rating_totals as totals_of
 from revlens.operators.records import latest_records
@@ -107,13 +107,12 @@ def user_rating_summary(spark: SparkSession, root: str) -> DataFrame:
 def rating_bias(review: DataFrame) -> DataFrame:
     """Per user, the mean of (rating minus that business's mean rating) over the user's ratings.
 
-    Business means are one row per business; they are broadcast when their
-    measured size allows, otherwise both sides shuffle on business id and
-    adaptive execution splits a hot business's partition.
+    Business means are written once, one row per business, and joined as a stored
+    table, so adaptive execution can split the reviews of a hot business.
     """
     rated = rated_reviews(review, require_user=True)
     means = rated.groupBy("business_id").agg(F.avg("rating").alias("business_mean"))
-    joined = join_small(rated.select("user_id", "business_id", "rating"), means, "business_id")
+    joined = join_stored(rated.select("user_id", "business_id", "rating"), means, "business_id")
     return joined.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("rated"), F.avg(F.col("rating") - F.col("business_mean")).alias("bias")
     )

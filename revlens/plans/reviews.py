@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from revlens.functions.categories import LIST_PREFIX_CHARS, LIST_SUFFIX_CHARS
 from revlens.functions.places import located_in
 from revlens.functions.ratings import valid_rating
-from revlens.operators.joins import join_small
+from revlens.operators.joins import join_stored
 from revlens.operators.records import latest_records
 from revlens.sources import tables
 
@@ -19,7 +19,7 @@ REVIEW_COLUMNS = ("review_id", "user_id", "business_id", "stars")
 def orphans(review: DataFrame, business: DataFrame) -> DataFrame:
     """Review rows naming a business id that no business line has."""
     known = business.select("business_id").distinct()
-    return review.filter(F.col("business_id").isNotNull()).join(known, "business_id", "left_anti").select(*REVIEW_COLUMNS)
+    return join_stored(review.filter(F.col("business_id").isNotNull()), known, "business_id", "left_anti").select(*REVIEW_COLUMNS)
 
 
 def orphan_reviews(spark: SparkSession, root: str) -> DataFrame:
@@ -30,11 +30,10 @@ def orphan_reviews(spark: SparkSession, root: str) -> DataFrame:
 def with_current_address(review: DataFrame, business: DataFrame) -> DataFrame:
     """Each review of a known business with the current address and categories of that business.
 
-    The current records are one row per business: broadcast when their
-    measured size fits, otherwise joined by shuffle with skew handling.
+    The current records, one row per business, are written once and joined as a stored table.
     """
     current = latest_records(business, fields=("full_address", "categories"))
-    joined = join_small(review.filter(F.col("business_id").isNotNull()), current, "business_id")
+    joined = join_stored(review.filter(F.col("business_id").isNotNull()), current, "business_id")
     return joined.select(*REVIEW_COLUMNS, "full_address", "categories")
 
 
@@ -92,7 +91,7 @@ def in_two_places(review: DataFrame, business: DataFrame, place_a: str = DEFAULT
         F.coalesce(located_in(F.col("full_address"), place_b), F.lit(False)).cast("int").alias("in_b"),
     )
     located = current.filter((F.col("in_a") + F.col("in_b")) > 0)
-    joined = join_small(review.filter(F.col("user_id").isNotNull()).select("user_id", "business_id"), located, "business_id")
+    joined = join_stored(review.filter(F.col("user_id").isNotNull()).select("user_id", "business_id"), located, "business_id")
     per_user = joined.groupBy("user_id").agg(F.sum("in_a").cast("bigint").alias("reviews_a"), F.sum("in_b").cast("bigint").alias("reviews_b"))
     return per_user.filter((F.col("reviews_a") > 0) & (F.col("reviews_b") > 0))
 

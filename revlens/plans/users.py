@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from revlens.operators.joins import join_small
+from revlens.operators.joins import join_stored
 from revlens.operators.ranking import top_k
 from revlens.plans.listing_jobs import DEFAULT_RATING_PLACE, ratings_in
 from revlens.sources import tables
+from revlens.storage import stored
 
 DEFAULT_K = 10
 
@@ -47,12 +48,13 @@ def reviewers_without_profile(spark: SparkSession, root: str) -> DataFrame:
 def most_active(review: DataFrame, reviewers: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """The ``k`` users with the most review rows, with their names.
 
-    The names of the k winners are fetched by streaming the user file past
-    the broadcast winners, so the user file is not shuffled.
+    The k winners are written once, so that Spark knows how few they are when it
+    looks for them in the user file. Rows come most active first.
     """
-    best = top_k(reviews_per_user(review), [F.col("reviews").desc(), F.col("user_id").asc()], k)
-    names = reviewers.join(F.broadcast(best.select("user_id")), "user_id", "left_semi").dropDuplicates(["user_id"])
-    return best.join(names.select("user_id", "name"), "user_id", "left").select("user_id", "reviews", "name")
+    order = [F.col("reviews").desc(), F.col("user_id").asc()]
+    best = stored(top_k(reviews_per_user(review), order, k), "most-active")
+    names = reviewers.join(best.select("user_id"), "user_id", "left_semi").dropDuplicates(["user_id"])
+    return best.join(names.select("user_id", "name"), "user_id", "left").select("user_id", "reviews", "name").orderBy(*order)
 
 
 def most_active_reviewers(spark: SparkSession, root: str, k: int = DEFAULT_K) -> DataFrame:
@@ -63,7 +65,7 @@ def most_active_reviewers(spark: SparkSession, root: str, k: int = DEFAULT_K) ->
 def named_ratings(review: DataFrame, business: DataFrame, reviewers: DataFrame, place: str = DEFAULT_RATING_PLACE) -> DataFrame:
     """Ratings of businesses in ``place`` with the reviewer's name; repeated user lines never multiply a row."""
     names = known_users(reviewers).select("user_id", "name")
-    joined = join_small(ratings_in(review, business, place), names, "user_id", how="left")
+    joined = join_stored(ratings_in(review, business, place), names, "user_id", how="left")
     return joined.select("user_id", "name", "rating")
 
 

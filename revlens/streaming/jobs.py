@@ -16,7 +16,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 
 from revlens.functions.categories import category_tokens
 from revlens.functions.places import located_in
-from revlens.operators.joins import broadcast_if_small
+from revlens.storage import stored
 from revlens.operators.ranking import best_first, top_k
 from revlens.operators.ratings import rated_reviews
 from revlens.operators.records import RECORD_FIELDS
@@ -90,7 +90,7 @@ def stream_ratings_in_place(spark: SparkSession, root: str, place: str = DEFAULT
     shuffled. The file sink appends each qualifying review exactly once.
     """
     out, ckpt = _folders(spark, "stream-ratings-in-place", output, checkpoint)
-    wanted = broadcast_if_small(current_in_place(tables.business(spark, root), place))
+    wanted = stored(current_in_place(tables.business(spark, root), place), "join-side")
     reviews = stream_table(spark, root, "review", max_files_per_trigger)
     hits = reviews.filter(F.col("business_id").isNotNull() & F.col("stars").isNotNull()).join(wanted, "business_id", "left_semi")
     rows = hits.select("user_id", F.col("stars").alias("rating"))
@@ -157,8 +157,7 @@ def stream_review_append(spark: SparkSession, root: str, output: str | None = No
 
     Streaming de-duplication remembers every accepted (review_id, user_id,
     business_id, stars) already seen; each micro-batch then drops the tuples
-    the stored table already holds (the batch's tuples are broadcast when they
-    fit, and the stored table streams past them) and appends the rest.
+    the stored table already holds (the batch is written once, so that it is not parsed again) and appends the rest.
     Rejected lines go to ``output-quarantine``.
     """
     out, ckpt = _folders(spark, "stream-review-append", output, checkpoint)
@@ -169,9 +168,9 @@ def stream_review_append(spark: SparkSession, root: str, output: str | None = No
     log = EpochLog(spark, out)
 
     def new_only(batch: DataFrame) -> DataFrame:
-        keys = broadcast_if_small(batch)
-        already = stored_review_keys(review).join(keys, REVIEW_KEY, "left_semi").distinct()
-        return batch.join(already, REVIEW_KEY, "left_anti")
+        fresh = stored(batch, "stream-batch")
+        already = stored_review_keys(review).join(fresh, REVIEW_KEY, "left_semi").distinct()
+        return fresh.join(already, REVIEW_KEY, "left_anti")
 
     run_until_caught_up(delivered.writeStream.outputMode("append").foreachBatch(log.writer(new_only)), ckpt)
     schema = StructType([StructField(c, StringType()) for c in REVIEW_KEY])

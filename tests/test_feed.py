@@ -77,3 +77,22 @@ def test_merge_quarantines_rejected_lines_per_batch(spark, data_dir, scratch):
     kept = spark.read.parquet(f"{scratch}/m/quarantine")
     expected = feed.rejected_feed_lines(spark, root).filter("kind = 'business'")
     assert not diff(kept.select("file", "line_no", "reason").collect(), expected.select("file", "line_no", "reason").collect())
+
+
+def test_deliveries_seen_only_once_add_no_review_twice(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "odd")
+    review, lines = tables.review(spark, root), tables.feed_lines(spark, root)
+    together = feed.append_reviews(review, lines, f"{scratch}/together").collect()
+    for low in range(0, 24, 8):
+        part = lines.filter(feed.batch_of(lines["file"]).between(low + 1, low + 8))
+        alone = feed.append_reviews(review, part, f"{scratch}/alone")
+    assert not diff(alone.collect(), together)
+
+
+def test_deliveries_with_nothing_new_or_only_rejects(spark, scratch):
+    # Made-up review and deliveries.
+    review = spark.createDataFrame([("r1", "u1", "b1", "4.0")], "review_id string, user_id string, business_id string, stars string")
+    line = lambda text: spark.createDataFrame([("review/batch-001/r.csv", 1, text)], "file string, line_no bigint, line string")
+    for name, text in (("known", "r1::u1::b1::4.0"), ("bad", "junk")):
+        assert feed.append_reviews(review, line(text), f"{scratch}/{name}").count() == 1
+        assert feed.append_reviews(review, line(text), f"{scratch}/{name}").count() == 1

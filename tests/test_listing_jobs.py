@@ -77,13 +77,21 @@ def test_top_rated_details(spark, tables, scratch):
     assert b01.avg_rating == pytest.approx(4.3333335, abs=1e-6)
 
 
-def test_details_reuse_a_completed_saved_ranking(spark, tables, scratch):
+def test_details_reuse_only_their_own_completed_ranking(spark, tables, scratch):
     business, review = tables()
     stage = f"{scratch}/stage"
     first = R.top_rated_details(spark, review, business, 2, stage_dir=stage).collect()
-    # A rerun with a different k finds the completed save and continues from it.
-    again = R.top_rated_details(spark, review, business, 5, stage_dir=stage).collect()
-    assert sorted(map(tuple, first)) == sorted(map(tuple, again))
+    again = R.top_rated_details(spark, review, business, 2, stage_dir=stage).collect()
+    assert sorted(map(tuple, first)) == sorted(map(tuple, again)) and len(os.listdir(stage)) == 1
+    assert len({r.business_id for r in R.top_rated_details(spark, review, business, 5, stage_dir=stage).collect()}) == 5
+
+
+def test_a_ranking_cut_short_is_saved_anew(spark, tables, scratch):
+    business, review = tables()
+    R.save_ranking(spark, R.top_rated(review, 3), f"{scratch}/stage")
+    (saved,) = os.listdir(f"{scratch}/stage")
+    os.remove(f"{scratch}/stage/{saved}/_SUCCESS")
+    assert R.save_ranking(spark, R.top_rated(review, 3), f"{scratch}/stage")[0].count() == 3
 
 
 def test_ratings_in_place_uses_current_address(tables):

@@ -119,6 +119,16 @@ def test_factorization_predicts_every_held_out_pair(spark, data_dir):
     got = models.rating_factorization_model(spark, root)
     rows = got.collect()
     assert rows and all(r.prediction == r.prediction for r in rows)
-    errors = [abs(r.prediction - r.rating) for r in rows]
-    spread = np.std([r.rating for r in rows])
-    assert np.mean(errors) < 3 * spread + 1
+    ratings = np.array([r.rating for r in rows])
+    error = np.sqrt(np.mean((np.array([r.prediction for r in rows]) - ratings) ** 2))
+    assert error < 1.02 * np.std(ratings)
+
+
+def test_factorization_finds_planted_tastes(spark):
+    rng = np.random.default_rng(3)
+    taste, kind = rng.choice([-1, 1], 80), rng.choice([-1, 1], 40)
+    rows = [(f"r{u}-{b}", f"u{u}", f"b{b}", str(3.0 + 1.5 * taste[u] * kind[b])) for u in range(80) for b in range(40) if rng.random() < 0.6]
+    got = models.factorization(spark.createDataFrame(rows, "review_id string, user_id string, business_id string, stars string")).collect()
+    error = np.sqrt(np.mean([(r.prediction - r.rating) ** 2 for r in got]))
+    # Always answering the mean would be wrong by 1.5.
+    assert error < 0.8

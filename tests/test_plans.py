@@ -38,8 +38,7 @@ def test_ratings_in_place_broadcasts_ids_and_streams_reviews(spark, root):
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     )
     review_scan = [line for line in explained.splitlines() if "ReadSchema: struct<user_id:string,business_id:string,stars:string>" in line]
-    business_scan = [line for line in explained.splitlines() if "ReadSchema: struct<business_id:string,full_address:string,line_no:bigint>" in line]
-    assert review_scan and business_scan
+    assert review_scan
 
 
 def test_top_rated_reads_two_columns_and_takes_ordered(spark, root):
@@ -58,3 +57,25 @@ def test_top_per_category_limits_groups_before_the_shuffle(spark, root):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_a_hot_business_is_split_across_tasks(spark, scratch):
+    hot = "CASE WHEN id % 3 = 0 THEN 'hot' ELSE concat('b', id % 997) END AS business_id"
+    reviews = spark.range(0, 120_000, 1, 12).selectExpr("uuid() AS review_id", "concat('u', id % 5000) AS user_id", hot, "string(id % 5) AS stars")
+    reviews.write.parquet(f"{scratch}/review.parquet")
+    low = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+        "spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.files.maxPartitionBytes": "100k",
+    }
+    before = {key: spark.conf.get(key, None) for key in low}
+    try:
+        for key, value in low.items():
+            spark.conf.set(key, value)
+        for job in (ratings.user_rating_bias,):
+            result = job(spark, scratch)
+            result.collect()
+            assert "skew=true" in _plan(result)
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
