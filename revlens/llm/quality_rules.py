@@ -156,7 +156,8 @@ def language_model(texts: DataFrame) -> DataFrame:
     amounts = grams.groupBy("lang", "length").agg(*(F.count_if(F.col("n") == i).alias(f"n{i}") for i in range(1, 5)))
     amounts = amounts.withColumn("y", F.when(F.col("n1") > 0, F.col("n1") / (F.col("n1") + 2 * F.col("n2"))).otherwise(F.lit(0.5)))
     cut = lambda i: F.greatest(F.lit(0.1), F.lit(float(i)) - (i + 1) * F.col("y") * share(f"n{i + 1}", f"n{i}")).alias(f"d{i}")
-    discounts = amounts.select("lang", "length", cut(1), cut(2), cut(3))
+    # Stored, because a few rows then reach every task and a common language is not gathered in one.
+    discounts = stored(amounts.select("lang", "length", cut(1), cut(2), cut(3)), "gram-discounts")
     cut_down = F.least(F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3")), F.col("n") * 0.9)
     counted = grams.join(discounts, ["lang", "length"]).select("lang", "gram", "length", "n", cut_down.alias("cut"))
     # The n-gram without its last character, marked with the order that it has itself.
