@@ -222,6 +222,35 @@ def merge_business_feed(spark: SparkSession, root: str, state_dir: str | None =
     return merge_business(tables.business(spark, root), tables.feed_lines(spark, root), folder, through_batch)
 
 
+# ---------------------------------------------------------------- user merge
+
+
+def merge_users(reviewers: DataFrame, feed: DataFrame, state_dir: str, through_batch: int | None = None) -> DataFrame:
+    """Upserts delivered user lines into the stored user table, the last line winning as a whole.
+
+    Lines follow one another by batch, then file, then line number, and all of them follow the stored rows.
+    Each pending batch contributes its last line per user, and its rejected lines go to
+    ``state_dir/quarantine``. ``source`` tells where the winning record came from.
+    """
+    spark = reviewers.sparkSession
+    state = BatchState(spark, state_dir)
+    pending = _pending(feed, "user", state, through_batch)
+    order, record = F.struct("batch", "file", "line_no"), ("user_id", "name", "url", "file", "line_no", "batch")
+    last = lambda rows, *keys: rows.groupBy(*keys).agg(F.max_by(F.struct(*record), order).alias("last")).select("last.*")
+    arrived = feed.filter(batch_of(F.col("file")).isin(pending)) if pending else feed.limit(0)
+    per_batch = last(user_lines(arrived).withColumn("batch", batch_of(F.col("file")).cast("int")), "user_id", F.col("batch").alias("of"))
+    state.write(per_batch, pending, quarantined(arrived, "user"))
+    stored_rows = reviewers.select("user_id", "name", "url", F.lit("").alias("file"), F.lit(0).cast("long").alias("line_no"), F.lit(0).alias("batch"))
+    merged = last(stored_rows.unionByName(state.read(per_batch)), "user_id")
+    return merged.select("user_id", "name", "url", F.when(F.col("batch") == 0, SOURCE_TABLE).otherwise(SOURCE_FEED).alias("source"))
+
+
+def merge_user_feed(spark: SparkSession, root: str, state_dir: str | None = None, through_batch: int | None = None) -> DataFrame:
+    """Upsert delivered user lines into the user table so that each user keeps their latest name and profile link."""
+    folder = state_dir or fresh_folder(spark, "user-merge")
+    return merge_users(tables.reviewers(spark, root), tables.feed_lines(spark, root), folder, through_batch)
+
+
 # ---------------------------------------------------------------- review append
 
 

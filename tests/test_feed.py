@@ -11,7 +11,7 @@ from revlens.plans import feed
 from revlens.sources import tables
 
 
-@pytest.mark.parametrize("job", [feed.merge_business_feed, feed.append_review_feed], ids=["merge", "append"])
+@pytest.mark.parametrize("job", [feed.merge_business_feed, feed.append_review_feed, feed.merge_user_feed], ids=["merge", "append", "users"])
 def test_batches_one_at_a_time_equal_one_pass(spark, data_dir, scratch, job):
     root = os.path.join(data_dir, "odd")
     single = job(spark, root, state_dir=f"{scratch}/single").collect()
