@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -33,6 +34,19 @@ def get_session(app_name: str = "revlens", master: str | None = None, shuffle_pa
     return spark
 
 
+def share_package(spark: SparkSession) -> None:
+    """Lets Python workers import this package from the folder that this process has it from.
+
+    Jobs with Python functions need it where the working folder is another one. On a cluster whose
+    machines lack that folder, submit the package with ``--py-files``.
+    """
+    folder = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    environment = spark.sparkContext.environment
+    known = environment.get("PYTHONPATH", "").split(os.pathsep)
+    if folder not in known:
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [folder, *known]))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder the cluster names for checkpoints, shared by all executors.
 
