@@ -12,12 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from revlens.llm import packing, quality_rules, repeated_text, secret_scan, simhash
-from revlens.sources.tables import read_table
+from revlens.llm.queries import read_table
+from revlens.session import share_package
 from revlens.storage import stored
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality rules accept."""
+    share_package(spark)
     key = F.xxhash64("lang", "text")
     judged = quality_rules.judge_quality(docs.select(key.alias("key"), "lang", "text"), "key")
     good = stored(judged.filter("kept").select("key"), "good-texts")
@@ -26,6 +28,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The document with the smallest id of each group of near copies; rows that repeat its id and text count once."""
+    share_package(spark)
     groups = simhash.near_duplicates(docs, "doc_id")
     first = stored(groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")), "first-copies")
     kept = docs.join(first, docs["doc_id"].eqNullSafe(first["kept_id"]), "left_semi")
@@ -34,6 +37,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without the long passages that they share; a document may end up empty."""
+    share_package(spark)
     cut = repeated_text.remove_repeats(docs)
     return _with_text(docs, cut, F.when(F.col("text").isNotNull(), F.col("repeats.kept")))
 
@@ -49,6 +53,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The training sequence, and the place in it, of each piece of every document."""
+    share_package(spark)
     sized = docs.select("doc_id", "source", F.octet_length("text").alias("size"), F.xxhash64("text").alias("cluster"))
     return packing.pack(sized, "doc_id", "size", "source", "cluster")
 

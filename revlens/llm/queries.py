@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from revlens.llm import chat_format, packing, pieces, quality_classifier, quality_rules, repeated_text, secret_scan, simhash, url_filter, vector_search
-from revlens.sources.tables import read_table
+from revlens.session import share_package
+from revlens.sources import tables
 
 # Hosts with the path prefix that each rule covers.
 URL_RULES = """
@@ -31,6 +32,12 @@ VECTOR_SCALE = 256
 TOKENIZERS, PIECE_MODEL = "TOKENIZER_DIR", "piece_bpe_32k.model"
 
 
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A stored table, in a session whose Python workers can import this package."""
+    share_package(spark)
+    return tables.read_table(spark, root, name)
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest id of its group of near copies."""
     found = simhash.near_duplicates(read_table(spark, root, "documents"), "doc_id")
