@@ -29,10 +29,11 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The document with the smallest id of each group of near copies; rows that repeat its id and text count once."""
     share_package(spark)
-    groups = simhash.near_duplicates(docs, "doc_id")
-    first = stored(groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")), "first-copies")
-    kept = docs.join(first, docs["doc_id"].eqNullSafe(first["kept_id"]), "left_semi")
-    return kept.withColumn("_text_key", F.xxhash64("text")).dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")
+    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
+    groups = simhash.near_duplicates(keyed, "doc_id", keep=["_text_key"]).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    first = stored(groups.select(F.col("doc_id").alias("kept_id"), F.col("_text_key").alias("kept_key")).distinct(), "first-copies")
+    kept = keyed.join(first, keyed["doc_id"].eqNullSafe(first["kept_id"]) & (keyed["_text_key"] == first["kept_key"]), "left_semi")
+    return kept.dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -15,6 +15,8 @@ from math import ceil
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from revlens.storage import stored
+
 # Bytes in a bin; a byte-level tokenizer never makes more tokens than bytes.
 CAPACITY = 16_384
 # Documents of one source that may share a bin.
@@ -66,6 +68,8 @@ def pack(documents: DataFrame, id_column: str, size_column: str, source_column:
         F.col(id_column).alias("id"), F.coalesce(F.col(size_column), F.lit(0)).cast("long").alias("total"),
         F.col(source_column).cast("string").alias("source"), F.col(cluster_column).cast("string").alias("cluster"),
     )
+    # Stored, so that a repeated task finds the rows at the same positions and deals them alike.
+    whole = stored(whole, "packing-sizes")
     last = F.greatest(F.lit(0).cast("long"), F.ceil(F.col("total") / capacity) - 1)
     pieces = whole.withColumn("start", F.explode(F.transform(F.sequence(F.lit(0).cast("long"), last), lambda i: i * capacity)))
     pieces = pieces.withColumn("size", F.least(F.lit(capacity).cast("long"), F.col("total") - F.col("start"))).drop("total")

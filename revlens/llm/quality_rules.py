@@ -1,15 +1,16 @@
 """Quality rules for documents: repetition and length checks, and perplexity bands per language.
 
 Character n-grams are counted with Spark over every document that reads like running text, and a
-modified Kneser-Ney model is estimated from the counts by joins and groupings. The finished model is held as arrays sorted by hash, small
-enough for every task: n-grams that share a hash share one entry, so the arrays have
-``2 ** HASH_BITS`` entries at most, however large the corpus is. Documents far above or below
-the usual perplexity of their language are rejected.
+modified Kneser-Ney model is estimated from the counts by joins and groupings. It gives a probability to every n-gram
+of the corpus and grows with it. For scoring it is cut by hash into parts of a fixed size, held as sorted arrays: each
+part reaches every task in turn and adds its share to the documents' log perplexities. Documents far above or
+below the usual perplexity of their language are rejected.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,8 @@ CODE_BITS = 12
 CODE_MASK = (1 << CODE_BITS) - 1
 # The order of an n-gram is kept above its characters.
 ORDER_SHIFT = 56
-HASH_BITS = 22
+# N-grams in a part of the model, about; a task holds one part at a time, at 12 bytes for each.
+PART_SIZE = 2**23
 # Documents that a task decodes at once.
 SLICE = 256
 # Distinct n-grams that a counting task gathers before it passes them on.
@@ -111,15 +113,14 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(keys), pa.string()), pa.array(keys), pa.array(counts)], names=["lang", "gram", "n"])
 
     for batch in _sliced(batches):
-        texts: dict[str, list[np.ndarray]] = {}
+        texts: dict[tuple[str, bool], list[np.ndarray]] = {}
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            if not reads_plainly(text):
-                continue
-            texts.setdefault(lang, []).append(_grams(text))
-        for lang, parts in texts.items():
-            found = np.unique(np.concatenate(parts), return_counts=True)
-            gathered.setdefault(lang, []).append(found)
-            size += len(found[0])
+            texts.setdefault((lang, reads_plainly(text)), []).append(_grams(text))
+        for (lang, plain), parts in texts.items():
+            # What other texts hold is listed, so that it gets a probability, but not counted.
+            keys, counts = np.unique(np.concatenate(parts), return_counts=True)
+            gathered.setdefault(lang, []).append((keys, counts * plain))
+            size += len(keys)
         if size > GATHERED:
             gathered = {lang: [(keys, counts)] for lang, keys, counts in merged()}
             size = sum(len(parts[0][0]) for parts in gathered.values())
@@ -136,17 +137,18 @@ def _with_order(gram: Column, order: Column | int, length: Column | int) -> Colu
 
 
 def language_model(texts: DataFrame) -> DataFrame:
-    """(hash, log_chance, log_back): a modified Kneser-Ney model of the columns ``lang`` and ``text``.
+    """(hash, log_chance): a modified Kneser-Ney model of the columns ``lang`` and ``text``.
 
-    ``log_chance`` is the interpolated log probability of an n-gram's last character after the others, ``log_back`` the log weight of shorter n-grams after it. Texts that do
-    not read plainly are left out, so that common junk stays improbable. Null languages and texts count as empty.
+    There is one row for every n-gram of ``ORDER`` characters in the texts of a language: the interpolated log
+    probability of its last character after the others. Texts that do not read plainly are not counted, so that common
+    junk stays improbable. Null languages and texts count as empty.
     """
     clean = texts.select(F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     full = clean.mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     parts = [stored(full, "grams")]
     for length in range(ORDER - 1, 0, -1):
-        # A shorter n-gram counts once for each character that it follows.
-        parts.append(parts[-1].groupBy("lang", _with_order(F.col("gram"), length, length).alias("gram")).agg(F.count("*").alias("n")))
+        # A shorter n-gram counts once for each character that it follows in the counted texts.
+        parts.append(parts[-1].groupBy("lang", _with_order(F.col("gram"), length, length).alias("gram")).agg(F.count_if(F.col("n") > 0).alias("n")))
     grams = parts[0].withColumn("length", F.lit(ORDER))
     for length, part in zip(range(ORDER - 1, 0, -1), parts[1:]):
         grams = grams.unionByName(part.withColumn("length", F.lit(length)))
@@ -163,24 +165,18 @@ def language_model(texts: DataFrame) -> DataFrame:
     # The n-gram without its last character, marked with the order that it has itself.
     before = F.shiftright(F.col("gram").bitwiseAND((1 << ORDER_SHIFT) - 1), CODE_BITS).bitwiseOR(F.shiftleft((F.col("length") - 1).cast("long"), ORDER_SHIFT))
     counted = counted.withColumn("before", before)
-    contexts = counted.groupBy("lang", "before").agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("back"))
-    own = stored(
-        counted.join(contexts, ["lang", "before"]).select("lang", "gram", "length", ((F.col("n") - F.col("cut")) / F.col("total")).alias("own"), "back"), "gram-shares"
-    )
+    # Characters that no counted text goes on with leave all weight to shorter n-grams.
+    back = F.coalesce(F.try_divide(F.sum("cut"), F.sum("n")), F.lit(1.0)).alias("back")
+    contexts = counted.groupBy("lang", "before").agg(F.sum("n").alias("total"), back)
+    share_of_total = F.coalesce(F.try_divide(F.col("n") - F.col("cut"), F.col("total")), F.lit(0.0)).alias("own")
+    own = stored(counted.join(contexts, ["lang", "before"]).select("lang", "gram", "length", share_of_total, "back"), "gram-shares")
 
     lower = own.filter("length = 1").select("lang", "gram", (F.col("own") + F.col("back") / CODE_MASK).alias("chance"))
-    # The empty n-gram is certain; what counts is the weight that it leaves to unknown characters.
-    known = lower.unionByName(lower.select("lang").distinct().select("lang", F.lit(0).cast("long").alias("gram"), F.lit(1.0).alias("chance")))
     for length in range(2, ORDER + 1):
         shorter = lower.select("lang", F.col("gram").alias("suffix"), F.col("chance").alias("rest"))
         longer = own.filter(F.col("length") == length).withColumn("suffix", _with_order(F.col("gram"), length - 1, length - 1))
         lower = longer.join(shorter, ["lang", "suffix"]).select("lang", "gram", (F.col("own") + F.col("back") * F.col("rest")).alias("chance"))
-        known = known.unionByName(lower)
-    backs = contexts.select("lang", F.col("before").alias("gram"), "back")
-    entry = F.struct(F.xxhash64("lang", "gram").alias("hash"), F.log("chance").cast("float").alias("log_chance"), F.log(F.coalesce("back", F.lit(1.0))).cast("float").alias("log_back"))
-    slot = F.shiftrightunsigned(F.xxhash64("lang", "gram"), 64 - HASH_BITS)
-    # Packed n-grams sort by their order, so the shortest one stays.
-    return known.join(backs, ["lang", "gram"], "left").groupBy(slot.alias("slot")).agg(F.min_by(entry, "gram").alias("entry")).select("entry.*")
+    return lower.select(F.xxhash64("lang", "gram").alias("hash"), F.log("chance").cast("float").alias("log_chance"))
 
 
 def _rotated(x: np.ndarray, bits: int) -> np.ndarray:
@@ -198,46 +194,62 @@ def _hashes(lang: str, grams: np.ndarray) -> np.ndarray:
     return (h ^ (h >> np.uint64(32))).view(np.int64)
 
 
-def log_perplexity(lang: str, text: str, model: tuple[np.ndarray, np.ndarray, np.ndarray]) -> float:
-    """The mean negative log probability of a text's characters; 0 for an empty text."""
-    hashes, chances, backs = model
+def sorted_arrays(entries: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes in order, and the log probability of each."""
+    hashes, chances = (entries.column(i).to_numpy() for i in range(2))
+    order = np.argsort(hashes)
+    return hashes[order], chances[order]
+
+
+def log_perplexity(lang: str, text: str, part: tuple[np.ndarray, np.ndarray]) -> float:
+    """What the n-grams in a part of the model add to the mean negative log probability of a text's characters."""
+    hashes, chances = part
     if not text or not len(hashes):
         return 0.0
+    wanted = _hashes(lang, _grams(text))
+    at = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
+    return -float(chances[at[hashes[at] == wanted]].sum(dtype=np.float64)) / len(wanted)
 
-    def entry(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        wanted = _hashes(lang, grams)
-        at = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
-        return at, hashes[at] == wanted
-
-    open_grams, total, length = _grams(text), 0.0, ORDER
-    count = len(open_grams)
-    while len(open_grams):
-        at, there = entry(open_grams)
-        total += float(chances[at[there]].sum(dtype=np.float64))
-        open_grams = open_grams[~there]
-        plain = open_grams & ((1 << ORDER_SHIFT) - 1)
-        length -= 1
-        at, there = entry((plain >> CODE_BITS) | (length << ORDER_SHIFT))
-        total += float(backs[at[there]].sum(dtype=np.float64))
-        if not length:
-            return -(total - len(open_grams) * float(np.log(CODE_MASK))) / count
-        open_grams = (plain & ((1 << (CODE_BITS * length)) - 1)) | (length << ORDER_SHIFT)
-    return -total / count
-
-
-def _score(model):
+
+def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds the measures to rows (id, lang, key, text), without the text."""
+    for batch in _sliced(batches):
+        if batch.num_rows:
+            found = zip(*(measures(text.encode("utf-8", "surrogatepass")) for text in batch.column(3).to_pylist()))
+            columns = [*batch.columns[:3], *(pa.array(c, pa.int64()) for c in found)]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "lang", "key", *MEASURES.replace(" long", "").split(", ")])
+
+
+def _score(part):
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _sliced(batches):
-            langs, texts = (batch.column(i).to_pylist() for i in (1, 2))
-            found = list(zip(*(measures(text.encode("utf-8", "surrogatepass")) for text in texts)))
-            perplexities = [log_perplexity(lang, text, model.value) for lang, text in zip(langs, texts)]
-            columns = [batch.column(0), batch.column(1), *(pa.array(c, pa.int64()) for c in found), pa.array(perplexities, pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_perplexity"])
+            found = [log_perplexity(lang, text, part.value) for lang, text in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.float64())], names=["key", "share"])
 
     return scored
 
 
-def judge_quality(documents: DataFrame, id_column: str, text_column: str = "text", lang_column: str = "lang") -> DataFrame:
+def log_perplexities(texts: DataFrame, part_size: int = PART_SIZE) -> DataFrame:
+    """(key, log_perplexity) for every different ``key`` of ``texts``, a hash of the columns ``lang`` and ``text``.
+
+    The texts are read once for each part of the model, so its size never has to fit a task.
+    """
+    context = texts.sparkSession.sparkContext
+    model = stored(language_model(texts), "language-model")
+    parts = max(1, ceil(model.count() / part_size))
+    shares = []
+    for number in range(parts):
+        part = context.broadcast(sorted_arrays(model.filter(F.pmod("hash", F.lit(parts)) == number).toArrow()))
+        found = texts.select("key", "lang", "text").mapInArrow(_score(part), "key long, share double")
+        shares.append(stored(found.groupBy("key").agg(F.max("share").alias("share")), "perplexity-shares"))
+        part.unpersist()
+    together = shares[0]
+    for more in shares[1:]:
+        together = together.unionByName(more)
+    return together.groupBy("key").agg(F.sum("share").alias("log_perplexity"))
+
+
+def judge_quality(documents: DataFrame, id_column: str, text_column: str = "text", lang_column: str = "lang", part_size: int = PART_SIZE) -> DataFrame:
     """(id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, log_perplexity, base_failed, kept).
 
     ``base_failed`` marks texts of fewer than ``MIN_WORDS`` words and those with over ``MAX_REPEATED_PERCENT``
@@ -248,12 +260,11 @@ def judge_quality(documents: DataFrame, id_column: str, text_column: str = "text
     Null texts count as empty and fail; a null language is a language of its own. Repeated rows are judged alike, an
     empty table gives an empty result, and other columns are ignored.
     """
-    spark = documents.sparkSession
     texts = documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(lang_column), F.lit("")).alias("lang"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    entries = language_model(texts).orderBy("hash").toArrow()
-    model = spark.sparkContext.broadcast(tuple(entries.column(i).to_numpy() for i in range(3)))
+    texts = texts.withColumn("key", F.xxhash64("lang", "text"))
     kind = dict(texts.dtypes)["id"]
-    scores = stored(texts.mapInArrow(_score(model), f"id {kind}, lang string, {MEASURES}, log_perplexity double"), "quality-scores")
+    measured = stored(texts.select("id", "lang", "key", "text").mapInArrow(_measure, f"id {kind}, lang string, key long, {MEASURES}"), "quality-measures")
+    scores = stored(measured.join(stored(log_perplexities(texts, part_size), "perplexities"), "key").drop("key"), "quality-scores")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     quartiles = scores.filter(~failed).groupBy("lang").agg(F.percentile_approx("log_perplexity", [0.25, 0.75], 10_000).alias("q"))
     reach = F.greatest(F.lit(LEAST_BAND), BAND_WIDTHS * (F.col("q")[1] - F.col("q")[0]))

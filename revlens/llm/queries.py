@@ -81,9 +81,9 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """The training sequence and the place in it for each piece of every document."""
-    documents = read_table(spark, root, "documents").select("doc_id", "source", F.octet_length("text").alias("size"))
-    clusters = simhash.near_duplicates(read_table(spark, root, "documents"), "doc_id").select("doc_id", F.col("component_id").alias("cluster"))
-    return packing.pack(documents.join(clusters, "doc_id"), "doc_id", "size", "source", "cluster")
+    documents = read_table(spark, root, "documents").withColumn("size", F.octet_length("text"))
+    clusters = simhash.near_duplicates(documents, "doc_id", keep=["source", "size"])
+    return packing.pack(clusters, "doc_id", "size", "source", "component_id")
 
 
 def chat_perspectives(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ runs that can hold a partner.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import repeat
 from math import ceil
 
@@ -215,19 +215,22 @@ def near_links(codes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return dealt.select("run", "visits", "code").mapInArrow(_link(max_bits), "src long, dst long").filter("src != dst")
 
 
-def near_duplicates(documents: DataFrame, id_column: str, text_column: str = "text", words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """(id, fingerprint, component_id) for every row of ``documents``.
+def near_duplicates(
+    documents: DataFrame, id_column: str, text_column: str = "text", words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, keep: Sequence[str] = ()
+) -> DataFrame:
+    """(id, fingerprint, component_id) and the columns ``keep`` for every row of ``documents``.
 
     ``fingerprint`` is a signed long; ``component_id`` is the smallest id among all documents that can be
     reached through fingerprints at most ``max_bits`` bits apart. Null and empty texts have the
     fingerprint 0 and are linked like any other. Repeated rows each get a row; a row with a null id
     gets its group's smallest id, which is null if no member has one. Other columns are ignored.
     """
-    prints = stored(documents.select(F.col(id_column).alias("id"), fingerprint_column(F.col(text_column), words).alias("code")), "fingerprints")
+    kept = [F.col(name).alias(f"kept_{i}") for i, name in enumerate(keep)]
+    prints = stored(documents.select(F.col(id_column).alias("id"), fingerprint_column(F.col(text_column), words).alias("code"), *kept), "fingerprints")
     groups = stored(prints.groupBy("code").agg(F.min("id").alias("smallest")), "fingerprint-groups")
     linked = components(stored(near_links(groups, max_bits), "fingerprint-links"))
     rooted = groups.join(linked.withColumnRenamed("node", "code"), "code", "left").withColumn("root", F.coalesce("component", "code"))
     rooted = stored(rooted.select("code", "root", "smallest"), "fingerprint-roots")
     roots = stored(rooted.groupBy("root").agg(F.min("smallest").alias("component_id")), "fingerprint-components")
     named = stored(rooted.join(roots, "root").select("code", "component_id"), "fingerprint-names")
-    return prints.join(named, "code").select(F.col("id").alias(id_column), F.col("code").alias("fingerprint"), "component_id")
+    return prints.join(named, "code").select(F.col("id").alias(id_column), F.col("code").alias("fingerprint"), "component_id", *(F.col(f"kept_{i}").alias(name) for i, name in enumerate(keep)))

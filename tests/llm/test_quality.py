@@ -32,16 +32,26 @@ def test_measures():
 
 def test_model_chances_of_the_next_character_add_up(spark):
     rng = random.Random(1)
-    table = spark.createDataFrame([("en", _prose(rng)) for _ in range(20)] + [(None, None)], "lang string, text string")
-    entries = quality_rules.language_model(table).orderBy("hash").toArrow()
-    model = tuple(entries.column(i).to_numpy() for i in range(3))
+    starts = ("ing", "the", "qqq")
+    # Too many digits to be counted, but every next character after each start gets a probability.
+    probes = [("en", "".join(start + chr(c) for c in range(1, 4096)) + "0" * 20_000) for start in starts]
+    table = spark.createDataFrame([("en", _prose(rng)) for _ in range(20)] + probes + [(None, None)], "lang string, text string")
+    model = quality_rules.sorted_arrays(quality_rules.language_model(table).toArrow())
     # After seen and unseen characters alike, all next characters share a probability of about one.
-    for before in ("ing", "the", "qqq"):
+    for before in starts:
         prefix = quality_rules.log_perplexity("en", before, model) * len(before)
         chances = [np.exp(prefix - quality_rules.log_perplexity("en", before + chr(c), model) * (len(before) + 1)) for c in range(1, 4096)]
         assert abs(sum(chances) - 1) < 0.05
 
 
+def test_parts_of_the_model_add_up(spark):
+    texts = spark.createDataFrame([(i // 2, "en", _prose(random.Random(i // 2))) for i in range(40)] + [(99, "de", "")], "key long, lang string, text string")
+    whole = {r.key: r.log_perplexity for r in quality_rules.log_perplexities(texts).collect()}
+    parts = {r.key: r.log_perplexity for r in quality_rules.log_perplexities(texts, part_size=200).collect()}
+    assert len(whole) == 21 and whole[99] == 0 and all(whole[i] > 0 for i in range(20))
+    assert whole.keys() == parts.keys() and all(abs(whole[i] - parts[i]) < 1e-9 for i in whole)
+
+
 def test_rules_keep_prose_and_reject_junk(spark):
     rng = random.Random(4)
     rows = [(i, _prose(rng), "en", 1) for i in range(200)] + [(200 + i, _junk(rng), "en", 1) for i in range(10)]
