@@ -17,6 +17,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from revlens.functions.places import located_in
 from revlens.functions.ratings import valid_rating
 from revlens.storage import stored
+from revlens.operators.ranking import global_positions
 from revlens.operators.records import RECORD_FIELDS
 from revlens.plans.listing_jobs import DEFAULT_K, DEFAULT_RATING_PLACE
 from revlens.session import fresh_folder, path_exists
@@ -222,6 +223,48 @@ def merge_business_feed(spark: SparkSession, root: str, state_dir: str | None =
     return merge_business(tables.business(spark, root), tables.feed_lines(spark, root), folder, through_batch)
 
 
+# ---------------------------------------------------------------- business history
+
+
+def versions_of(records: DataFrame) -> DataFrame:
+    """The versions of each business from its records, ordered by batch, file and line number.
+
+    A record that equals the one before it starts no version. Rows are compared by their position in
+    one distributed order, so a business with very many records is spread over tasks like any others.
+    """
+    placed = global_positions(records, [F.col(c) for c in ("business_id", "batch", "file", "line_no")], "place")
+    content = F.struct("business_id", *RECORD_FIELDS)
+    before = placed.select((F.col("place") + 1).alias("place"), content.alias("before"))
+    starts = placed.join(before, "place", "left").filter(~F.col("before").eqNullSafe(content)).drop("before")
+    versions = global_positions(starts, [F.col("place")], "number")
+    following = versions.select((F.col("number") - 1).alias("number"), F.col("business_id").alias("next_id"), F.col("batch").alias("next_batch"))
+    first = stored(versions.groupBy("business_id").agg(F.min("number").alias("first")), "first-versions")
+    return versions.join(following, "number", "left").join(first, "business_id").select(
+        "business_id", (F.col("number") - F.col("first") + 1).alias("version"), *RECORD_FIELDS,
+        F.col("batch").alias("from_batch"), F.when(F.col("next_id") == F.col("business_id"), F.col("next_batch")).alias("to_batch"),
+    )
+
+
+def keep_history(business: DataFrame, feed: DataFrame, state_dir: str, through_batch: int | None = None) -> DataFrame:
+    """Every version of each business over the stored rows (batch 0) and all completed deliveries.
+
+    Each pending batch adds its accepted records to ``state_dir`` and its rejected lines to ``state_dir/quarantine``.
+    """
+    state = BatchState(business.sparkSession, state_dir)
+    pending = _pending(feed, "business", state, through_batch)
+    arrived = feed.filter(batch_of(F.col("file")).isin(pending)) if pending else feed.limit(0)
+    delivered = business_lines(arrived).withColumn("batch", batch_of(F.col("file")))
+    state.write(delivered, pending, quarantined(arrived, "business"))
+    oldest = business.filter(F.col("business_id") != "").select("business_id", *RECORD_FIELDS, F.lit(0).alias("batch"), F.lit("").alias("file"), "line_no")
+    return versions_of(oldest.unionByName(state.read(delivered)))
+
+
+def business_history(spark: SparkSession, root: str, state_dir: str | None = None, through_batch: int | None = None) -> DataFrame:
+    """Every version of each business record, with the batches between which it was current."""
+    folder = state_dir or fresh_folder(spark, "business-history")
+    return keep_history(tables.business(spark, root), tables.feed_lines(spark, root), folder, through_batch)
+
+
 # ---------------------------------------------------------------- user merge
 
 
@@ -293,6 +336,26 @@ def append_review_feed(spark: SparkSession, root: str, state_dir: str | None = N
     return append_reviews(tables.review(spark, root), tables.feed_lines(spark, root), folder, through_batch)
 
 
+def clean_reviews(review: DataFrame, feed: DataFrame) -> DataFrame:
+    """Every review once: its last delivered content, or else the greatest stored one, and how many contents it has."""
+    fields = ("user_id", "business_id", "stars")
+    delivered = review_lines(feed).select(
+        "review_id", "user_id", "business_id", F.col("stars_raw").alias("stars"), F.struct(batch_of(F.col("file")).alias("batch"), "file", "line_no").alias("last")
+    )
+    rows = review.filter(F.col("review_id") != "").select("review_id", *fields).unionByName(delivered, allowMissingColumns=True)
+    contents = rows.groupBy("review_id", *fields).agg(F.max("last").alias("last"))
+    # Contents that were only stored have no last delivery, which sorts before any.
+    chosen = contents.groupBy("review_id").agg(F.max(F.struct("last", *fields)).alias("chosen"), F.count("*").alias("versions"))
+    return chosen.select("review_id", *(F.col(f"chosen.{c}").alias(c) for c in fields), "versions")
+
+
+def current_reviews(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """A clean review table with re-deliveries collapsed and corrections applied; written to ``output`` or a fresh folder."""
+    path = output or fresh_folder(spark, "current-reviews")
+    clean_reviews(tables.review(spark, root), tables.feed_lines(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- jobs over merged data
 
 

@@ -26,11 +26,14 @@ from revlens.operators.ratings import average_ratings
 from revlens.operators.records import latest_records
 from revlens.session import fresh_folder, path_exists
 from revlens.sources import tables
+from revlens.sources.lines import business_rows, kind_of, rejected, review_rows
 from revlens.sources.text import ERROR_IF_EXISTS, OVERWRITE, read_ranking, tab_line, write_lines
 
 DEFAULT_CATEGORY_PLACE = "Palo Alto"
 DEFAULT_RATING_PLACE = "Stanford"
 DEFAULT_K = 10
+# What to do about unusable lines and unknown businesses.
+SKIP, FAIL = "skip", "fail"
 
 
 # ---------------------------------------------------------------- categories in a place
@@ -299,3 +302,48 @@ def reference_jobs_entry(
     return run_listing_jobs(
         spark, tables.table_path(root, "business"), tables.table_path(root, "review"), out, category_place, rating_place, k
     )
+
+
+def run_text_jobs(
+    spark: SparkSession,
+    lines: DataFrame,
+    output_root: str,
+    category_place: str = DEFAULT_CATEGORY_PLACE,
+    rating_place: str = DEFAULT_RATING_PLACE,
+    k: int = DEFAULT_K,
+    on_error: str = SKIP,
+    on_missing: str = SKIP,
+) -> DataFrame:
+    """Runs the four jobs on delivered ``::`` lines (``file``, ``line_no``, ``line``) and returns every line they write.
+
+    Each job has its own folder under ``output_root``. A line is only skipped by jobs that need a field
+    it lacks; all lines with too few fields, no id or no valid rating are listed in ``output_root/skipped_lines``.
+    ``on_error="fail"`` refuses such lines, ``on_missing="fail"`` reviews of a business without a line.
+    """
+    root = output_root.rstrip("/")
+    of_kind = lambda kind: lines.filter(kind_of(F.col("file")) == kind)
+    business, review = business_rows(of_kind("business")), review_rows(of_kind("review"))
+    unusable = rejected(lines.filter(kind_of(F.col("file")).isin("business", "review")))
+    if on_error == FAIL and not unusable.isEmpty():
+        raise ValueError("some delivered lines lack a needed field or a valid rating")
+    if on_missing == FAIL:
+        named = review.filter(F.col("business_id").isNotNull())
+        if not join_stored(named, business.select("business_id").distinct(), "business_id", "left_anti").isEmpty():
+            raise ValueError("some reviews name a business that has no line")
+    unusable.write.parquet(f"{root}/skipped_lines")
+
+    write_lines(category_lines(categories_in(business, category_place)), f"{root}/categories_in_place")
+    write_lines(ranking_lines(top_rated(review, k)), f"{root}/top_rated_businesses", order_by=[F.col("position")], single_file=True)
+    saved, _bad = read_ranking(spark, f"{root}/top_rated_businesses")
+    details = business.join(saved, "business_id").select(tab_line(F.col("record"), float_text(F.col("avg_rating"))).alias("line"))
+    write_lines(details.distinct(), f"{root}/top_rated_business_details")
+    write_lines(rating_lines(ratings_in(review, business, rating_place)), f"{root}/ratings_in_place", mode=OVERWRITE)
+
+    jobs = ("categories_in_place", "top_rated_businesses", "top_rated_business_details", "ratings_in_place")
+    written = [spark.read.text(f"{root}/{job}", lineSep="\n").select(F.lit(job).alias("job"), F.col("value").alias("line")) for job in jobs]
+    return written[0].unionByName(written[1]).unionByName(written[2]).unionByName(written[3])
+
+
+def reference_jobs_from_text(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """The four jobs on delivered text lines; outputs go to a fresh folder unless one is given."""
+    return run_text_jobs(spark, tables.feed_lines(spark, root), output_root or fresh_folder(spark, "text-jobs"))

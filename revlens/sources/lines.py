@@ -118,3 +118,29 @@ def rejected(lines: DataFrame) -> DataFrame:
     """Every rejected line with its kind, reason and the line as stored."""
     judged = judge_lines(lines)
     return judged.filter(F.col("status") == REJECTED).select("file", "line_no", "kind", "reason", "line")
+
+
+def business_rows(lines: DataFrame) -> DataFrame:
+    """Every business line as a row of the business table, missing fields null and a missing id empty.
+
+    ``record`` is the line without its carriage return. ``line_no`` holds batch, file and number, so that it
+    orders the lines of all deliveries.
+    """
+    f = F.col("_f")
+    n = field_count(f)
+    return lines.withColumn("_f", _pieces(F.col("line"))).select(
+        F.coalesce(field(f, n, 0), F.lit("")).alias("business_id"),
+        field(f, n, 1).alias("full_address"),
+        field(f, n, 2).alias("categories"),
+        text_after_field(f, 2).alias("extra"),
+        strip_cr(F.col("line")).alias("record"),
+        F.struct(batch_of(F.col("file")).alias("batch"), "file", "line_no").alias("line_no"),
+    )
+
+
+def review_rows(lines: DataFrame) -> DataFrame:
+    """Every review line as a row of the review table, missing fields null."""
+    f = F.col("_f")
+    n = field_count(f)
+    names = ("review_id", "user_id", "business_id", "stars")
+    return lines.withColumn("_f", _pieces(F.col("line"))).select(*(field(f, n, i).alias(name) for i, name in enumerate(names)))

@@ -48,6 +48,12 @@ def read_numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> Data
     return numbered.select("file", "line_no", "line")
 
 
+def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Text files KIND/batch-NNN/NAME under ``folder`` as delivered lines: ``file`` from KIND on, ``line_no`` and ``line``."""
+    lines = read_numbered_lines(spark, f"{folder.rstrip('/')}/*/batch-*/*")
+    return lines.withColumn("file", F.regexp_extract("file", "([^/]+/batch-[^/]+/[^/]+)$", 1))
+
+
 def _table_fields(lines: DataFrame) -> DataFrame:
     pieces = split_fields(strip_cr(F.col("line")))
     return lines.withColumn("_f", pieces).withColumn("_n", field_count(F.col("_f")))

@@ -96,3 +96,23 @@ def test_deliveries_with_nothing_new_or_only_rejects(spark, scratch):
     for name, text in (("known", "r1::u1::b1::4.0"), ("bad", "junk")):
         assert feed.append_reviews(review, line(text), f"{scratch}/{name}").count() == 1
         assert feed.append_reviews(review, line(text), f"{scratch}/{name}").count() == 1
+
+
+def test_history_and_corrections_by_hand(spark, scratch):
+    business = spark.createDataFrame(
+        [("a", "Elm St", "List(X)", None, 1), ("a", "Elm St", "List(X)", None, 2), ("b", "Oak St", None, None, 3)],
+        "business_id string, full_address string, categories string, extra string, line_no long",
+    )
+    lines = [
+        ("business/batch-001/x.csv", 1, "a::Fir St::List(X)"), ("business/batch-002/x.csv", 1, "a::Fir St::List(X)"), ("business/batch-002/x.csv", 2, "a::Elm St::List(X)"),
+        ("review/batch-001/x.csv", 1, "r1::u::a::4"), ("review/batch-002/x.csv", 1, "r1::u::a::2"), ("review/batch-003/x.csv", 1, "r1::u::a::4"),
+    ]
+    deliveries = spark.createDataFrame(lines, "file string, line_no long, line string")
+    expected = [("a", 1, "Elm St", 0, 1), ("a", 2, "Fir St", 1, 2), ("a", 3, "Elm St", 2, None), ("b", 1, "Oak St", 0, None)]
+    columns = ("business_id", "version", "full_address", "from_batch", "to_batch")
+    feed.keep_history(business, deliveries, f"{scratch}/steps", through_batch=1)
+    for folder in ("steps", "steps", "whole"):
+        got = feed.keep_history(business, deliveries, f"{scratch}/{folder}").select(*columns).orderBy("business_id", "version").collect()
+        assert [tuple(r) for r in got] == expected
+    review = spark.createDataFrame([("r1", "u", "a", "5"), ("r2", None, "a", "x"), ("r2", None, "a", "x")], "review_id string, user_id string, business_id string, stars string")
+    assert sorted(map(tuple, feed.clean_reviews(review, deliveries).collect())) == [("r1", "u", "a", "4", 3), ("r2", None, "a", "x", 1)]

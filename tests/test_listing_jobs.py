@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from revlens.plans import listing_jobs as R
-from revlens.sources.text import read_business_text, read_review_text, write_lines
+from revlens.sources.text import read_business_text, read_deliveries, read_review_text, write_lines
 
 BUSINESS_LINES = [
     "b01::1 Oak StPalo Alto, CA 94301::List(Food, Beer, Wine & Spirits)",
@@ -178,3 +178,21 @@ def test_reference_jobs_entry_counts_lines(spark, data_dir, scratch):
     }
     assert got == expect
     assert sorted(os.listdir(f"{scratch}/jobs")) == ["_stage", *sorted(expect)]
+
+
+def test_jobs_from_text_files(spark, scratch):
+    for kind, lines in (("business", [*BUSINESS_LINES, "b10::Palo Alto"]), ("review", [*REVIEW_LINES, "r10::u5::b99::five"])):
+        os.makedirs(f"{scratch}/in/{kind}/batch-001")
+        _write(f"{scratch}/in/{kind}/batch-001", "a.csv", lines)
+    delivered = read_deliveries(spark, f"{scratch}/in")
+    rows = R.run_text_jobs(spark, delivered, f"{scratch}/out", k=4).collect()
+    of = lambda job: sorted(r.line for r in rows if r.job == job)
+    assert of("categories_in_place") == ["American (New)\t", "Beer\t", "Food\t", "Tires\t", "Wine & Spirits\t"]
+    assert of("top_rated_businesses") == ["b01\t4.3333335", "b02\t5.0", "b07\t5.0", "b09\t5.0"]
+    best = {"b01": "4.3333335", "b02": "5.0", "b07": "5.0", "b09": "5.0"}
+    assert of("top_rated_business_details") == sorted({f"{x}\t{best[x[:3]]}" for x in BUSINESS_LINES if x[:3] in best})
+    assert of("ratings_in_place") == ["u1\t5.0", "u1\t5.0", "u2\t3", "u4\t2.0"]
+    assert spark.read.parquet(f"{scratch}/out/skipped_lines").count() == 2
+    for choice in ({"on_error": R.FAIL}, {"on_missing": R.FAIL}):
+        with pytest.raises(ValueError):
+            R.run_text_jobs(spark, delivered, f"{scratch}/refused", **choice)
