@@ -67,3 +67,11 @@ def test_documents_of_a_group_share_the_smallest_id(spark):
     found = sorted((r.doc_id, r.component_id) for r in simhash.near_duplicates(table, "doc_id").collect())
     assert found == [(2, 2), (4, 4), (4, 4), (5, 2), (7, 7), (9, 7)]
     assert simhash.near_duplicates(table.limit(0), "doc_id").count() == 0
+
+
+def test_kept_columns_stay_with_their_rows_when_ids_repeat(spark):
+    rows = [(1, "one two three four", 10), (1, "one two three four", 10), (1, "five six seven eight", 20), (None, None, 30)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, code int")
+    found = simhash.near_duplicates(table, "doc_id", keep=["code"])
+    assert found.columns == ["doc_id", "fingerprint", "component_id", "code"]
+    assert sorted((r.code, r.doc_id) for r in found.collect()) == [(10, 1), (10, 1), (20, 1), (30, None)]
