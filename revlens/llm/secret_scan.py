@@ -26,8 +26,6 @@ TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 TOKEN_CHARACTERS = 66
 # Ordinary identifiers for training are words of this form.
 WORD = r"[A-Za-z0-9_-]{8,}"
-# Documents whose words train the model of ordinary identifiers, at most.
-TRAINING_DOCUMENTS = 2000
 # A token is random if its log-likelihood ratio is at least this, about the odds against a secret.
 MIN_LOG_RATIO = 14.0
 # Character codes below this index the table of pair weights.
@@ -96,7 +94,7 @@ def find_secrets(documents: DataFrame, id_column: str, text_column: str = "text"
 
     ``base`` holds what the three patterns find, ``added`` the random-looking tokens that touch no
     base span. The model of random strings is trained on the secrets that the patterns find in all texts, that
-    of ordinary identifiers on the repeated words of at most ``TRAINING_DOCUMENTS`` texts without any.
+    of ordinary identifiers on the repeated words of all texts without any.
     A null text counts as empty and has no spans; repeated rows each get theirs; other columns are ignored.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
@@ -113,7 +111,7 @@ def find_secrets(documents: DataFrame, id_column: str, text_column: str = "text"
     secrets = scanned.select(
         F.explode(F.concat(F.transform("assign", lambda x: F.regexp_extract(x["match"], ASSIGN, 1)), F.col("access")["match"], F.col("hex")["match"])).alias("token")
     )
-    ordinary = documents.filter(~text.rlike(f"{ASSIGN}|{ACCESS}|{HEX}")).select(text.alias("text")).limit(TRAINING_DOCUMENTS)
+    ordinary = documents.filter(~text.rlike(f"{ASSIGN}|{ACCESS}|{HEX}")).select(text.alias("text"))
     # People write their identifiers again and again; what occurs once may be a secret that no pattern knows.
     words = ordinary.select(F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("token"))
     words = words.groupBy("token").count().filter("count > 1").select("token")
