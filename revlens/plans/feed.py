@@ -48,27 +48,38 @@ def user_lines(feed: DataFrame) -> DataFrame:
     return parse_user(_of_kind(feed, "user"))
 
 
-def parse_business_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Read delivered business text lines into typed business records."""
-    return business_lines(tables.feed_lines(spark, root))
+def _set_aside(lines: DataFrame, quarantine: str | None) -> DataFrame:
+    """The rejected ones of ``lines`` with their reason, written to a new folder and read back."""
+    spark, bad = lines.sparkSession, rejected(lines)
+    path = quarantine or fresh_folder(spark, "rejected-lines")
+    bad.write.parquet(path)
+    return spark.read.schema(bad.schema).parquet(path)
 
 
-def parse_review_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Read delivered review text lines into typed reviews with a parsed rating."""
-    return review_lines(tables.feed_lines(spark, root))
+def parse_business_lines(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Read delivered business text lines into typed business records; rejected ones are set aside in ``quarantine`` or a fresh folder."""
+    feed = tables.feed_lines(spark, root)
+    _set_aside(_of_kind(feed, "business"), quarantine)
+    return business_lines(feed)
 
 
-def parse_user_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Read delivered user text lines into user records."""
-    return user_lines(tables.feed_lines(spark, root))
+def parse_review_lines(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Read delivered review text lines into typed reviews with a parsed rating; rejected ones are set aside in ``quarantine`` or a fresh folder."""
+    feed = tables.feed_lines(spark, root)
+    _set_aside(_of_kind(feed, "review"), quarantine)
+    return review_lines(feed)
+
+
+def parse_user_lines(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Read delivered user text lines into user records; rejected ones are set aside in ``quarantine`` or a fresh folder."""
+    feed = tables.feed_lines(spark, root)
+    _set_aside(_of_kind(feed, "user"), quarantine)
+    return user_lines(feed)
 
 
 def rejected_feed_lines(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
-    """Every delivered line the parsers reject, with kind and reason; written to ``quarantine`` if given."""
-    bad = rejected(tables.feed_lines(spark, root))
-    if quarantine:
-        bad.write.mode("overwrite").parquet(quarantine)
-    return bad
+    """Every delivered line the parsers reject, with kind and reason, as written to ``quarantine`` or a fresh folder."""
+    return _set_aside(tables.feed_lines(spark, root), quarantine)
 
 
 def validation(feed: DataFrame) -> DataFrame:

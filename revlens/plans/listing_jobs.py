@@ -28,6 +28,7 @@ from revlens.session import fresh_folder, path_exists
 from revlens.sources import tables
 from revlens.sources.lines import business_rows, kind_of, rejected, review_rows
 from revlens.sources.text import ERROR_IF_EXISTS, OVERWRITE, read_ranking, tab_line, write_lines
+from revlens.storage import stored
 
 DEFAULT_CATEGORY_PLACE = "Palo Alto"
 DEFAULT_RATING_PLACE = "Stanford"
@@ -47,6 +48,14 @@ def categories_in(business: DataFrame, place: str = DEFAULT_CATEGORY_PLACE) -> D
     return tokens.distinct()
 
 
+def _written(spark: SparkSession, lines: DataFrame, output: str | None, mode: str = ERROR_IF_EXISTS, ordered: bool = False) -> DataFrame:
+    """``lines`` after writing them as text to ``output``, or to a fresh folder; in one file by position if ``ordered``."""
+    lines = stored(lines, "text-lines")
+    order = {"order_by": [F.col("position")], "single_file": True} if ordered else {}
+    write_lines(lines, output or fresh_folder(spark, "text-output"), mode=mode, **order)
+    return lines
+
+
 def categories_in_place(spark: SparkSession, root: str, place: str = DEFAULT_CATEGORY_PLACE) -> DataFrame:
     """Distinct business categories among business lines whose address contains a place."""
     return categories_in(tables.business(spark, root), place)
@@ -58,11 +67,8 @@ def category_lines(categories: DataFrame) -> DataFrame:
 
 
 def category_text_lines(spark: SparkSession, root: str, place: str = DEFAULT_CATEGORY_PLACE, output: str | None = None, mode: str = ERROR_IF_EXISTS) -> DataFrame:
-    """The categories found in a place as text lines, each ending in a tab; written to ``output`` if given."""
-    lines = category_lines(categories_in_place(spark, root, place))
-    if output:
-        write_lines(lines, output, mode=mode)
-    return lines
+    """The categories found in a place as text lines, each ending in a tab; written to ``output`` or a fresh folder."""
+    return _written(spark, category_lines(categories_in_place(spark, root, place)), output, mode)
 
 
 # ---------------------------------------------------------------- top rated
@@ -95,11 +101,8 @@ def _rank_window() -> Window:
 
 
 def ranking_text_lines(spark: SparkSession, root: str, k: int = DEFAULT_K, output: str | None = None, mode: str = ERROR_IF_EXISTS) -> DataFrame:
-    """The top-k ranking as text lines in rank order; written to ``output`` if given."""
-    lines = ranking_lines(top_rated_businesses(spark, root, k))
-    if output:
-        write_lines(lines, output, mode=mode, order_by=[F.col("position")], single_file=True)
-    return lines
+    """The top-k ranking as text lines in rank order; written to ``output`` or a fresh folder."""
+    return _written(spark, ranking_lines(top_rated_businesses(spark, root, k)), output, mode, ordered=True)
 
 
 def save_ranking(spark: SparkSession, ranking: DataFrame, path: str, mode: str = ERROR_IF_EXISTS) -> tuple[DataFrame, DataFrame]:
@@ -176,11 +179,8 @@ def record_lines(details: DataFrame) -> DataFrame:
 
 
 def record_text_lines(spark: SparkSession, root: str, k: int = DEFAULT_K, output: str | None = None, mode: str = ERROR_IF_EXISTS, stage_dir: str | None = None) -> DataFrame:
-    """Top-k business records as ``record<TAB>average`` lines; written to ``output`` if given."""
-    lines = record_lines(top_rated_business_details(spark, root, k, stage_dir))
-    if output:
-        write_lines(lines, output, mode=mode)
-    return lines
+    """Top-k business records as ``record<TAB>average`` lines; written to ``output`` or a fresh folder."""
+    return _written(spark, record_lines(top_rated_business_details(spark, root, k, stage_dir)), output, mode)
 
 
 # ---------------------------------------------------------------- ratings in a place
@@ -218,26 +218,22 @@ def rating_lines(ratings: DataFrame) -> DataFrame:
 
 
 def rating_text_lines(spark: SparkSession, root: str, place: str = DEFAULT_RATING_PLACE, output: str | None = None, mode: str = OVERWRITE) -> DataFrame:
-    """Reviews of businesses in a place as ``user_id<TAB>rating`` lines; ``output`` is replaced if given."""
-    lines = rating_lines(ratings_in_place(spark, root, place))
-    if output:
-        write_lines(lines, output, mode=mode)
-    return lines
+    """Reviews of businesses in a place as ``user_id<TAB>rating`` lines; they replace ``output`` or go to a fresh folder."""
+    return _written(spark, rating_lines(ratings_in_place(spark, root, place)), output, mode)
 
 
 def ratings_by_user(ratings: DataFrame) -> DataFrame:
-    """Ratings numbered in user id then rating text order (bytes, missing ids last)."""
-    order = [F.col("user_id").asc_nulls_last(), F.col("rating").asc_nulls_last()]
+    """Ratings numbered in user id then rating text order (bytes, missing values first)."""
+    order = [F.col("user_id").asc_nulls_first(), F.col("rating").asc_nulls_first()]
     numbered = global_positions(ratings, order, "position")
     return numbered.select("position", "user_id", "rating")
 
 
 def ratings_in_place_by_user(spark: SparkSession, root: str, place: str = DEFAULT_RATING_PLACE, output: str | None = None) -> DataFrame:
-    """Reviews of businesses in a place, numbered in user id order; ``output`` gets one sorted text file."""
-    numbered = ratings_by_user(ratings_in_place(spark, root, place))
-    if output:
-        lines = numbered.select("position", tab_line(F.col("user_id"), F.col("rating")).alias("line"))
-        write_lines(lines, output, mode=OVERWRITE, order_by=[F.col("position")], single_file=True)
+    """Reviews of businesses in a place, numbered in user id order; ``output`` or a fresh folder gets one sorted text file."""
+    numbered = stored(ratings_by_user(ratings_in_place(spark, root, place)), "sorted-ratings")
+    lines = numbered.select("position", tab_line(F.col("user_id"), F.col("rating")).alias("line"))
+    write_lines(lines, output or fresh_folder(spark, "text-output"), mode=OVERWRITE, order_by=[F.col("position")], single_file=True)
     return numbered
 
 
@@ -289,7 +285,7 @@ def run_listing_jobs(
     return jobs.join(totals, "job", "left").select("job", F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"))
 
 
-def reference_jobs_entry(
+def listing_job_counts(
     spark: SparkSession,
     root: str,
     output_root: str | None = None,
@@ -344,6 +340,6 @@ def run_text_jobs(
     return written[0].unionByName(written[1]).unionByName(written[2]).unionByName(written[3])
 
 
-def reference_jobs_from_text(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+def listing_job_lines(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
     """The four jobs on delivered text lines; outputs go to a fresh folder unless one is given."""
     return run_text_jobs(spark, tables.feed_lines(spark, root), output_root or fresh_folder(spark, "text-jobs"))

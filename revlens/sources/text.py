@@ -110,13 +110,10 @@ def write_lines(
     it. ``order_by`` sorts the lines across the part files in name order;
     ``single_file`` also puts them into one file, which one task writes.
     """
-    out = df
+    out = df.repartition(1) if single_file else df
     if order_by:
-        out = out.orderBy(*order_by)
-    out = out.select(F.coalesce(F.col(column), F.lit("")).alias("value"))
-    if single_file:
-        out = out.coalesce(1)
-    out.write.mode(mode).text(path)
+        out = out.sortWithinPartitions(*order_by) if single_file else out.orderBy(*order_by)
+    out.select(F.coalesce(F.col(column), F.lit("")).alias("value")).write.mode(mode).text(path)
 
 
 def read_ranking(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:

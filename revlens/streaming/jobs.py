@@ -22,7 +22,7 @@ from revlens.operators.ratings import rated_reviews
 from revlens.operators.records import RECORD_FIELDS
 from revlens.plans.feed import REVIEW_KEY, feed_candidates, feed_summary, latest_candidates, stored_review_keys, table_candidates
 from revlens.plans.listing_jobs import DEFAULT_CATEGORY_PLACE, DEFAULT_K, DEFAULT_RATING_PLACE, current_in_place
-from revlens.session import fresh_folder, path_exists
+from revlens.session import fresh_folder
 from revlens.sources import tables
 from revlens.sources.lines import judge_lines, parse_business, parse_review, parse_user, rejected
 from revlens.streaming.sinks import EpochLog, run_until_caught_up, stream_table
@@ -148,7 +148,7 @@ def stream_business_upsert(spark: SparkSession, root: str, output: str | None =
     log = EpochLog(spark, out)
     run_until_caught_up(latest.writeStream.outputMode("update").foreachBatch(log.writer()), ckpt)
     stored = table_candidates(tables.business(spark, root))
-    delivered = log.read(stored.schema).select(*stored.columns) if path_exists(spark, out) else stored.limit(0)
+    delivered = log.latest(["business_id"], stored.schema).select(*stored.columns)
     return latest_candidates(stored.unionByName(delivered)).drop("_order")
 
 

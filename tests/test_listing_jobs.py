@@ -167,9 +167,9 @@ def test_record_lines_stop_at_first_missing_field(spark):
     assert got == ["b1\t5.0", "b2::A\t4.5", "b3::A::List(C)\t1.0E7", "b4::A::C::\t2.0"]
 
 
-def test_reference_jobs_entry_counts_lines(spark, data_dir, scratch):
+def test_listing_job_counts(spark, data_dir, scratch):
     root = os.path.join(data_dir, "sf0.001")
-    got = {r.job: r.lines for r in R.reference_jobs_entry(spark, root, output_root=f"{scratch}/jobs").collect()}
+    got = {r.job: r.lines for r in R.listing_job_counts(spark, root, output_root=f"{scratch}/jobs").collect()}
     expect = {
         "categories_in_place": R.categories_in_place(spark, root).count(),
         "top_rated_businesses": R.top_rated_businesses(spark, root).count(),

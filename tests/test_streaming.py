@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from oracle import diff
 from revlens.plans import feed, listing_jobs, ratings
 from revlens.streaming import jobs as streams
+from revlens.streaming.sinks import EpochLog
 
 
 def _split_table(spark, src_root: str, name: str, parts: int, staging: str, order: str | None = None) -> list[str]:
@@ -89,3 +90,14 @@ def test_business_upsert_ignores_a_batch_delivered_twice(spark, split_root, scra
     got = streams.stream_business_upsert(spark, root, output=f"{scratch}/o", checkpoint=f"{scratch}/c", max_files_per_trigger=1)
     os.remove(again)
     _batch_equal(got, feed.merge_business_feed(spark, root))
+
+
+def test_current_values_start_from_the_newest_snapshot(spark, scratch):
+    log = EpochLog(spark, f"{scratch}/log", snapshot_every=2)
+    rows = lambda *pairs: spark.createDataFrame(pairs, "id string, n long")
+    expected = {}
+    for epoch, change in enumerate([{"a": 1}, {"a": 2, "b": 1}, {"b": 5}, {"c": 7}, {"a": 0}]):
+        log.write(rows(*change.items()), epoch)
+        expected |= change
+        assert dict(map(tuple, log.latest(["id"], rows(("", 0)).schema).collect())) == expected
+    assert len(os.listdir(f"{scratch}/log-snapshots")) == 2 and log._snapshot()[0] == 3
