@@ -16,6 +16,9 @@ from revlens.llm.queries import read_table
 from revlens.session import share_package
 from revlens.storage import stored
 
+# Passages of this many words are removed wherever they occur more than once.
+PASSAGE_WORDS = 51
+
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality rules accept."""
@@ -37,9 +40,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without the long passages that they share; a document may end up empty."""
+    """Documents without the passages of over 50 words that they share; a document may end up empty."""
     share_package(spark)
-    cut = repeated_text.remove_repeats(docs)
+    cut = repeated_text.remove_repeats(docs, words=PASSAGE_WORDS)
     return _with_text(docs, cut, F.when(F.col("text").isNotNull(), F.col("repeats.kept")))
 
 

@@ -7,6 +7,9 @@ repeated passages, is gathered by anchor and sorted: a suffix array is built ove
 anchors at a time. A difference cover picks sample positions whose suffixes are ranked first;
 suffixes that agree in their first bytes are told apart by the rank of the next sample, so that sorting
 never looks further into the text. Neighbours in the array that share ``LENGTH`` bytes are repeats.
+
+Passages can also be measured in words, since many words may take few bytes. Runs of words are compared by hashes,
+and only those around an anchor that occurs twice are looked at.
 """
 
 from __future__ import annotations
@@ -38,6 +41,10 @@ _INVERSE = pow(_FACTOR, -1, 2**64)
 _BYTES = np.random.Generator(np.random.PCG64(7)).integers(0, 2**64, 256, np.uint64)
 _POSITION_BITS = 28
 
+_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+# Bytes of letters and digits; all others may surround a word without belonging to it.
+_INNER = (np.arange(256) >= 128) | np.array([chr(c).isalnum() for c in range(256)])
+
 
 def _powers(factor: int, count: int, kept: dict[int, np.ndarray] = {}) -> np.ndarray:
     """The powers 0 to count - 1 of a factor modulo 2**64, kept for later calls."""
@@ -49,11 +56,11 @@ def _powers(factor: int, count: int, kept: dict[int, np.ndarray] = {}) -> np.nda
 
 
 class Hashes:
-    """Hashes of any substring of a text, from running sums."""
+    """Hashes of any part of a text or of a row of random values, from running sums."""
 
-    def __init__(self, text: bytes) -> None:
-        values = _BYTES[np.frombuffer(text, np.uint8)] * _powers(_FACTOR, len(text))
-        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
+    def __init__(self, text: bytes | np.ndarray) -> None:
+        values = text if isinstance(text, np.ndarray) else _BYTES[np.frombuffer(text, np.uint8)]
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * _powers(_FACTOR, len(text)), dtype=np.uint64)])
         self.back = _powers(_INVERSE, len(text) + 1)
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -228,6 +235,70 @@ def repeated_ranges(texts: DataFrame, crowd: int = CROWD) -> DataFrame:
     return whole.unionByName(sorted_out).unionByName(crowded)
 
 
+def _words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends, without the punctuation around it."""
+    codes = np.frombuffer(text, np.uint8)
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], _SPACE[codes], [True]])))
+    starts, ends = edges[::2], edges[1::2]
+    inner = np.flatnonzero(_INNER[codes])
+    low, high = np.searchsorted(inner, starts), np.searchsorted(inner, ends)
+    some = low < high
+    starts[some], ends[some] = inner[low[some]], inner[high[some] - 1] + 1
+    return starts, ends
+
+
+def _word_runs(text: bytes, count: int) -> tuple[np.ndarray, ...]:
+    """(start, end, run, anchor, anchors, times) of all runs of ``count`` words.
+
+    ``run`` is the hash of a run and ``anchor`` the smallest hash among its halves. ``anchors`` are the different
+    ones of these, and ``times`` is how often each occurs in the text.
+    """
+    starts, ends = _words(text)
+    if len(starts) < count:
+        return tuple(np.zeros(0, np.int64) for _ in range(6))
+    words, half = Hashes(Hashes(text).of(starts, ends)), count // 2
+    places = np.arange(len(starts) - half + 1)
+    halves = words.of(places, places + half)
+    anchor = _window_minima(halves, count - half + 1)
+    kinds, times = np.unique(halves, return_counts=True)
+    anchors = np.unique(anchor)
+    places = places[: len(anchor)]
+    run = words.of(places, places + count)
+    return starts[places], ends[places + count - 1], run.view(np.int64), anchor.view(np.int64), anchors.view(np.int64), times[np.searchsorted(kinds, anchors)]
+
+
+def _batch_of(columns: dict[str, list[np.ndarray]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(np.int64)) for c in columns.values()], names=list(columns))
+
+
+def repeated_word_ranges(texts: DataFrame, count: int) -> DataFrame:
+    """(text_key, start, end) of byte ranges of ``count`` words that also occur elsewhere, which may overlap.
+
+    ``texts`` is that of ``repeated_ranges``. White space and punctuation between words make no difference.
+    """
+
+    def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(key, *_word_runs(text.as_py(), count)[4:]) for key, text in zip(batch.column(0).to_pylist(), batch.column(1))]
+            if found:
+                yield _batch_of({"text_key": [np.full(len(a), key) for key, a, _ in found], "anchor": [a for _, a, _ in found], "times": [t for *_, t in found]})
+
+    def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, text, wanted in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                start, end, run, anchor, *_ = _word_runs(text.as_py(), count)
+                near = np.isin(anchor, wanted.values.to_numpy())
+                yield _batch_of({"text_key": [np.full(near.sum(), key)], "start": [start[near]], "end": [end[near]], "run": [run[near]]})
+
+    found = stored(texts.mapInArrow(list_anchors, "text_key long, anchor long, times long"), "word-anchors")
+    often = stored(found.groupBy("anchor").agg(F.sum("times").alias("times")).filter("times > 1").select("anchor"), "word-anchors-repeated")
+    wanted = stored(found.join(often, "anchor", "left_semi").groupBy("text_key").agg(F.collect_set("anchor").alias("anchors")), "word-anchor-places")
+    holders = texts.join(wanted, "text_key").select("text_key", "data", "anchors")
+    runs = stored(holders.mapInArrow(list_runs, "text_key long, start long, end long, run long"), "word-runs")
+    repeated = stored(runs.groupBy("run").count().filter("count > 1").select("run"), "word-runs-repeated")
+    return runs.join(repeated, "run", "left_semi").select("text_key", F.col("start").cast("int"), F.col("end").cast("int"))
+
+
 def _without(data: Column, ranges: Column, with_text: bool) -> Column:
     """What is left of each text without the given ranges, in order of their starts."""
     result = StructType().add("n_bytes", LongType()).add("n_removed", LongType()).add("n_spans", LongType()).add("kept_sha256", StringType())
@@ -254,7 +325,7 @@ def _without(data: Column, ranges: Column, with_text: bool) -> Column:
     return cut(data, ranges)
 
 
-def remove_repeats(documents: DataFrame, text_column: str = "text", with_text: bool = True, crowd: int = CROWD) -> DataFrame:
+def remove_repeats(documents: DataFrame, text_column: str = "text", with_text: bool = True, crowd: int = CROWD, words: int | None = None) -> DataFrame:
     """``documents`` with a column ``repeats``: (n_bytes, n_removed, n_spans, kept_sha256, kept).
 
     Each byte covered by a string of ``LENGTH`` bytes that also starts anywhere else, in the same text or another, is
@@ -263,10 +334,15 @@ def remove_repeats(documents: DataFrame, text_column: str = "text", with_text: b
     Strings never cross texts. A null text counts as empty; a repeated row is another text, so
     both lose what they share. All columns are returned as they are. Anchors with more than ``crowd`` different
     surroundings are handled string by string, with the same result.
+
+    With ``words``, every passage of that many words that occurs again is removed as well, however few bytes it has.
     """
     data = F.coalesce(F.col(text_column).cast("binary"), F.lit("").cast("binary"))
     texts = documents.select(F.xxhash64(data).alias("text_key"), data.alias("data"))
-    ranges = repeated_ranges(texts, crowd).groupBy("text_key").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("ranges"))
+    ranges = repeated_ranges(texts, crowd)
+    if words:
+        ranges = ranges.unionByName(repeated_word_ranges(texts, words))
+    ranges = ranges.groupBy("text_key").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("ranges"))
     ranges = stored(ranges, "repeated-ranges").withColumnsRenamed({"text_key": "_text_key", "ranges": "_ranges"})
     joined = documents.withColumn("_text_key", F.xxhash64(data)).join(ranges, "_text_key", "left")
     return joined.select(*(joined[c] for c in documents.columns), _without(data, F.col("_ranges"), with_text).alias("repeats"))

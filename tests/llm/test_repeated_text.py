@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from revlens.llm import repeated_text
 
 LENGTH = repeated_text.LENGTH
@@ -45,3 +46,29 @@ def test_same_bytes_go_as_by_plain_counting(spark, crowd):
 
 def test_empty_table(spark):
     assert repeated_text.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_passages_are_also_measured_in_words(spark):
+    rng = random.Random(8)
+    noise = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
+    short = lambda n: " ".join("".join(rng.choices("abcdé", k=3)) for _ in range(n))
+    passage, almost, twice = short(51), short(50), short(60)
+    assert len(passage.encode()) < LENGTH
+    texts = [
+        f"{noise(30)} ({passage}). {noise(9)}", f"{noise(5)}\n" + passage.replace(" ", "\n"), f"{noise(9)} {almost} {noise(9)}", f"{almost} {noise(70)}",
+        f"{twice} {noise(80)} {twice}", "é" * LENGTH, "é" * LENGTH, None, "", " . ",
+    ]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = [r.kept for r in repeated_text.remove_repeats(table, words=51).orderBy("doc_id").select("repeats.kept").collect()]
+    assert kept[0] == texts[0].replace(passage, "") and kept[1] == texts[1].split("\n")[0] + "\n"
+    assert kept[2:4] == texts[2:4] and kept[4] == texts[4].replace(twice, "")
+    assert kept[5:] == ["", "", "", "", " . "]
+
+
+def test_pipeline_removes_shared_passages_of_over_fifty_words(spark):
+    rng = random.Random(9)
+    noise = lambda n: " ".join("".join(rng.choices("abcdefgh", k=4)) for _ in range(n))
+    passage = noise(59)
+    table = spark.createDataFrame([(i, f"{noise(20)} {passage} {noise(20)}") for i in range(2)], "doc_id long, text string")
+    assert len(passage) < LENGTH
+    assert not any(passage in r.text for r in corpus_pipeline.cut_repeated_passages(spark, table, "").collect())
