@@ -1,7 +1,7 @@
 """Quality rules for documents: repetition and length checks, and perplexity bands per language.
 
-Character n-grams are counted with Spark over every document that reads like running text, and a
-modified Kneser-Ney model is estimated from the counts by joins and groupings. It gives a probability to every n-gram
+Character n-grams are counted with Spark over every document that reads like running text, or over all documents
+of a language that is mostly written otherwise, and a modified Kneser-Ney model is estimated from the counts by joins and groupings. It gives a probability to every n-gram
 of the corpus and grows with it. For scoring it is cut by hash into parts of a fixed size, held as sorted arrays: each
 part reaches every task in turn and adds its share to the documents' log perplexities. Documents far above or
 below the usual perplexity of their language are rejected.
@@ -33,6 +33,8 @@ SLICE = 256
 GATHERED = 300_000
 # Texts that the model learns from consist of lower-case letters, letters beyond ASCII and white space to this share.
 MIN_PLAIN = 0.9
+# It learns from all texts of a language in which fewer than this share of them are so plain.
+PLAIN_LANGUAGE = 0.5
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
@@ -100,29 +102,30 @@ def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    gathered: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
+    """Rows (lang, gram, n, plain): how often an n-gram occurs, in all texts and in plain ones; n-gram 0 counts the texts."""
+    gathered: dict[str, list[tuple[np.ndarray, ...]]] = {}
     size = 0
 
-    def merged() -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    def merged() -> Iterator[tuple[str, np.ndarray, np.ndarray, np.ndarray]]:
         for lang, parts in gathered.items():
             keys, place = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-            yield lang, keys, np.bincount(place, np.concatenate([p[1] for p in parts]), len(keys)).astype(np.int64)
+            yield lang, keys, *(np.bincount(place, np.concatenate([p[i] for p in parts]), len(keys)).astype(np.int64) for i in (1, 2))
 
     def rows() -> Iterator[pa.RecordBatch]:
-        for lang, keys, counts in merged():
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(keys), pa.string()), pa.array(keys), pa.array(counts)], names=["lang", "gram", "n"])
+        for lang, *columns in merged():
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(columns[0]), pa.string()), *map(pa.array, columns)], names=["lang", "gram", "n", "plain"])
 
     for batch in _sliced(batches):
         texts: dict[tuple[str, bool], list[np.ndarray]] = {}
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             texts.setdefault((lang, reads_plainly(text)), []).append(_grams(text))
         for (lang, plain), parts in texts.items():
-            # What other texts hold is listed, so that it gets a probability, but not counted.
-            keys, counts = np.unique(np.concatenate(parts), return_counts=True)
-            gathered.setdefault(lang, []).append((keys, counts * plain))
+            filled = np.zeros(sum(len(part) > 0 for part in parts), np.int64)
+            keys, counts = np.unique(np.concatenate([filled, *parts]), return_counts=True)
+            gathered.setdefault(lang, []).append((keys, counts, counts * plain))
             size += len(keys)
         if size > GATHERED:
-            gathered = {lang: [(keys, counts)] for lang, keys, counts in merged()}
+            gathered = {lang: [tuple(columns)] for lang, *columns in merged()}
             size = sum(len(parts[0][0]) for parts in gathered.values())
             if size > GATHERED // 2:
                 yield from rows()
@@ -140,12 +143,15 @@ def language_model(texts: DataFrame) -> DataFrame:
     """(hash, log_chance): a modified Kneser-Ney model of the columns ``lang`` and ``text``.
 
     There is one row for every n-gram of ``ORDER`` characters in the texts of a language: the interpolated log
-    probability of its last character after the others. Texts that do not read plainly are not counted, so that common
-    junk stays improbable. Null languages and texts count as empty.
+    probability of its last character after the others. Where most texts of a language read plainly, the n-grams of its
+    other texts are listed but not counted, so that common junk stays improbable. In languages mostly written in
+    capitals, digits or symbols every text is counted. Null languages and texts count as empty.
     """
     clean = texts.select(F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    full = clean.mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    parts = [stored(full, "grams")]
+    full = clean.mapInArrow(_count, "lang string, gram long, n long, plain long").groupBy("lang", "gram").agg(F.sum("n").alias("n"), F.sum("plain").alias("plain"))
+    full = stored(full, "grams")
+    usual = stored(full.filter("gram = 0").select("lang", (F.col("plain") >= PLAIN_LANGUAGE * F.col("n")).alias("mostly_plain")), "plain-languages")
+    parts = [full.filter("gram != 0").join(usual, "lang").select("lang", "gram", F.when(F.col("mostly_plain"), F.col("plain")).otherwise(F.col("n")).alias("n"))]
     for length in range(ORDER - 1, 0, -1):
         # A shorter n-gram counts once for each character that it follows in the counted texts.
         parts.append(parts[-1].groupBy("lang", _with_order(F.col("gram"), length, length).alias("gram")).agg(F.count_if(F.col("n") > 0).alias("n")))

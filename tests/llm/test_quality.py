@@ -62,6 +62,15 @@ def test_rules_keep_prose_and_reject_junk(spark):
     assert [judged[i].base_failed for i in (200, 300, 301, 302)] == [False, True, True, True]
 
 
+def test_languages_without_plain_texts_have_a_working_band(spark):
+    rng = random.Random(7)
+    # The corrupted texts are made up for the test.
+    junk = lambda: " ".join("".join(rng.choices("#$%&*+=<>?@^~QXZ0123456789", k=6)) for _ in range(60))
+    rows = [(i, _prose(rng).upper(), "caps") for i in range(200)] + [(200 + i, junk(), "caps") for i in range(3)]
+    judged = {r.doc_id: r for r in quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"), "doc_id").collect()}
+    assert all(judged[i].kept for i in range(200)) and not any(judged[i].kept or judged[i].base_failed for i in range(200, 203))
+
+
 def test_classifier_learns_from_its_labellers(spark):
     rng = random.Random(6)
     rows = [(i, _prose(rng), "x") for i in range(300)] + [(300 + i, _junk(rng), "x") for i in range(40)] + [(400, None, "x"), (401, "", "x")]
