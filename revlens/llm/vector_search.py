@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from revlens.storage import stored
+
 # Queries sent to the tasks at once, and stored vectors multiplied at once.
 QUERY_BLOCK = 8192
 TILE_ROWS = 2048
@@ -22,7 +24,8 @@ MERGE_WIDTH = 16
 # Whole numbers up to this size are exact in double precision.
 EXACT = 2.0**53
 
-LISTS = "query_id long, id long, score long, task int"
+# ``query`` numbers the queries, as different ones may share an id.
+LISTS = "query long, query_id long, id long, score long, task int"
 
 
 def usable(vector: Column) -> Column:
@@ -61,26 +64,30 @@ def _matrices(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield ids[rows], flat[starts[rows][:, None] + np.arange(length)]
 
 
-def _search(blocks, k: int):
-    """A function that returns each task's k best candidates for every broadcast query."""
+def _search(blocks, k: int, first: int):
+    """A function that returns each task's k best candidates for every broadcast query, numbered from ``first``."""
 
     def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         task = TaskContext.get().partitionId()
-        queries = {m.shape[1]: (ids, m) for ids, m in blocks.value}
+        queries, number = {}, first
+        for query_ids, block in blocks.value:
+            queries[block.shape[1]] = query_ids, block, number
+            number += len(query_ids)
         kept: dict[int, tuple[np.ndarray, ...]] = {}
         for batch in batches:
             for all_ids, matrix in _matrices(batch):
                 if (length := matrix.shape[1]) not in queries:
                     continue
-                query_ids, block = queries[length]
+                query_ids, block, _ = queries[length]
                 for at in range(0, len(all_ids), TILE_ROWS):
                     ids, tile = all_ids[at : at + TILE_ROWS], matrix[at : at + TILE_ROWS]
                     scores = _products(block, tile)
                     own = query_ids[:, None] == ids[None, :]
-                    # The query itself may fill one place, so one more is selected.
-                    place = max(0, len(ids) - k - 1)
+                    # Rows with the query's id, of which there may be many, must not fill places.
+                    scores[own] = np.iinfo(np.int64).min
+                    place = max(0, len(ids) - k)
                     least = np.partition(scores, place, axis=1)[:, place]
                     q, c = np.nonzero((scores >= least[:, None]) & ~own)
                     found = (q, ids[c], scores[q, c])
@@ -89,9 +96,10 @@ def _search(blocks, k: int):
                     best = _best(*found, k)
                     kept[length] = tuple(x[best] for x in found)
         for length, (q, ids, scores) in kept.items():
+            query_ids, _, number = queries[length]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(queries[length][0][q]), pa.array(ids), pa.array(scores), pa.array(np.full(len(q), task, np.int32))],
-                names=["query_id", "id", "score", "task"],
+                [pa.array(q + number), pa.array(query_ids[q]), pa.array(ids), pa.array(scores), pa.array(np.full(len(q), task, np.int32))],
+                names=["query", "query_id", "id", "score", "task"],
             )
 
     return lists
@@ -109,17 +117,19 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     candidate; equal scores go to the smaller id. Queries with fewer candidates get all of
     them. Vectors of another length than the query's are no candidates. Rows with a null id or vector take
     no part, an empty input gives an empty result, and rows that repeat an id are candidates one
-    by one. Queries are handled in blocks of about ``QUERY_BLOCK`` rows, so neither Spark's
+    by one. A repeated query is answered once; queries that share an id but not the vector each get their own ranks. Queries are handled in blocks of about ``QUERY_BLOCK`` rows, so neither Spark's
     driver nor a task ever holds more of them; each block costs one scan of ``vectors``.
     """
     spark = vectors.sparkSession
     vectors, queries = (df.select(F.col("id").cast("long"), F.col("vector").cast("array<long>")).dropna() for df in (vectors, queries))
+    queries = stored(queries.distinct(), "search-queries")
     count = queries.count()
     blocks = max(1, ceil(count / QUERY_BLOCK))
-    lists = spark.createDataFrame([], LISTS)
+    lists, first = spark.createDataFrame([], LISTS), 0
     for number in range(blocks if count else 0):
-        block = queries.filter(F.pmod(F.xxhash64("id"), F.lit(blocks)) == number).toArrow()
+        block = queries.filter(F.pmod(F.xxhash64("id", "vector"), F.lit(blocks)) == number).toArrow()
         held = [x for batch in block.combine_chunks().to_batches() for x in _matrices(batch)]
-        lists = lists.unionByName(vectors.mapInArrow(_search(spark.sparkContext.broadcast(held), k), LISTS))
-    branches = _merge(lists, k, "query_id", F.floor(F.col("task") / MERGE_WIDTH)).drop("rank")
-    return _merge(branches, k, "query_id").select("query_id", F.col("rank").cast("int"), "id", "score")
+        lists = lists.unionByName(vectors.mapInArrow(_search(spark.sparkContext.broadcast(held), k, first), LISTS))
+        first += block.num_rows
+    branches = _merge(lists, k, "query", F.floor(F.col("task") / MERGE_WIDTH)).drop("rank")
+    return _merge(branches, k, "query").select("query_id", F.col("rank").cast("int"), "id", "score")

@@ -23,6 +23,15 @@ def test_top_k_with_ties_and_odd_vectors(spark, monkeypatch):
     assert vector_search.exact_top_k(table.limit(0), table.limit(0), 5).count() == 0
 
 
+def test_repeated_ids_take_no_places(spark):
+    # Three rows of the query itself score highest; 8 has two different vectors, which are two queries.
+    rows = [(7, [9, 0])] * 3 + [(8, [0, 5]), (8, [5, 0])] + [(i, [i % 10, 1]) for i in range(20, 27)]
+    table = spark.createDataFrame(rows, "id long, vector array<long>").coalesce(1)
+    found = vector_search.exact_top_k(table, table.filter("id < 10"), 5).collect()
+    assert {(r.rank, r.id) for r in found if r.query_id == 7} == {(1, 26), (2, 8), (3, 25), (4, 24), (5, 23)}
+    assert sorted(r.rank for r in found if r.query_id == 8) == [1, 1, 2, 2, 3, 3, 4, 4, 5, 5]
+
+
 def test_unusable_vectors(spark):
     rows = [(1, [1.0]), (2, [float("nan")]), (3, [float("inf")]), (4, None), (5, [None])]
     table = spark.createDataFrame(rows, "id long, v array<float>")
