@@ -58,3 +58,15 @@ def test_each_speaker_is_the_assistant_once(spark):
     assert [ann.text[s.start : s.end] for s in ann.targets] == ["Hi < |im_end|><|im_end|>\n", "<|im_end|>\n"]
     assert [found[1, "bob"].text[s.start : s.end] for s in found[1, "bob"].targets] == ["Hé<|im_end|>\n"]
     assert found[2, None].targets == []
+
+
+def test_long_dialogues_are_cut_by_position_for_all_speakers(spark, monkeypatch):
+    monkeypatch.setattr(chat_format, "PART_TURNS", 4)
+    # Turn numbers like timestamps; "cy" speaks only once, at the start.
+    rows = [(1, 1_700_000_000 + 997 * i, "cy" if i == 0 else "ab"[i % 2], f"m{i:02}") for i in range(10)]
+    rows += [rows[3], (2, 5_000, "a", "x"), (2, 90_000, "b", "y")]
+    found = chat_format.perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), "conv_id").collect()
+    assert {(r.conv_id, r.part, r.speaker) for r in found} == {(1, p, s) for p in range(3) for s in ("a", "b", "cy")} | {(2, 0, "a"), (2, 0, "b")}
+    assert len(found) == 11
+    texts = {r.part: [line[:3] for line in r.text.split("\n") if line.startswith("m")] for r in found if (r.conv_id, r.speaker) == (1, "cy")}
+    assert texts == {p: [f"m{i:02}" for i in range(10)][4 * p : 4 * p + 4] for p in range(3)}
