@@ -38,10 +38,10 @@ PLAIN_LANGUAGE = 0.5
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
-# How far outside the middle half of its language's log perplexities a document may lie, in widths of that half.
-BAND_WIDTHS = 8.0
+# How far below and above the middle half of its language's log perplexities a document may lie, in widths of that half.
+WIDTHS_BELOW, WIDTHS_ABOVE = 5.0, 6.0
 # The band is at least this far from the quartiles, for languages whose documents hardly differ.
-LEAST_BAND = 0.3
+LEAST_BAND = 0.1
 
 _SYMBOL = np.isin(np.arange(256), list(b"[#*$%&|<>]"[1:-1]))
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -260,8 +260,8 @@ def judge_quality(documents: DataFrame, id_column: str, text_column: str = "text
 
     ``base_failed`` marks texts of fewer than ``MIN_WORDS`` words and those with over ``MAX_REPEATED_PERCENT``
     percent of their words in repeated runs. Of the others, ``kept`` are those whose log perplexity lies in their
-    language's band: from the lower quartile to the upper one, and ``BAND_WIDTHS`` times their distance to
-    either side. Quartiles are taken over the texts that pass the base rules.
+    language's band: from the lower quartile to the upper one, and ``WIDTHS_BELOW`` and ``WIDTHS_ABOVE`` times
+    their distance to either side. Quartiles are taken over the texts that pass the base rules.
 
     Null texts count as empty and fail; a null language is a language of its own. Repeated rows are judged alike, an
     empty table gives an empty result, and other columns are ignored.
@@ -273,8 +273,8 @@ def judge_quality(documents: DataFrame, id_column: str, text_column: str = "text
     scores = stored(measured.join(stored(log_perplexities(texts, part_size), "perplexities"), "key").drop("key"), "quality-scores")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     quartiles = scores.filter(~failed).groupBy("lang").agg(F.percentile_approx("log_perplexity", [0.25, 0.75], 10_000).alias("q"))
-    reach = F.greatest(F.lit(LEAST_BAND), BAND_WIDTHS * (F.col("q")[1] - F.col("q")[0]))
-    bands = stored(quartiles.select("lang", (F.col("q")[0] - reach).alias("least"), (F.col("q")[1] + reach).alias("most")), "quality-bands")
+    reach = lambda widths: F.greatest(F.lit(LEAST_BAND), widths * (F.col("q")[1] - F.col("q")[0]))
+    bands = stored(quartiles.select("lang", (F.col("q")[0] - reach(WIDTHS_BELOW)).alias("least"), (F.col("q")[1] + reach(WIDTHS_ABOVE)).alias("most")), "quality-bands")
     usual = F.coalesce(F.col("log_perplexity").between(F.col("least"), F.col("most")), F.lit(False))
     return scores.join(bands, "lang", "left").select(
         F.col("id").alias(id_column), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

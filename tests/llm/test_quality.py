@@ -71,6 +71,14 @@ def test_languages_without_plain_texts_have_a_working_band(spark):
     assert all(judged[i].kept for i in range(200)) and not any(judged[i].kept or judged[i].base_failed for i in range(200, 203))
 
 
+def test_band_rejects_texts_that_are_too_predictable(spark):
+    rng = random.Random(3)
+    few = lambda: " ".join("".join(rng.choices(["tion", "the"], k=rng.randrange(1, 4))) for _ in range(120))
+    rows = [(i, _prose(rng), "en") for i in range(200)] + [(200 + i, few(), "en") for i in range(3)]
+    judged = {r.doc_id: r for r in quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"), "doc_id").collect()}
+    assert all(judged[i].kept for i in range(200)) and not any(judged[i].kept or judged[i].base_failed for i in range(200, 203))
+
+
 def test_classifier_learns_from_its_labellers(spark):
     rng = random.Random(6)
     rows = [(i, _prose(rng), "x") for i in range(300)] + [(300 + i, _junk(rng), "x") for i in range(40)] + [(400, None, "x"), (401, "", "x")]
