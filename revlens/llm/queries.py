@@ -10,7 +10,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from revlens.llm import chat_format, packing, pieces, quality_classifier, quality_rules, repeated_text, secret_scan, simhash, url_filter, vector_search
+from revlens.llm import (
+    chat_format, common_lines, lexical_search, packing, pieces, quality_classifier, quality_rules, repeated_text, resampling, secret_scan, simhash, url_filter, vector_search,
+)
 from revlens.session import share_package
 from revlens.sources import tables
 
@@ -26,6 +28,8 @@ URL_RULES = """
 # One stored vector in this many is also a query.
 QUERY_STEP = 50
 NEIGHBOURS = 5
+# Documents found for each benchmark item.
+HITS = 10
 # Vector components are compared as whole multiples of 1 / VECTOR_SCALE.
 VECTOR_SCALE = 256
 # The folder named by this variable holds tokenizer files.
@@ -74,9 +78,9 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
-    """How much of each document repeats elsewhere, and a digest of what is left without it."""
-    found = repeated_text.remove_repeats(read_table(spark, root, "documents").select("doc_id", "text"), with_text=False)
-    return found.select("doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans", "repeats.kept_sha256")
+    """How much of each document repeats elsewhere, and what is left without it, as a digest and as text."""
+    found = repeated_text.remove_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans", "repeats.kept_sha256", F.col("repeats.kept").alias("text"))
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -100,3 +104,21 @@ def encoded_documents(spark: SparkSession, root: str, model_path: str | None = N
     """The SentencePiece pieces of every document, and whether they decode to its text."""
     path = model_path or os.path.join(os.environ[TOKENIZERS], PIECE_MODEL)
     return pieces.encode_documents(read_table(spark, root, "documents"), path, "doc_id")
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The stored documents that match each benchmark item's terms best."""
+    documents, items = read_table(spark, root, "documents"), read_table(spark, root, "benchmark")
+    best = lexical_search.ranked_search(documents.withColumnRenamed("doc_id", "id"), items.withColumnRenamed("item_id", "id"), HITS)
+    return best.select("item_id", "rank", F.col("id").alias("doc_id"), "score")
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How much each document looks like the benchmark texts, and the rank of those drawn for it."""
+    return resampling.resample(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), "doc_id")
+
+
+def documents_without_common_lines(spark: SparkSession, root: str) -> DataFrame:
+    """How many lines each document loses because others have them, and a digest of what is left."""
+    found = common_lines.drop_common_lines(read_table(spark, root, "documents").select("doc_id", "text"), "doc_id")
+    return found.select("document.doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
