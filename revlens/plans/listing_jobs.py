@@ -13,7 +13,7 @@ write the classic line layouts: ``category<TAB>``,
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
@@ -28,7 +28,7 @@ from revlens.session import fresh_folder, path_exists
 from revlens.sources import tables
 from revlens.sources.lines import business_rows, kind_of, rejected, review_rows
 from revlens.sources.text import ERROR_IF_EXISTS, OVERWRITE, read_ranking, tab_line, write_lines
-from revlens.storage import stored
+from revlens.storage import fingerprint, stored
 
 DEFAULT_CATEGORY_PLACE = "Palo Alto"
 DEFAULT_RATING_PLACE = "Stanford"
@@ -108,18 +108,20 @@ def ranking_text_lines(spark: SparkSession, root: str, k: int = DEFAULT_K, outpu
 def save_ranking(spark: SparkSession, ranking: DataFrame, path: str, mode: str = ERROR_IF_EXISTS) -> tuple[DataFrame, DataFrame]:
     """Saves the ranking as text lines in ``path`` and reads it back.
 
-    Each save has its own folder in ``path``, named for the ranking's plan and input
-    files. A restarted run finds a completed save (its ``_SUCCESS`` marker) and continues from it; another k
-    or other input never does, and a save that was cut short is left alone and written anew.
-    Returns the rows read back and the saved lines that did not parse.
+    Each save has its own folder in ``path``, named for the ranking's query and the state of its input. A restarted run,
+    in whatever process, finds a completed save (its ``_SUCCESS`` marker) and continues from it; another k
+    or changed input never does, and a save that was cut short is left alone and written anew.
+    Returns the rows read back and the saved lines that do not parse, which are also written to a new folder beside the save.
     """
-    about = f"{ranking.semanticHash()} {sorted(ranking.inputFiles())}"
-    name, attempt = hashlib.sha256(about.encode()).hexdigest()[:16], 0
+    name, attempt = fingerprint(ranking), 0
     while path_exists(spark, folder := f"{path}/{name}-{attempt}") and not path_exists(spark, f"{folder}/_SUCCESS"):
         attempt += 1
     if not path_exists(spark, folder):
         write_lines(ranking_lines(ranking), folder, mode=mode, order_by=[F.col("position")], single_file=True)
-    return read_ranking(spark, folder)
+    rows, bad = read_ranking(spark, folder)
+    if not bad.isEmpty():
+        bad.write.parquet(f"{folder}-rejected-{uuid.uuid4().hex}")
+    return rows, bad
 
 
 def saved_ranking_roundtrip(spark: SparkSession, root: str, k: int = DEFAULT_K, stage_dir: str | None = None) -> DataFrame:
@@ -129,11 +131,6 @@ def saved_ranking_roundtrip(spark: SparkSession, root: str, k: int = DEFAULT_K,
     return rows
 
 
-def saved_ranking_rejects(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of a saved ranking that do not parse, with the reason."""
-    return read_ranking(spark, path)[1]
-
-
 # ---------------------------------------------------------------- top rated details
 
 
@@ -199,8 +196,8 @@ def current_in_place(business: DataFrame, place: str) -> DataFrame:
 def ratings_in(review: DataFrame, business: DataFrame, place: str = DEFAULT_RATING_PLACE) -> DataFrame:
     """User id and stored rating text of every review of a business currently in ``place``.
 
-    The set of matching ids is measured and broadcast to every executor when
-    it fits, so the review table streams past it without being shuffled.
+    The matching ids are stored first. Spark broadcasts them if they are few, so that the review
+    table streams past them without being shuffled.
     """
     wanted = review.filter(F.col("business_id").isNotNull() & F.col("stars").isNotNull())
     hits = join_stored(wanted, current_in_place(business, place), "business_id", "left_semi")

@@ -16,7 +16,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 
 from revlens.functions.categories import category_tokens
 from revlens.functions.places import located_in
-from revlens.storage import stored
+from revlens.storage import stored, stored_briefly
 from revlens.operators.ranking import best_first, top_k
 from revlens.operators.ratings import rated_reviews
 from revlens.operators.records import RECORD_FIELDS
@@ -85,9 +85,8 @@ def stream_top_rated(spark: SparkSession, root: str, k: int = DEFAULT_K, output:
 def stream_ratings_in_place(spark: SparkSession, root: str, place: str = DEFAULT_RATING_PLACE, output: str | None = None, checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """User id and rating text of each arriving review of a business currently in a place.
 
-    The matching business ids come from the fixed business table; when their
-    measured size allows they are broadcast, so arriving reviews are never
-    shuffled. The file sink appends each qualifying review exactly once.
+    The matching business ids come from the fixed business table and are stored first; Spark broadcasts
+    them if they are few. The file sink appends each qualifying review exactly once.
     """
     out, ckpt = _folders(spark, "stream-ratings-in-place", output, checkpoint)
     wanted = stored(current_in_place(tables.business(spark, root), place), "join-side")
@@ -167,12 +166,12 @@ def stream_review_append(spark: SparkSession, root: str, output: str | None = No
     delivered = parse_review(feed.filter(F.col("file").startswith("review/"))).select(*REVIEW_KEY).dropDuplicates(REVIEW_KEY)
     log = EpochLog(spark, out)
 
-    def new_only(batch: DataFrame) -> DataFrame:
-        fresh = stored(batch, "stream-batch")
-        already = stored_review_keys(review).join(fresh, REVIEW_KEY, "left_semi").distinct()
-        return fresh.join(already, REVIEW_KEY, "left_anti")
+    def append_new(batch: DataFrame, epoch: int) -> None:
+        with stored_briefly(batch, "stream-batch") as fresh:
+            already = stored_review_keys(review).join(fresh, REVIEW_KEY, "left_semi").distinct()
+            log.write(fresh.join(already, REVIEW_KEY, "left_anti"), epoch)
 
-    run_until_caught_up(delivered.writeStream.outputMode("append").foreachBatch(log.writer(new_only)), ckpt)
+    run_until_caught_up(delivered.writeStream.outputMode("append").foreachBatch(append_new), ckpt)
     schema = StructType([StructField(c, StringType()) for c in REVIEW_KEY])
     added = log.read(schema).select("review_id", "user_id", "business_id", F.col("stars_raw").alias("stars"))
     return review.select("review_id", "user_id", "business_id", "stars").unionByName(added)
