@@ -12,11 +12,12 @@ difference, so neither depends on how the batches are grouped into runs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from revlens.functions.places import located_in
 from revlens.functions.ratings import valid_rating
 from revlens.storage import stored
+from revlens.operators.joins import join_stored
 from revlens.operators.ranking import global_positions
 from revlens.operators.records import RECORD_FIELDS
 from revlens.plans.listing_jobs import DEFAULT_K, DEFAULT_RATING_PLACE
@@ -237,10 +238,18 @@ def merge_business_feed(spark: SparkSession, root: str, state_dir: str | None =
 # ---------------------------------------------------------------- business history
 
 
+# What a batch adds to the stored history: the versions it starts, and only an end (``to_batch``) for those it replaces.
+HISTORY_LOG = StructType(
+    [StructField("business_id", StringType()), StructField("version", LongType()), *(StructField(c, StringType()) for c in RECORD_FIELDS)]
+    + [StructField(c, IntegerType()) for c in ("from_batch", "to_batch", "batch")]
+)
+
+
 def versions_of(records: DataFrame) -> DataFrame:
     """The versions of each business from its records, ordered by batch, file and line number.
 
-    A record that equals the one before it starts no version. Rows are compared by their position in
+    A record that equals the one before it starts no version. A record with a ``known`` number stands for a version
+    that is kept already, from which the others are numbered. Rows are compared by their position in
     one distributed order, so a business with very many records is spread over tasks like any others.
     """
     placed = global_positions(records, [F.col(c) for c in ("business_id", "batch", "file", "line_no")], "place")
@@ -249,25 +258,50 @@ def versions_of(records: DataFrame) -> DataFrame:
     starts = placed.join(before, "place", "left").filter(~F.col("before").eqNullSafe(content)).drop("before")
     versions = global_positions(starts, [F.col("place")], "number")
     following = versions.select((F.col("number") - 1).alias("number"), F.col("business_id").alias("next_id"), F.col("batch").alias("next_batch"))
-    first = stored(versions.groupBy("business_id").agg(F.min("number").alias("first")), "first-versions")
-    return versions.join(following, "number", "left").join(first, "business_id").select(
-        "business_id", (F.col("number") - F.col("first") + 1).alias("version"), *RECORD_FIELDS,
+    first = versions.groupBy("business_id").agg((F.coalesce(F.max("known"), F.lit(1)) - F.min("number")).alias("shift"))
+    return versions.join(following, "number", "left").join(stored(first, "first-versions"), "business_id").select(
+        "business_id", (F.col("number") + F.col("shift")).alias("version"), *RECORD_FIELDS, "known",
         F.col("batch").alias("from_batch"), F.when(F.col("next_id") == F.col("business_id"), F.col("next_batch")).alias("to_batch"),
     )
 
 
+def _kept_versions(log: DataFrame) -> DataFrame:
+    """The versions in a history log, each with its end if it has one."""
+    start = F.max(F.struct("from_batch", *RECORD_FIELDS)).alias("start")  # an end has no from_batch and sorts first
+    versions = log.groupBy("business_id", "version").agg(start, F.max("to_batch").alias("to_batch"))
+    return versions.select("business_id", "version", *(f"start.{c}" for c in RECORD_FIELDS), "start.from_batch", "to_batch")
+
+
 def keep_history(business: DataFrame, feed: DataFrame, state_dir: str, through_batch: int | None = None) -> DataFrame:
     """Every version of each business over the stored rows (batch 0) and all completed deliveries.
 
-    Each pending batch adds its accepted records to ``state_dir`` and its rejected lines to ``state_dir/quarantine``.
+    The history is kept in ``state_dir``. Each pending batch adds the versions that it starts and closes those that they
+    replace; only businesses that it names are looked at. Rejected lines go to ``state_dir/quarantine``. The stored
+    rows are read by the first run only. A batch that arrives after a later one was completed is refused.
     """
-    state = BatchState(business.sparkSession, state_dir)
-    pending = _pending(feed, "business", state, through_batch)
+    spark = business.sparkSession
+    state, empty = BatchState(spark, state_dir), spark.createDataFrame([], HISTORY_LOG)
+    pending, done = _pending(feed, "business", state, through_batch), state.completed()
+    if pending and pending[0] < max(done, default=0):
+        raise ValueError(f"delivery batch {pending[0]} came after batch {max(done)} was added to the history")
     arrived = feed.filter(batch_of(F.col("file")).isin(pending)) if pending else feed.limit(0)
-    delivered = business_lines(arrived).withColumn("batch", batch_of(F.col("file")))
-    state.write(delivered, pending, quarantined(arrived, "business"))
-    oldest = business.filter(F.col("business_id") != "").select("business_id", *RECORD_FIELDS, F.lit(0).alias("batch"), F.lit("").alias("file"), "line_no")
-    return versions_of(oldest.unionByName(state.read(delivered)))
+    columns = ("business_id", *RECORD_FIELDS, "batch", "file", "line_no", "known")
+    records = business_lines(arrived).withColumn("batch", batch_of(F.col("file"))).withColumn("known", F.lit(None).cast("long")).select(*columns)
+    if 0 not in done:
+        pending = [0, *pending]
+        oldest = business.filter(F.col("business_id") != "").withColumns({"batch": F.lit(0), "file": F.lit(""), "known": F.lit(None).cast("long")})
+        records = records.unionByName(oldest.select(*columns))
+    elif pending:
+        named = stored(records.select("business_id").distinct(), "join-side")
+        current = _kept_versions(state.read(empty).join(named, "business_id", "left_semi")).filter("to_batch IS NULL")
+        current = current.withColumns({"batch": F.lit(-1), "file": F.lit(""), "line_no": F.lit(0).cast("long"), "known": F.col("version")})
+        records = records.unionByName(current.select(*columns))
+    if pending:
+        found = stored(versions_of(records), "new-versions")
+        opened = found.filter("known IS NULL").select("business_id", "version", *RECORD_FIELDS, "from_batch", F.col("from_batch").alias("batch"))
+        closed = found.filter("to_batch IS NOT NULL").select("business_id", "version", "to_batch", F.col("to_batch").alias("batch"))
+        state.write(opened.unionByName(closed, allowMissingColumns=True), pending, quarantined(arrived, "business"))
+    return _kept_versions(state.read(empty))
 
 
 def business_history(spark: SparkSession, root: str, state_dir: str | None = None, through_batch: int | None = None) -> DataFrame:
@@ -394,7 +428,7 @@ def known_business_ids(business: DataFrame) -> DataFrame:
 def new_businesses(business: DataFrame, feed: DataFrame) -> DataFrame:
     """Delivered business ids unknown to the stored table, with their first batch and line count."""
     parsed = business_lines(feed).withColumn("batch", batch_of(F.col("file")))
-    unknown = parsed.join(known_business_ids(business), "business_id", "left_anti")
+    unknown = join_stored(parsed, known_business_ids(business), "business_id", "left_anti")
     return unknown.groupBy("business_id").agg(F.min("batch").alias("first_batch"), F.count(F.lit(1)).alias("lines"))
 
 
@@ -406,9 +440,9 @@ def feed_new_businesses(spark: SparkSession, root: str) -> DataFrame:
 def late_references(business: DataFrame, feed: DataFrame) -> DataFrame:
     """Delivered reviews of businesses unknown to the table whose record arrives later or never."""
     reviews = review_lines(feed).withColumn("review_batch", batch_of(F.col("file")))
-    unknown = reviews.join(known_business_ids(business), "business_id", "left_anti")
+    unknown = join_stored(reviews, known_business_ids(business), "business_id", "left_anti")
     arrivals = business_lines(feed).groupBy("business_id").agg(F.min(batch_of(F.col("file"))).alias("business_batch"))
-    joined = unknown.join(arrivals, "business_id", "left")
+    joined = join_stored(unknown, arrivals, "business_id", "left")
     late = joined.filter(F.col("business_batch").isNull() | (F.col("business_batch") > F.col("review_batch")))
     return late.select("file", "line_no", "review_id", "business_id", "review_batch", "business_batch")
 

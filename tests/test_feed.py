@@ -7,11 +7,11 @@ import os
 import pytest
 
 from oracle import diff
-from revlens.plans import feed
+from revlens.plans import feed, history
 from revlens.sources import tables
 
 
-@pytest.mark.parametrize("job", [feed.merge_business_feed, feed.append_review_feed, feed.merge_user_feed], ids=["merge", "append", "users"])
+@pytest.mark.parametrize("job", [feed.merge_business_feed, feed.append_review_feed, feed.merge_user_feed, feed.business_history, history.rating_history], ids=["merge", "append", "users", "history", "ratings"])
 def test_batches_one_at_a_time_equal_one_pass(spark, data_dir, scratch, job):
     root = os.path.join(data_dir, "odd")
     single = job(spark, root, state_dir=f"{scratch}/single").collect()
@@ -116,3 +116,42 @@ def test_history_and_corrections_by_hand(spark, scratch):
         assert [tuple(r) for r in got] == expected
     review = spark.createDataFrame([("r1", "u", "a", "5"), ("r2", None, "a", "x"), ("r2", None, "a", "x")], "review_id string, user_id string, business_id string, stars string")
     assert sorted(map(tuple, feed.clean_reviews(review, deliveries).collect())) == [("r1", "u", "a", "4", 3), ("r2", None, "a", "x", 1)]
+
+
+def test_a_batch_adds_only_its_own_businesses_to_the_history(spark, scratch):
+    business = spark.createDataFrame([(c, "Elm St", None, None, n) for n, c in enumerate("abc")], "business_id string, full_address string, categories string, extra string, line_no long")
+    lines = [("business/batch-002/x.csv", 1, "a::Fir St::List(X)"), ("business/batch-002/x.csv", 2, "a::Oak St::List(X)"), ("business/batch-004/x.csv", 1, "a::Oak St::List(X)"), ("business/batch-004/x.csv", 2, "b::Fir St::List(X)")]
+    deliveries = spark.createDataFrame(lines, "file string, line_no long, line string")
+    for batch in (0, 2, 4):
+        feed.keep_history(business, deliveries, f"{scratch}/h", through_batch=batch)
+    log = spark.read.parquet(f"{scratch}/h/data").select("batch", "business_id", "version", "to_batch")
+    added = sorted((tuple(r) for r in log.collect()), key=str)
+    assert added == [(0, "a", 1, None), (0, "b", 1, None), (0, "c", 1, None), (2, "a", 1, 2), (2, "a", 2, 2), (2, "a", 2, None), (2, "a", 3, None), (4, "b", 1, 4), (4, "b", 2, None)]
+    late = deliveries.union(spark.createDataFrame([("business/batch-003/x.csv", 1, "c::Fir St::List(X)")], deliveries.schema))
+    with pytest.raises(ValueError, match="batch 3 came after batch 4"):
+        feed.keep_history(business, late, f"{scratch}/h")
+
+
+def test_reviews_take_the_address_of_their_batch(spark):
+    lines = [(f"review/batch-00{b}/r.csv", n, f"r{b}{i}::u::{i}::5") for b in (1, 2, 3) for n, i in enumerate("ab")]
+    deliveries = spark.createDataFrame([*lines, ("review/batch-002/r.csv", 9, "junk")], "file string, line_no long, line string")
+    # Business a moves twice in batch 2 and b appears in batch 3.
+    versions = [("a", 1, "Elm St", 0, 2), ("a", 2, "Fir St", 2, 2), ("a", 3, "Oak St", 2, None), ("b", 1, "Bay Rd", 3, None)]
+    kept = spark.createDataFrame([(*v, None) for v in versions], "business_id string, version long, full_address string, from_batch int, to_batch int, categories string")
+    found = {(r.batch, r.business_id): (r.version, r.full_address) for r in history.at_delivery(deliveries, kept).collect()}
+    assert found == {
+        (1, "a"): (1, "Elm St"), (2, "a"): (3, "Oak St"), (3, "a"): (3, "Oak St"),
+        (1, "b"): (None, None), (2, "b"): (None, None), (3, "b"): (1, "Bay Rd"),
+    }
+
+
+def test_the_best_rated_are_written_after_each_batch(spark, scratch):
+    review = spark.createDataFrame([("r1", "u", "a", "5"), ("r2", "u", "b", "3"), ("r3", "u", None, "5")], "review_id string, user_id string, business_id string, stars string")
+    lines = [("review/batch-001/r.csv", 1, "r1::u::a::5"), ("review/batch-001/r.csv", 2, "r4::u::a::1"), ("review/batch-003/r.csv", 1, "r5::u::c::4"), ("review/batch-003/r.csv", 2, "r4::u::a::1")]
+    deliveries = spark.createDataFrame(lines, "file string, line_no long, line string")
+    history.keep_ratings(review, deliveries, f"{scratch}/steps", through_batch=1, k=2)
+    for folder in ("steps", "whole"):
+        rows = history.keep_ratings(review, deliveries, f"{scratch}/{folder}", k=2).collect()
+        assert sorted(map(tuple, rows)) == [("a", 0, 1, 1, 5.0), ("a", 1, 1, 2, 3.0), ("b", 0, 1, 1, 3.0), ("c", 3, 1, 1, 4.0)]
+        best = spark.read.parquet(f"{scratch}/{folder}/best/data").select("batch", "rank", "business_id").collect()
+        assert sorted(map(tuple, best)) == [(0, 1, "a"), (0, 2, "b"), (1, 1, "a"), (1, 2, "b"), (3, 1, "c"), (3, 2, "a")]
