@@ -7,9 +7,12 @@ case-sensitive substring tests on the whole address.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import ahocorasick
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from revlens.functions.categories import category_tokens, distinct_category_tokens
 from revlens.functions.places import located_in
@@ -18,11 +21,14 @@ from revlens.operators.joins import join_stored
 from revlens.operators.ranking import best_first, global_positions, top_k
 from revlens.operators.records import distinct_records, latest_records
 from revlens.sources import tables
+from revlens.storage import stored
 
 DEFAULT_PLACE = "Palo Alto"
 DEFAULT_MOVE_PLACE = "Stanford"
 DEFAULT_PLACES = ("Palo Alto", "Stanford", "Menlo Park", "Las Vegas")
 DEFAULT_K = 10
+# Place names that are looked for at once, which every task holds.
+NAME_BLOCK = 100_000
 
 
 def latest_business_records(spark: SparkSession, root: str) -> DataFrame:
@@ -187,6 +193,12 @@ def top_rated_in_place(spark: SparkSession, root: str, place: str = DEFAULT_PLAC
     return best_in_place(tables.review(spark, root), tables.business(spark, root), place, k)
 
 
+def _reviews_per_business(review: DataFrame) -> DataFrame:
+    """Per business its reviews (``n``), how many have a valid rating (``r``) and the sum of those (``s``)."""
+    rated = review.filter(F.col("business_id").isNotNull()).withColumn("rating", valid_rating(F.col("stars")))
+    return rated.groupBy("business_id").agg(F.count(F.lit(1)).alias("n"), F.count("rating").alias("r"), F.sum("rating").alias("s"))
+
+
 def summary_of_places(review: DataFrame, business: DataFrame, places: Sequence[str] = DEFAULT_PLACES) -> DataFrame:
     """Per listed place: businesses currently there, their reviews, valid ratings and mean.
 
@@ -199,14 +211,7 @@ def summary_of_places(review: DataFrame, business: DataFrame, places: Sequence[s
     located = current.select(
         "business_id", F.explode(F.filter(names, lambda p: F.coalesce(F.col("full_address").contains(p), F.lit(False)))).alias("place")
     )
-    rating = valid_rating(F.col("stars"))
-    per_business = (
-        review.filter(F.col("business_id").isNotNull())
-        .withColumn("rating", rating)
-        .groupBy("business_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.count("rating").alias("r"), F.sum("rating").alias("s"))
-    )
-    joined = located.join(per_business, "business_id", "left")
+    joined = located.join(_reviews_per_business(review), "business_id", "left")
     per_place = joined.groupBy("place").agg(
         F.count(F.lit(1)).alias("businesses"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("reviews"),
@@ -227,3 +232,57 @@ def summary_of_places(review: DataFrame, business: DataFrame, places: Sequence[s
 def place_summary(spark: SparkSession, root: str, places: Sequence[str] = DEFAULT_PLACES) -> DataFrame:
     """For each of several places: businesses located there, their reviews and mean valid rating."""
     return summary_of_places(tables.review(spark, root), tables.business(spark, root), places)
+
+
+def place_named_in(address: Column) -> Column:
+    """The place that an address names: what stands before its last comma, after the last change from a lower-case letter or digit to a capital."""
+    name = F.regexp_extract(address, r"(?s)^.*[\p{Ll}0-9](\p{Lu}.*),[^,]*$", 1)
+    return F.when(name != "", name)
+
+
+def _places_found(names: dict[str, int]):
+    """Lists for each address the numbers of all names that it holds."""
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        search = ahocorasick.Automaton()
+        for name, number in names.value.items():
+            search.add_word(name, number)
+        search.make_automaton()
+        for batch in batches:
+            numbers = [sorted({number for _, number in search.iter(address)}) for address in batch.column("full_address").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(numbers, pa.list_(pa.int64()))], names=[*batch.schema.names, "places"])
+
+    return found
+
+
+def summary_of_all_places(review: DataFrame, business: DataFrame) -> DataFrame:
+    """Per place that any current address names: businesses whose address holds the name, their reviews, valid ratings and mean.
+
+    All names are looked for at once, by one automaton for each block of ``NAME_BLOCK`` names, in addresses whose
+    businesses have been added up before.
+    """
+    spark = business.sparkSession
+    current = latest_records(business, fields=("full_address",)).filter("full_address IS NOT NULL")
+    counted = join_stored(current, _reviews_per_business(review), "business_id", "left").groupBy("full_address")
+    addresses = stored(counted.agg(F.count("*").alias("b"), *(F.sum(c).alias(c) for c in ("n", "r", "s"))), "addresses")
+    names = addresses.select(place_named_in(F.col("full_address")).alias("place")).dropna().distinct()
+    names = stored(global_positions(names, [F.col("place")], "number"), "place-names")
+    totals = []
+    for first in range(1, names.count() + 1, NAME_BLOCK):
+        block = names.filter(F.col("number").between(first, first + NAME_BLOCK - 1)).toArrow()
+        held = spark.sparkContext.broadcast(dict(zip(block.column("place").to_pylist(), block.column("number").to_pylist())))
+        located = addresses.mapInArrow(_places_found(held), "full_address string, b long, n long, r long, s double, places array<long>")
+        per_place = located.select(F.explode("places").alias("number"), "b", "n", "r", "s").groupBy("number").agg(*(F.sum(c).alias(c) for c in "bnrs"))
+        totals.append(stored(per_place, "places-summary"))
+        held.destroy()
+    if not totals:
+        totals = [spark.createDataFrame([], "number long, b long, n long, r long, s double")]
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+    return names.join(reduce(DataFrame.unionByName, totals), "number").select(
+        "place", F.col("b").alias("businesses"), count("n").alias("reviews"), count("r").alias("rated"), F.when(F.col("r") > 0, F.col("s") / F.col("r")).alias("avg_rating")
+    )
+
+
+def all_places_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Businesses, reviews and mean rating for every place that the addresses name, without listing the places beforehand."""
+    return summary_of_all_places(tables.review(spark, root), tables.business(spark, root))

@@ -1,7 +1,7 @@
 """Reference SQL: what each query returns, stated in plain SQL over the stored tables.
 
 Each ``NAME.sql`` file beside this module answers the query ``NAME`` over
-tables named ``business``, ``review``, ``reviewers`` and ``feed_lines``. The
+tables named ``business``, ``review``, ``reviewers``, ``feed_lines`` and ``events``. The
 SQL is a specification used to test the Spark jobs, not part of them.
 """
 

@@ -1,6 +1,6 @@
 """Schemas of the stored tables."""
 
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 
 def _strings(*names: str) -> list[StructField]:
@@ -19,9 +19,13 @@ REVIEWERS = StructType(_strings("user_id", "name", "url"))
 # Raw lines of later deliveries: file is KIND/batch-NNN/NAME.csv.
 FEED_LINES = StructType([StructField("file", StringType()), StructField("line_no", LongType()), StructField("line", StringType())])
 
+# What users of the site do: one row per event.
+EVENTS = StructType([StructField("event_id", LongType()), StructField("ts", TimestampNTZType()), StructField("user_id", LongType())])
+
 TABLE_SCHEMAS = {
     "business": BUSINESS,
     "review": REVIEW,
     "reviewers": REVIEWERS,
     "feed_lines": FEED_LINES,
+    "events": EVENTS,
 }

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("business", "review", "reviewers", "feed_lines")
+TABLES = ("business", "review", "reviewers", "feed_lines", "events")
 
 
 def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
@@ -27,6 +27,8 @@ def _key(v):
         return (1, "NaN") if math.isnan(v) else (0, round(v, 4))
     if v is None:
         return (2, "")
+    if isinstance(v, list):
+        return (0, tuple(v))
     return (0, v)
 
 
