@@ -256,7 +256,7 @@ def log_perplexities(texts: DataFrame, part_size: int = PART_SIZE) -> DataFrame:
 
 
 def judge_quality(documents: DataFrame, id_column: str, text_column: str = "text", lang_column: str = "lang", part_size: int = PART_SIZE) -> DataFrame:
-    """(id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, log_perplexity, base_failed, kept).
+    """(id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept, log_perplexity).
 
     ``base_failed`` marks texts of fewer than ``MIN_WORDS`` words and those with over ``MAX_REPEATED_PERCENT``
     percent of their words in repeated runs. Of the others, ``kept`` are those whose log perplexity lies in their
@@ -278,5 +278,5 @@ def judge_quality(documents: DataFrame, id_column: str, text_column: str = "text
     usual = F.coalesce(F.col("log_perplexity").between(F.col("least"), F.col("most")), F.lit(False))
     return scores.join(bands, "lang", "left").select(
         F.col("id").alias(id_column), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        "log_perplexity", failed.alias("base_failed"), (~failed & usual).alias("kept"),
+        failed.alias("base_failed"), (~failed & usual).alias("kept"), "log_perplexity",
     )

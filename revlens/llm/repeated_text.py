@@ -332,7 +332,7 @@ def remove_repeats(documents: DataFrame, text_column: str = "text", with_text: b
     removed; ``n_spans`` counts the unbroken removed runs, ``kept`` is the remaining text,
     without characters that lost some of their bytes (left out if ``with_text`` is false).
     Strings never cross texts. A null text counts as empty; a repeated row is another text, so
-    both lose what they share. All columns are returned as they are. Anchors with more than ``crowd`` different
+    both lose what they share. All other columns are returned as they are. Anchors with more than ``crowd`` different
     surroundings are handled string by string, with the same result.
 
     With ``words``, every passage of that many words that occurs again is removed as well, however few bytes it has.
@@ -343,6 +343,8 @@ def remove_repeats(documents: DataFrame, text_column: str = "text", with_text: b
     if words:
         ranges = ranges.unionByName(repeated_word_ranges(texts, words))
     ranges = ranges.groupBy("text_key").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("ranges"))
-    ranges = stored(ranges, "repeated-ranges").withColumnsRenamed({"text_key": "_text_key", "ranges": "_ranges"})
-    joined = documents.withColumn("_text_key", F.xxhash64(data)).join(ranges, "_text_key", "left")
-    return joined.select(*(joined[c] for c in documents.columns), _without(data, F.col("_ranges"), with_text).alias("repeats"))
+    ranges = stored(ranges, "repeated-ranges")
+    joined = documents.select(F.struct("*").alias("row"), F.xxhash64(data).alias("text_key")).join(ranges, "text_key", "left")
+    kept = (F.col("row")[name].alias(name) for name in documents.columns if name != "repeats")
+    data = F.coalesce(F.col(f"row.{text_column}").cast("binary"), F.lit("").cast("binary"))
+    return joined.select(*kept, _without(data, F.col("ranges"), with_text).alias("repeats"))

@@ -22,7 +22,8 @@ ASSIGN_MIN = 6
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 # Tokens that the Markov models judge, and the characters they may hold.
-TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
+TOKEN_MIN = 20
+TOKEN = rf"[A-Za-z0-9+/_=-]{{{TOKEN_MIN},}}"
 TOKEN_CHARACTERS = 66
 # Ordinary identifiers for training are words of this form.
 WORD = r"[A-Za-z0-9_-]{8,}"
@@ -32,24 +33,45 @@ MIN_LOG_RATIO = 14.0
 CODES = 128
 
 SPANS = "array<struct<start:int,kind:int,end:int>>"
+FOUND = "array<struct<start:int,match:string>>"
 MASK = "[SECRET]"
+# Matches of a text that are listed together.
+GROUP = 256
+
+
+def _located(pieces: Column, start: Column, wanted: str) -> Column:
+    """(start, match) of the wanted field of each of neighbouring (gap, match) pieces of a text, from where they start."""
+
+    def step(state: Column, x: Column) -> Column:
+        at = state["at"] + (F.length(x["gap"]) if wanted == "match" else F.lit(0))
+        end = state["at"] + F.length(x["gap"]) + F.coalesce(F.length(x["match"]), F.lit(0))
+        found = F.when(x[wanted].isNull(), state["found"]).otherwise(F.concat(state["found"], F.array(F.struct(at.alias("start"), x[wanted].alias("match")))))
+        return F.struct(end.alias("at"), found.alias("found"))
+
+    return F.aggregate(pieces, F.struct(start.alias("at"), F.array().cast(FOUND).alias("found")), step, lambda state: state["found"])
+
+
+def _pieces(text: Column, pattern: str) -> Column:
+    """A text cut at every match of ``pattern``: what lies before the match and the match itself, null for the last piece."""
+    return F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
 
 
 def _found(text: Column, pattern: str) -> Column:
-    """Every match of ``pattern`` with its start: the lengths of what lies between matches add up to it."""
-    rule = F.lit(pattern)
-    located = F.aggregate(
-        F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, rule, F.lit(0)).alias("match")),
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,match:string>>").alias("found")),
-        lambda state, x: F.when(x["match"].isNull(), state).otherwise(
-            F.struct(
-                (state["at"] + F.length(x["gap"]) + F.length(x["match"])).alias("at"),
-                F.concat(state["found"], F.array(F.struct((state["at"] + F.length(x["gap"])).alias("start"), x["match"].alias("match")))).alias("found"),
-            )
-        ),
-        lambda state: state["found"],
-    )
-    return F.when(text.rlike(pattern), located).otherwise(F.array().cast("array<struct<start:int,match:string>>"))
+    """Every match of ``pattern`` with its start: the lengths of what lies between matches add up to it.
+
+    Lists grow by copying, so the matches of a text are listed in groups of ``GROUP``, whose starts are added up first.
+    """
+
+    def listed(pieces: Column) -> Column:
+        group = lambda i: F.slice(pieces, i * GROUP + 1, GROUP)
+        size = lambda i: F.aggregate(group(i), F.lit(0), lambda total, x: total + F.length(x["gap"]) + F.coalesce(F.length(x["match"]), F.lit(0)))
+        starts = F.aggregate(
+            F.sequence(F.lit(0), F.floor((F.size(pieces) - 1) / GROUP).cast("int")), F.array(F.lit(0)), lambda starts, i: F.concat(starts, F.array(F.element_at(starts, -1) + size(i)))
+        )
+        return F.flatten(F.transform(starts, lambda start, i: _located(group(i), start, "match")))
+
+    located = F.get(F.transform(F.array(_pieces(text, pattern)), listed), 0)
+    return F.when(text.rlike(pattern), located).otherwise(F.array().cast(FOUND))
 
 
 def _spans(found: Column, kind: str) -> Column:
@@ -92,8 +114,8 @@ def log_ratio(token: Column, weights: list[float]) -> Column:
 def find_secrets(documents: DataFrame, id_column: str, text_column: str = "text", min_log_ratio: float = MIN_LOG_RATIO) -> DataFrame:
     """(id, base, added): the spans of every text, as arrays of (start, kind, end) in that order.
 
-    ``base`` holds what the three patterns find, ``added`` the random-looking tokens that touch no
-    base span. The model of random strings is trained on the secrets that the patterns find in all texts, that
+    ``base`` holds what the three patterns find, ``added`` the random-looking tokens, or parts of
+    tokens, outside of these. The model of random strings is trained on the secrets that the patterns find in all texts, that
     of ordinary identifiers on the repeated words of all texts without any.
     A null text counts as empty and has no spans; repeated rows each get theirs; other columns are ignored.
     """
@@ -118,7 +140,10 @@ def find_secrets(documents: DataFrame, id_column: str, text_column: str = "text"
     weights = markov_weights(secrets.withColumn("random", F.lit(True)).unionByName(words.withColumn("random", F.lit(False))))
 
     apart = lambda x: ~F.exists("base", lambda b: (b["start"] < x["start"] + F.length(x["match"])) & (x["start"] < b["end"]))
-    odd = F.filter("token", lambda x: apart(x) & (log_ratio(x["match"], weights) >= min_log_ratio))
+    # A token that touches base spans is judged by what they leave of it.
+    around = lambda x: F.when(apart(x), F.array(x)).otherwise(_located(_pieces(x["match"], f"{ASSIGN}|{ACCESS}|{HEX}"), x["start"], "gap"))
+    left = F.filter(F.flatten(F.transform("token", around)), lambda x: (F.length(x["match"]) >= TOKEN_MIN) & apart(x))
+    odd = F.filter(left, lambda x: log_ratio(x["match"], weights) >= min_log_ratio)
     return scanned.withColumn("base", base).select(F.col("id").alias(id_column), F.col("base").cast(SPANS), _spans(odd, "random").cast(SPANS).alias("added"))
 
 
