@@ -22,6 +22,9 @@ NORMAL, BYTE = 1, 6
 # Words whose pieces a worker remembers, at most, and documents it encodes at once.
 REMEMBERED = 500_000
 SLICE = 1000
+# Words up to this many characters are relaxed side by side, longer ones on their own, in runs of so many edges.
+SIDE_BY_SIDE = 64
+EDGES = 2**16
 # Times before the first and after the last merge; pairs of pieces are packed into one number.
 NEVER, ALWAYS = np.inf, -1.0
 PAIR_BITS = 20
@@ -174,6 +177,36 @@ def _occurrences(codes: np.ndarray, words: Vocabulary) -> tuple[np.ndarray, np.n
     return order[np.arange(len(piece)) + np.repeat(first - np.cumsum(counts) + counts, counts)], piece
 
 
+def _lasting_pairs(start: np.ndarray, end: np.ndarray, number: np.ndarray, words: Vocabulary) -> set[int]:
+    """The packed pairs of neighbouring pieces that merging leaves apart, among edges sorted by their ends."""
+    by_start = np.argsort(start, kind="stable")
+    starts, found = start[by_start], []
+    for at in range(0, len(end), EDGES):
+        first, beyond = (np.searchsorted(starts, end[at : at + EDGES], side) for side in ("left", "right"))
+        counts = beyond - first
+        follower = by_start[np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)]
+        found.append(np.unique(np.repeat(number[at : at + EDGES], counts) << PAIR_BITS | number[follower]))
+    pairs = np.unique(np.concatenate(found))
+    return set(pairs[_stay_apart(pairs >> PAIR_BITS, pairs & ((1 << PAIR_BITS) - 1), words)].tolist())
+
+
+def _relax_long(edges: tuple[np.ndarray, ...], opens: set[int], last: np.ndarray, back: np.ndarray, words: Vocabulary) -> None:
+    """Fill ``last`` and ``back`` at the ends of edges (start, size, number) that belong to long words starting at ``opens``."""
+    start, size, number = edges
+    order = np.argsort(start + size, kind="stable")
+    start, number, end = start[order], number[order], (start + size)[order]
+    unknown_id = len(words.text)
+    known = number != unknown_id
+    lasting = _lasting_pairs(start[known], end[known], number[known], words)
+    # Views give and take plain numbers, which is much faster than indexing arrays one by one.
+    piece_at, from_at = memoryview(last), memoryview(back)
+    for at in range(0, len(end), EDGES):
+        for s, e, n in zip(*(column[at : at + EDGES].tolist() for column in (start, end, number))):
+            before = piece_at[s]
+            if s in opens or before == unknown_id or (before >= 0 and (n == unknown_id or before << PAIR_BITS | n in lasting)):
+                piece_at[e], from_at[e] = n, s
+
+
 def encode_units(units: list[str], words: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """The pieces of all units in a row, and how many each has. A unit is a word after its spaces."""
     lengths = np.array([len(u) for u in units])
@@ -191,13 +224,18 @@ def encode_units(units: list[str], words: Vocabulary) -> tuple[np.ndarray, np.nd
     unknown = np.setdiff1d(np.flatnonzero(codes == 0), breaks)
     start, size = np.concatenate([start, unknown]), np.concatenate([size, np.ones(len(unknown), np.int64)])
     number = np.concatenate([number, np.full(len(unknown), unknown_id)])
-    reached = start + size - starts[unit[start]]
+    last, back = np.full(len(points) + 1, -1), np.zeros(len(points) + 1, np.int64)
+    is_long = lengths > SIDE_BY_SIDE
+    alone = is_long[unit[start]]
+    if alone.any():
+        _relax_long((start[alone], size[alone], number[alone]), set(starts[is_long].tolist()), last, back, words)
+        start, size, number = start[~alone], size[~alone], number[~alone]
+
     # Short numbers are sorted by counting.
-    order = np.argsort(reached.astype(np.uint16) if lengths.max(initial=0) < 2**16 else reached, kind="stable")
+    reached = (start + size - starts[unit[start]]).astype(np.uint16)
+    order = np.argsort(reached, kind="stable")
     start, size, number, reached = start[order], size[order], number[order], reached[order]
-
-    last, back = np.full(len(points) + 1, -1), np.zeros(len(points) + 1, np.int64)
-    borders = np.searchsorted(reached, np.arange(1, lengths.max(initial=0) + 2))
+    borders = np.searchsorted(reached, np.arange(1, SIDE_BY_SIDE + 2))
     opening = start == starts[unit[start]]
     for low, high in zip(borders, borders[1:]):
         before = last[start[low:high]]
@@ -208,7 +246,12 @@ def encode_units(units: list[str], words: Vocabulary) -> tuple[np.ndarray, np.nd
         chosen = low + np.flatnonzero(fits)
         last[start[chosen] + size[chosen]], back[start[chosen] + size[chosen]] = number[chosen], start[chosen]
 
-    on_path, at = np.zeros(len(points) + 1, bool), breaks[lengths > 0]
+    on_path, at = np.zeros(len(points) + 1, bool), breaks[(lengths > 0) & ~is_long]
+    from_at, passed = memoryview(back), memoryview(on_path)
+    for begin, end in zip(starts[is_long].tolist(), breaks[is_long].tolist()):
+        while end > begin:
+            passed[end] = True
+            end = from_at[end]
     while len(at):
         on_path[at] = True
         at = back[at]

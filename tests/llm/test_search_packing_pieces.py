@@ -72,6 +72,9 @@ def test_pieces_are_those_of_the_library(spark):
     texts = ["", " ", "  two  spaces ", "Hello, world! 12345", "日本語\n\tx", "a" * 300, "ünïcode Ñandú   ", "unbelievable internationalization", "\0 x", None]
     rng = random.Random(3)
     texts += ["".join(rng.choices("etaoin shrdluETA.,é1", k=400)) for _ in range(60)]
+    # Words without a space, from just below the length that is treated on its own to very long ones.
+    texts += ["".join(rng.choices(letters, k=k)) for letters in ("etaoin", "ab", "TheInG.é日\n", " a") for k in (62, 63, 64, 65, 3000)]
+    texts += ["a" * 200_000 + " end"]
     table = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, pieces string")
     found = pieces.encode_documents(table, path, "doc_id").orderBy("doc_id").collect()
     library = sentencepiece.SentencePieceProcessor(model_file=path)
