@@ -48,6 +48,7 @@ def perspectives(turns: DataFrame, chat_column: str, turn_column: str = "turn",
     messages with their end marker. Messages of ``system`` open no perspective and stay what they are. A
     dialogue is cut into parts of ``PART_TURNS`` messages, so that no part outgrows a task, and each part is rendered for
     every speaker of the whole dialogue; without any speaker it has one rendering with a null speaker and no targets.
+    ``whole_dialogues`` puts the parts together again.
 
     Turns are ordered by number, then speaker and text, null numbers first. A repeated row is
     the same message and appears once. Null speakers are called ``unknown``, null texts are empty, markers inside
@@ -77,3 +78,15 @@ def perspectives(turns: DataFrame, chat_column: str, turn_column: str = "turn",
 
     targets = F.aggregate("messages", F.struct(F.lit(0).alias("at"), F.array().cast(spans).alias("spans")), step, lambda state: state["spans"])
     return seen.select(F.col("chat").alias(chat_column), "part", "speaker", text.alias("text"), targets.alias("targets"))
+
+
+def whole_dialogues(renderings: DataFrame, chat_column: str) -> DataFrame:
+    """(chat, speaker, text, targets): the parts that ``perspectives`` returns, joined in order to one text per speaker.
+
+    Every text then holds all that was said before a message, and has to fit the memory of one task.
+    """
+    earlier = Window.partitionBy(chat_column, "speaker").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    placed = renderings.withColumn("before", F.coalesce(F.sum(F.length("text")).over(earlier), F.lit(0)).cast("int"))
+    moved = F.transform("targets", lambda t: F.struct((t["start"] + F.col("before")).alias("start"), (t["end"] + F.col("before")).alias("end")))
+    parts = placed.groupBy(chat_column, "speaker").agg(F.array_sort(F.collect_list(F.struct("part", "text", moved.alias("targets")))).alias("parts"))
+    return parts.select(chat_column, "speaker", F.array_join("parts.text", "").alias("text"), F.flatten("parts.targets").alias("targets"))

@@ -70,3 +70,14 @@ def test_long_dialogues_are_cut_by_position_for_all_speakers(spark, monkeypatch)
     assert len(found) == 11
     texts = {r.part: [line[:3] for line in r.text.split("\n") if line.startswith("m")] for r in found if (r.conv_id, r.speaker) == (1, "cy")}
     assert texts == {p: [f"m{i:02}" for i in range(10)][4 * p : 4 * p + 4] for p in range(3)}
+
+
+def test_parts_join_to_whole_dialogues(spark, monkeypatch):
+    rows = [(1, i, "abc"[i % 3] if i else "system", "é" * (i % 5)) for i in range(40)] + [(2, 0, "system", "x"), (None, 0, "a", "y")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    uncut = {(r.conv_id, r.speaker, r.text, tuple(r.targets)) for r in chat_format.perspectives(turns, "conv_id").collect()}
+    monkeypatch.setattr(chat_format, "PART_TURNS", 3)
+    parts = chat_format.perspectives(turns, "conv_id")
+    assert parts.count() > len(uncut)
+    joined = chat_format.whole_dialogues(parts, "conv_id").collect()
+    assert {(r.conv_id, r.speaker, r.text, tuple(r.targets)) for r in joined} == uncut and len(joined) == len(uncut)
