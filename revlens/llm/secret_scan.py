@@ -37,15 +37,18 @@ FOUND = "array<struct<start:int,match:string>>"
 MASK = "[SECRET]"
 # Matches of a text that are listed together.
 GROUP = 256
+# Long texts are read in blocks of 2 ** BLOCK_BITS characters, since finding a position takes a walk from the start.
+BLOCK_BITS = 10
+BLOCK = 2**BLOCK_BITS
 
 
-def _located(pieces: Column, start: Column, wanted: str) -> Column:
-    """(start, match) of the wanted field of each of neighbouring (gap, match) pieces of a text, from where they start."""
+def _located(pieces: Column, start: Column) -> Column:
+    """(start, match) of each of neighbouring (gap, match) pieces of a text, from where they start."""
 
     def step(state: Column, x: Column) -> Column:
-        at = state["at"] + (F.length(x["gap"]) if wanted == "match" else F.lit(0))
-        end = state["at"] + F.length(x["gap"]) + F.coalesce(F.length(x["match"]), F.lit(0))
-        found = F.when(x[wanted].isNull(), state["found"]).otherwise(F.concat(state["found"], F.array(F.struct(at.alias("start"), x[wanted].alias("match")))))
+        at = state["at"] + F.length(x["gap"])
+        end = at + F.coalesce(F.length(x["match"]), F.lit(0))
+        found = F.when(x["match"].isNull(), state["found"]).otherwise(F.concat(state["found"], F.array(F.struct(at.alias("start"), x["match"].alias("match")))))
         return F.struct(end.alias("at"), found.alias("found"))
 
     return F.aggregate(pieces, F.struct(start.alias("at"), F.array().cast(FOUND).alias("found")), step, lambda state: state["found"])
@@ -68,7 +71,7 @@ def _found(text: Column, pattern: str) -> Column:
         starts = F.aggregate(
             F.sequence(F.lit(0), F.floor((F.size(pieces) - 1) / GROUP).cast("int")), F.array(F.lit(0)), lambda starts, i: F.concat(starts, F.array(F.element_at(starts, -1) + size(i)))
         )
-        return F.flatten(F.transform(starts, lambda start, i: _located(group(i), start, "match")))
+        return F.flatten(F.transform(starts, lambda start, i: _located(group(i), start)))
 
     located = F.get(F.transform(F.array(_pieces(text, pattern)), listed), 0)
     return F.when(text.rlike(pattern), located).otherwise(F.array().cast(FOUND))
@@ -81,8 +84,38 @@ def _spans(found: Column, kind: str) -> Column:
     )
 
 
+def _outside(text: Column, spans: Column) -> Column:
+    """(start, match) of what lies before, between and after the spans of a text.
+
+    With starts and ends sorted apart, a stretch that no span covers lies between the k-th end and the next start.
+    """
+    begins = F.concat(F.array(F.lit(0)), F.array_sort(spans["end"]))
+    ends = F.concat(F.array_sort(spans["start"]), F.array(F.length(text)))
+    gaps = F.filter(F.arrays_zip(begins.alias("begin"), ends.alias("end")), lambda gap: gap["begin"] <= gap["end"])
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+
+    def cut(x: Column) -> Column:
+        def read(gap: Column) -> Column:
+            first = F.shiftright(gap["begin"], BLOCK_BITS)
+            near = F.array_join(F.slice(x["blocks"], first + 1, F.shiftright(gap["end"] - 1, BLOCK_BITS) - first + 1), "")
+            return F.struct(gap["begin"].alias("start"), F.substring(near, gap["begin"] - first * BLOCK + 1, gap["end"] - gap["begin"]).alias("match"))
+
+        return F.transform(x["gaps"], read)
+
+    return F.get(F.transform(F.array(F.struct(gaps.alias("gaps"), blocks.alias("blocks"))), cut), 0)
+
+
+def _tokens(text: Column, base: Column) -> Column:
+    """The long tokens, or parts of tokens, outside of the ``base`` spans."""
+    moved = lambda part: F.transform(_found(part["match"], TOKEN), lambda x: F.struct((part["start"] + x["start"]).alias("start"), x["match"].alias("match")))
+    return F.when(F.size(base) == 0, _found(text, TOKEN)).otherwise(F.flatten(F.transform(_outside(text, base), moved)))
+
+
 def _pairs(token: Column) -> Column:
-    return F.transform(F.sequence(F.lit(1), F.length(token) - 1), lambda i: F.substring(token, i, 2))
+    pairs = lambda part: F.transform(F.sequence(F.lit(1), F.length(part) - 1), lambda i: F.substring(part, i, 2))
+    # Each block also holds the first character of the next one.
+    blocks = F.transform(F.sequence(F.lit(0), F.shiftright(F.length(token) - 2, BLOCK_BITS)), lambda i: F.substring(token, i * BLOCK + 1, F.lit(BLOCK + 1)))
+    return F.when(F.length(token) <= BLOCK, pairs(token)).otherwise(F.flatten(F.transform(blocks, pairs)))
 
 
 def markov_weights(samples: DataFrame) -> list[float]:
@@ -120,15 +153,15 @@ def find_secrets(documents: DataFrame, id_column: str, text_column: str = "text"
     A null text counts as empty and has no spans; repeated rows each get theirs; other columns are ignored.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    scanned = documents.select(
+    matched = documents.select(
         F.col(id_column).alias("id"),
+        text.alias("text"),
         F.filter(_found(text, ASSIGN), lambda x: F.length(F.regexp_extract(x["match"], ASSIGN, 1)) >= ASSIGN_MIN).alias("assign"),
         _found(text, ACCESS).alias("access"),
         _found(text, HEX).alias("hex"),
-        _found(text, TOKEN).alias("token"),
     )
-    scanned = stored(scanned, "secret-spans")
-    base = F.array_sort(F.concat(*(_spans(F.col(kind), kind) for kind in KINDS[:3])))
+    based = matched.withColumn("base", F.array_sort(F.concat(*(_spans(F.col(kind), kind) for kind in KINDS[:3]))))
+    scanned = stored(based.withColumn("token", _tokens(F.col("text"), F.col("base"))).drop("text"), "secret-spans")
 
     secrets = scanned.select(
         F.explode(F.concat(F.transform("assign", lambda x: F.regexp_extract(x["match"], ASSIGN, 1)), F.col("access")["match"], F.col("hex")["match"])).alias("token")
@@ -139,12 +172,8 @@ def find_secrets(documents: DataFrame, id_column: str, text_column: str = "text"
     words = words.groupBy("token").count().filter("count > 1").select("token")
     weights = markov_weights(secrets.withColumn("random", F.lit(True)).unionByName(words.withColumn("random", F.lit(False))))
 
-    apart = lambda x: ~F.exists("base", lambda b: (b["start"] < x["start"] + F.length(x["match"])) & (x["start"] < b["end"]))
-    # A token that touches base spans is judged by what they leave of it.
-    around = lambda x: F.when(apart(x), F.array(x)).otherwise(_located(_pieces(x["match"], f"{ASSIGN}|{ACCESS}|{HEX}"), x["start"], "gap"))
-    left = F.filter(F.flatten(F.transform("token", around)), lambda x: (F.length(x["match"]) >= TOKEN_MIN) & apart(x))
-    odd = F.filter(left, lambda x: log_ratio(x["match"], weights) >= min_log_ratio)
-    return scanned.withColumn("base", base).select(F.col("id").alias(id_column), F.col("base").cast(SPANS), _spans(odd, "random").cast(SPANS).alias("added"))
+    odd = F.filter("token", lambda x: log_ratio(x["match"], weights) >= min_log_ratio)
+    return scanned.select(F.col("id").alias(id_column), F.col("base").cast(SPANS), _spans(odd, "random").cast(SPANS).alias("added"))
 
 
 def span_text(spans: Column) -> Column:
@@ -154,13 +183,5 @@ def span_text(spans: Column) -> Column:
 
 
 def mask_spans(text: Column, spans: Column, mask: str = MASK) -> Column:
-    """``text`` with every span replaced by ``mask``; spans that touch one another share one mask."""
-    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-
-    def step(state: Column, x: Column) -> Column:
-        opened = F.concat(state["out"], F.substring(text, state["at"] + 1, x["start"] - state["at"]), F.lit(mask))
-        covered = (x["start"] < state["at"]) & (state["at"] > 0)
-        return F.struct(F.when(covered, state["out"]).otherwise(opened).alias("out"), F.greatest(state["at"], x["end"]).alias("at"))
-
-    masked = F.aggregate(F.array_sort(spans), start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, masked).otherwise(text)
+    """``text`` with every span replaced by ``mask``; spans that overlap share one mask."""
+    return F.when(F.size(spans) > 0, F.array_join(_outside(text, spans)["match"], mask)).otherwise(text)

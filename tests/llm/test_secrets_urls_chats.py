@@ -81,3 +81,17 @@ def test_parts_join_to_whole_dialogues(spark, monkeypatch):
     assert parts.count() > len(uncut)
     joined = chat_format.whole_dialogues(parts, "conv_id").collect()
     assert {(r.conv_id, r.speaker, r.text, tuple(r.targets)) for r in joined} == uncut and len(joined) == len(uncut)
+
+
+def test_very_long_texts_are_scanned_whole(spark):
+    rng = random.Random(4)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    secret = "".join(rng.choices(letters, k=3000))
+    dense = "".join(f"é secret={''.join(rng.choices(letters, k=8))}, " for _ in range(20_000))
+    rows = [(1, dense + secret), (2, "read_the_table " * 50), (3, "read_the_table " * 50)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = secret_scan.find_secrets(table, "doc_id")
+    masked = table.join(found, "doc_id").select("doc_id", secret_scan.mask_spans(F.col("text"), F.concat("base", "added")).alias("text"), "base", "added").collect()
+    texts = {r.doc_id: r for r in masked}
+    assert len(texts[1].base) == 20_000 and [(s.start, s.end) for s in texts[1].added] == [(len(dense), len(dense) + 3000)]
+    assert texts[1].text == "é [SECRET], " * 20_000 + "[SECRET]" and texts[2].text == rows[1][1]
