@@ -2,15 +2,18 @@
 
 Deliveries arrive as files ``KIND/batch-NNN/NAME.csv``; batches are applied in
 NNN order. The merges are restartable: each batch's contribution is written
-to its own partition of a state folder and the completed batches are recorded
+to its own partition of a state folder and the files it came from are recorded
 after it, so stopping at any batch boundary, restarting, or rerunning a
-completed batch gives the same rows as a single pass. The latest-record
+completed batch gives the same rows as a single pass. So does a file that
+arrives after the others of its batch were merged. The latest-record
 merge is a maximum over an ordering key and the review append is a set
 difference, so neither depends on how the batches are grouped into runs.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -28,6 +31,8 @@ from revlens.sources.lines import batch_of, judge_lines, parse_business, parse_r
 SOURCE_TABLE = "table"
 SOURCE_FEED = "feed"
 REVIEW_KEY = ["review_id", "user_id", "business_id", "stars_raw"]
+# A file that a completed piece of a batch came from; null for what came from no file.
+COMPLETED = "batch int, piece int, file string"
 
 
 def _of_kind(feed: DataFrame, kind: str) -> DataFrame:
@@ -139,7 +144,11 @@ def latest_candidates(candidates: DataFrame) -> DataFrame:
 
 
 class BatchState:
-    """Per-batch outputs and the set of completed batches, kept under one folder."""
+    """Per-batch outputs and the delivery files that they came from, kept under one folder.
+
+    What a batch adds is its piece 0; files that arrive after it was completed add a further piece. Only pieces whose
+    files are recorded count, so what a stopped run left behind is never read.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -157,41 +166,54 @@ class BatchState:
     def quarantine_path(self) -> str:
         return f"{self.folder}/quarantine"
 
-    def completed(self) -> set[int]:
-        """Batches whose output is complete; at most one small row per batch."""
+    def completed(self) -> dict[int, int]:
+        """The complete pieces of each batch; at most one small row per batch."""
+        if not path_exists(self.spark, self.done_path):
+            return {}
+        pieces = self.spark.read.schema(COMPLETED).parquet(self.done_path).groupBy("batch").agg(F.max("piece").alias("last"))
+        return {r.batch: r.last + 1 for r in pieces.collect()}
+
+    def unseen(self, files: DataFrame) -> DataFrame:
+        """The rows of ``files`` (a ``file`` column) that no completed piece came from."""
         if not path_exists(self.spark, self.done_path):
-            return set()
-        rows = self.spark.read.parquet(self.done_path).select("batch").distinct().collect()
-        return {int(r.batch) for r in rows}
+            return files
+        return files.join(self.spark.read.schema(COMPLETED).parquet(self.done_path).select("file"), "file", "left_anti")
 
-    def write(self, df: DataFrame, batches: list[int], rejected_lines: DataFrame | None = None) -> None:
-        """Writes the rows of ``batches`` (a ``batch`` column), their rejected lines, then marks them completed.
+    def write(self, df: DataFrame, batches: list[int], rejected_lines: DataFrame | None = None, files: DataFrame | None = None) -> None:
+        """Writes a piece of each of ``batches`` (a ``batch`` column) and its rejected lines, then records it with its ``files``.
 
-        Partitions are overwritten one batch at a time, so rewriting a batch
+        Partitions are overwritten one piece at a time, so rewriting a piece
         after a stop replaces exactly what a finished run wrote.
         """
         if not batches:
             return
+        complete = self.completed()
+        numbers = [F.lit(number) for batch in batches if batch in complete for number in (batch, complete[batch])]
+        piece = F.coalesce(F.create_map(*numbers)[F.col("batch")], F.lit(0)) if numbers else F.lit(0)
         for frame, path in ((df, self.data_path), (rejected_lines, self.quarantine_path)):
             if frame is None:
                 continue
             (
                 frame.filter(F.col("batch").isin(batches))
+                .withColumn("piece", piece)
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch")
+                .partitionBy("batch", "piece")
                 .parquet(path)
             )
-        self.spark.createDataFrame([(b,) for b in batches], "batch int").write.mode("append").parquet(self.done_path)
+        done = self.spark.createDataFrame([(b,) for b in batches], "batch int")
+        done = done.withColumn("file", F.lit(None).cast("string")) if files is None else done.join(files, "batch", "left")
+        done.select("batch", piece.alias("piece"), "file").write.mode("append").parquet(self.done_path)
 
     def read(self, schema_like: DataFrame) -> DataFrame:
         """All rows written so far, or an empty frame shaped like ``schema_like``."""
-        done = sorted(self.completed())
+        done = self.completed()
         if not done or not path_exists(self.spark, self.data_path):
             return schema_like.limit(0)
         # Declared, since a folder whose batches all came out empty has no file to read a schema from.
-        kept = StructType([f for f in schema_like.schema if f.name != "batch"]).add("batch", IntegerType())
-        return self.spark.read.schema(kept).parquet(self.data_path).filter(F.col("batch").isin(done)).select(*schema_like.columns)
+        kept = StructType([f for f in schema_like.schema if f.name != "batch"]).add("batch", IntegerType()).add("piece", IntegerType())
+        pieces = [f"{batch}/{piece}" for batch, count in sorted(done.items()) for piece in range(count)]
+        return self.spark.read.schema(kept).parquet(self.data_path).filter(F.concat_ws("/", "batch", "piece").isin(pieces)).select(*schema_like.columns)
 
 
 def quarantined(feed: DataFrame, kind: str) -> DataFrame:
@@ -199,15 +221,34 @@ def quarantined(feed: DataFrame, kind: str) -> DataFrame:
     return rejected(_of_kind(feed, kind)).withColumn("batch", batch_of(F.col("file")))
 
 
-def _pending(feed: DataFrame, kind: str, state: BatchState, through_batch: int | None) -> list[int]:
-    present = _of_kind(feed, kind).select(batch_of(F.col("file")).alias("batch")).distinct()
+class Arrivals(NamedTuple):
+    """What a run has to take in: delivery batches, their new files (``batch``, ``file``) and the lines of these files."""
+
+    batches: list[int]
+    files: DataFrame
+    lines: DataFrame
+
+
+def arrivals(feed: DataFrame, kind: str, state: BatchState, through_batch: int | None = None, in_order: bool = False) -> Arrivals:
+    """The delivered files of a kind that ``state`` has not taken in, up to a batch.
+
+    A file may come after others of its batch, or of later batches, were completed. Jobs that build on the state
+    after each batch set ``in_order``, which refuses such a file.
+    """
+    files = _of_kind(feed, kind).select(batch_of(F.col("file")).alias("batch"), "file").distinct()
+    files = stored(state.unseen(files).select("batch", "file"), "new-files")
     # One row per delivery batch: a bounded list, not data.
-    found = [r.batch for r in present.collect()]
+    found = [r.batch for r in files.select("batch").distinct().collect()]
     if None in found:
         raise ValueError(f"a delivered {kind} file has no batch number in its path")
-    batches = sorted(map(int, found))
+    batches = sorted(b for b in found if through_batch is None or b <= through_batch)
     done = state.completed()
-    return [b for b in batches if b not in done and (through_batch is None or b <= through_batch)]
+    if in_order and batches and done and batches[0] <= max(done):
+        raise ValueError(f"files of {kind} delivery batch {batches[0]} came after batch {max(done)} was completed")
+    lines = _of_kind(feed, kind).filter(batch_of(F.col("file")).isin(batches)) if batches else feed.limit(0)
+    if done.keys() & set(batches):
+        lines = lines.join(files.select("file"), "file", "left_semi")
+    return Arrivals(batches, files, lines)
 
 
 def merge_business(business: DataFrame, feed: DataFrame, state_dir: str, through_batch: int | None = None) -> DataFrame:
@@ -220,10 +261,9 @@ def merge_business(business: DataFrame, feed: DataFrame, state_dir: str, through
     """
     spark = business.sparkSession
     state = BatchState(spark, state_dir)
-    pending = _pending(feed, "business", state, through_batch)
-    per_batch = latest_candidates(feed_candidates(feed).filter(F.col("batch").isin(pending)) if pending else feed_candidates(feed).limit(0))
-    per_batch = per_batch.withColumn("batch", F.col("_order.batch"))
-    state.write(per_batch, pending, quarantined(feed, "business"))
+    pending, files, arrived = arrivals(feed, "business", state, through_batch)
+    per_batch = latest_candidates(feed_candidates(arrived)).withColumn("batch", F.col("_order.batch"))
+    state.write(per_batch, pending, quarantined(arrived, "business"), files)
     delivered = state.read(per_batch.drop("batch"))
     merged = latest_candidates(table_candidates(business).unionByName(delivered.select(table_candidates(business).columns)))
     return merged.drop("_order")
@@ -277,17 +317,14 @@ def keep_history(business: DataFrame, feed: DataFrame, state_dir: str, through_b
 
     The history is kept in ``state_dir``. Each pending batch adds the versions that it starts and closes those that they
     replace; only businesses that it names are looked at. Rejected lines go to ``state_dir/quarantine``. The stored
-    rows are read by the first run only. A batch that arrives after a later one was completed is refused.
+    rows are read by the first run only. A file that arrives after its batch or a later one was completed is refused.
     """
     spark = business.sparkSession
     state, empty = BatchState(spark, state_dir), spark.createDataFrame([], HISTORY_LOG)
-    pending, done = _pending(feed, "business", state, through_batch), state.completed()
-    if pending and pending[0] < max(done, default=0):
-        raise ValueError(f"delivery batch {pending[0]} came after batch {max(done)} was added to the history")
-    arrived = feed.filter(batch_of(F.col("file")).isin(pending)) if pending else feed.limit(0)
+    pending, files, arrived = arrivals(feed, "business", state, through_batch, in_order=True)
     columns = ("business_id", *RECORD_FIELDS, "batch", "file", "line_no", "known")
     records = business_lines(arrived).withColumn("batch", batch_of(F.col("file"))).withColumn("known", F.lit(None).cast("long")).select(*columns)
-    if 0 not in done:
+    if 0 not in state.completed():
         pending = [0, *pending]
         oldest = business.filter(F.col("business_id") != "").withColumns({"batch": F.lit(0), "file": F.lit(""), "known": F.lit(None).cast("long")})
         records = records.unionByName(oldest.select(*columns))
@@ -300,7 +337,7 @@ def keep_history(business: DataFrame, feed: DataFrame, state_dir: str, through_b
         found = stored(versions_of(records), "new-versions")
         opened = found.filter("known IS NULL").select("business_id", "version", *RECORD_FIELDS, "from_batch", F.col("from_batch").alias("batch"))
         closed = found.filter("to_batch IS NOT NULL").select("business_id", "version", "to_batch", F.col("to_batch").alias("batch"))
-        state.write(opened.unionByName(closed, allowMissingColumns=True), pending, quarantined(arrived, "business"))
+        state.write(opened.unionByName(closed, allowMissingColumns=True), pending, quarantined(arrived, "business"), files)
     return _kept_versions(state.read(empty))
 
 
@@ -322,12 +359,11 @@ def merge_users(reviewers: DataFrame, feed: DataFrame, state_dir: str, through_b
     """
     spark = reviewers.sparkSession
     state = BatchState(spark, state_dir)
-    pending = _pending(feed, "user", state, through_batch)
+    pending, files, arrived = arrivals(feed, "user", state, through_batch)
     order, record = F.struct("batch", "file", "line_no"), ("user_id", "name", "url", "file", "line_no", "batch")
     last = lambda rows, *keys: rows.groupBy(*keys).agg(F.max_by(F.struct(*record), order).alias("last")).select("last.*")
-    arrived = feed.filter(batch_of(F.col("file")).isin(pending)) if pending else feed.limit(0)
     per_batch = last(user_lines(arrived).withColumn("batch", batch_of(F.col("file")).cast("int")), "user_id", F.col("batch").alias("of"))
-    state.write(per_batch, pending, quarantined(arrived, "user"))
+    state.write(per_batch, pending, quarantined(arrived, "user"), files)
     stored_rows = reviewers.select("user_id", "name", "url", F.lit("").alias("file"), F.lit(0).cast("long").alias("line_no"), F.lit(0).alias("batch"))
     merged = last(stored_rows.unionByName(state.read(per_batch)), "user_id")
     return merged.select("user_id", "name", "url", F.when(F.col("batch") == 0, SOURCE_TABLE).otherwise(SOURCE_FEED).alias("source"))
@@ -359,19 +395,18 @@ def new_reviews(review: DataFrame, feed: DataFrame) -> DataFrame:
     return first.join(already, REVIEW_KEY, "left_anti")
 
 
-def append_reviews(review: DataFrame, feed: DataFrame, state_dir: str, through_batch: int | None = None) -> DataFrame:
-    """The stored review rows plus each new delivered review once, batch by batch."""
+def append_reviews(review: DataFrame, feed: DataFrame, state_dir: str, through_batch: int | None = None, in_order: bool = False) -> DataFrame:
+    """The stored review rows plus each new delivered review once, batch by batch; ``in_order`` refuses late files."""
     spark = review.sparkSession
     state = BatchState(spark, state_dir)
-    pending = _pending(feed, "review", state, through_batch)
+    pending, files, arrived = arrivals(feed, "review", state, through_batch, in_order)
     columns = ("review_id", "user_id", "business_id", "stars")
     as_stored = lambda rows: rows.select("review_id", "user_id", "business_id", F.col("stars_raw").alias("stars"))
     shape = spark.createDataFrame([], StructType([StructField(c, StringType()) for c in REVIEW_KEY]).add("batch", IntegerType()))
     if pending:
         # A line may come again long after its batch, so rows appended earlier count as stored.
         known = review.select(*columns).unionByName(as_stored(state.read(shape)))
-        arrived = feed.filter(batch_of(F.col("file")).isin(pending))
-        state.write(new_reviews(known, arrived), pending, quarantined(arrived, "review"))
+        state.write(new_reviews(known, arrived), pending, quarantined(arrived, "review"), files)
     return review.select(*columns).unionByName(as_stored(state.read(shape)))
 
 

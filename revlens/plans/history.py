@@ -63,13 +63,14 @@ def keep_ratings(review: DataFrame, feed: DataFrame, state_dir: str, through_bat
 
     The history is kept in ``state_dir/ratings``. A pending batch adds its own ratings to the last row of each
     business that it rates; earlier reviews are not read again. The ``k`` best-rated businesses after each batch are written to
-    ``state_dir/best``, delivered reviews and rejected lines to ``state_dir/reviews``.
+    ``state_dir/best``, delivered reviews and rejected lines to ``state_dir/reviews``. A file that arrives after its batch
+    or a later one was completed is refused.
     """
     spark = review.sparkSession
     state, best = BatchState(spark, f"{state_dir}/ratings"), BatchState(spark, f"{state_dir}/best")
-    append_reviews(review, feed, f"{state_dir}/reviews", through_batch)
+    append_reviews(review, feed, f"{state_dir}/reviews", through_batch, in_order=True)
     reviews, empty = BatchState(spark, f"{state_dir}/reviews"), spark.createDataFrame([], RATING_LOG)
-    pending = sorted({0, *reviews.completed()} - state.completed())
+    pending = sorted({0, *reviews.completed()} - state.completed().keys())
     if pending:
         shape = spark.createDataFrame([], StructType([StructField(c, StringType()) for c in REVIEW_KEY]).add("batch", IntegerType()))
         arrived = reviews.read(shape).filter(F.col("batch").isin(pending)).select("business_id", F.col("stars_raw").alias("stars"), "batch")

@@ -98,6 +98,37 @@ def test_deliveries_with_nothing_new_or_only_rejects(spark, scratch):
         assert feed.append_reviews(review, line(text), f"{scratch}/{name}").count() == 1
 
 
+@pytest.mark.parametrize("kind", ["business", "user", "review"])
+def test_files_that_arrive_late_for_their_batch_are_taken_in(spark, scratch, kind):
+    # Made-up tables and deliveries: the second file of batch 1 arrives after batch 2, with an unusable line.
+    tables_of = {
+        "business": (feed.merge_business, "business_id string, full_address string, categories string, extra string, line_no long", ("a", "Elm St", None, None, 1)),
+        "user": (feed.merge_users, "user_id string, name string, url string", ("a", "Ann B.", None)),
+        "review": (feed.append_reviews, "review_id string, user_id string, business_id string, stars string", ("r", "u", "a", "4")),
+    }
+    merge, columns, row = tables_of[kind]
+    table = spark.createDataFrame([row], columns)
+    fields = {"business": "{}::{} St::List(X)", "user": "{}::{}::url", "review": "{}::{}::a::5"}[kind]
+    lines = [("001/x", 1, "a", "Fir"), ("002/x", 1, "a", "Oak"), ("001/y", 1, "a", "Bay"), ("001/y", 2, "b", "Bay"), ("001/y", 3, "", "")]
+    rows = [(f"{kind}/batch-{file}.csv", number, fields.format(*names) if names[0] else "::") for file, number, *names in lines]
+    deliveries = spark.createDataFrame(rows, "file string, line_no long, line string")
+    merge(table, deliveries.filter("file NOT LIKE '%y.csv'"), f"{scratch}/steps")
+    once = merge(table, deliveries, f"{scratch}/whole").collect()
+    for _ in range(2):
+        assert not diff(merge(table, deliveries, f"{scratch}/steps").collect(), once)
+    assert [r.line_no for r in spark.read.parquet(f"{scratch}/steps/quarantine").collect()] == [3]
+
+
+def test_ratings_over_time_refuse_late_files(spark, scratch):
+    # Made-up review and deliveries.
+    review = spark.createDataFrame([("r", "u", "a", "4")], "review_id string, user_id string, business_id string, stars string")
+    line = lambda file: (f"review/{file}.csv", 1, f"{file}::u::a::5")
+    deliveries = spark.createDataFrame([line("batch-001/x"), line("batch-001/y")], "file string, line_no long, line string")
+    history.keep_ratings(review, deliveries.filter("file LIKE '%x.csv'"), f"{scratch}/r")
+    with pytest.raises(ValueError, match="batch 1 came after batch 1"):
+        history.keep_ratings(review, deliveries, f"{scratch}/r")
+
+
 def test_history_and_corrections_by_hand(spark, scratch):
     business = spark.createDataFrame(
         [("a", "Elm St", "List(X)", None, 1), ("a", "Elm St", "List(X)", None, 2), ("b", "Oak St", None, None, 3)],
