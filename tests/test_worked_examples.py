@@ -43,6 +43,16 @@ ANSWERS = [
     # The means are 4 for a and c, and 3 for b, since a review without a user does not count.
     (ratings.user_rating_bias, {("u1", 2, 0.5), ("u2", 1, -1.0), ("u3", 2, 0.0)}),
     (feed.late_business_references, {("review/batch-001/r.csv", 1, "x1", "new", 1, 2), ("review/batch-001/r.csv", 2, "x2", "never", 1, None)}),
+    (feed.feed_new_businesses, {("new", 2, 1)}),
+    # X is on a and b, Y on a, and Z on b and c, whose valid ratings are 5 and 3, 3 and 1, and 4 twice.
+    (ratings.category_rating_summary, {("X", 2, 4, 3.0), ("Y", 1, 2, 4.0), ("Z", 2, 4, 3.0)}),
+    (ratings.top_rated_per_category, {("X", 1, "a", 4.0, 2), ("X", 2, "b", 2.0, 2), ("Y", 1, "a", 4.0, 2), ("Z", 1, "c", 4.0, 2), ("Z", 2, "b", 2.0, 2)}),
+    (ratings.business_rating_histogram, {("a", 5.0, 1), ("a", 3.0, 1), ("b", 3.0, 1), ("b", 1.0, 1), ("c", 4.0, 2)}),
+    (ratings.user_rating_summary, {("u1", 2, 2, 4.0, 2), ("u2", 2, 1, 3.0, 2), ("u3", 2, 2, 4.0, 1)}),
+    (businesses.top_rated_in_place, {("a", "2 Elm StPalo Alto, CA", 4.0, 2), ("c", "5 Stanford AvePalo Alto, CA", 4.0, 2)}),
+    (businesses.place_category_counts, {("X", 1), ("Y", 1), ("Z", 1)}),
+    (reviews.repeated_review_rows, {("r5", "u3", "c", "4", 2)}),
+    (reviews.unusable_table_rows, {("business", "no_address", 1), ("review", "bad_rating", 1)}),
     (listing_jobs.ratings_in_place_by_user, {(1, None, "1"), (2, "u1", "3.0"), (3, "u2", "five"), (4, "u3", "4"), (5, "u3", "4")}),
 ]
 
