@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+from revlens.operators import similar_sets as search
 from revlens.operators.similar_sets import similar_sets
 from revlens.plans import likeness
 
@@ -64,3 +65,18 @@ def test_spelling_variants_of_an_address_are_found(spark):
         if x and y and m == n and p & q and abs(len(x) - len(y)) <= 2 and edits(x, y) <= 2:
             expected.append((a, b, edits(x, y), len(p & q)))
     assert len(expected) > 500 and found == expected
+
+
+def test_sketches_never_differ_in_more_bits_than_sets_in_members(spark):
+    rng = random.Random(6)
+    sets = {i: set(rng.sample(range(3000), rng.choice([3, 20, 40, 70, 300, 600]))) for i in range(30)}
+    sets |= {i + 30: sets[i] ^ set(rng.sample(range(3000), len(sets[i]) // 4)) for i in range(30)}
+    table = spark.createDataFrame([(i, m, len(members)) for i, members in sets.items() for m in members], "set long, member long, size long")
+    sketches = search._sketches(table)
+    both = sketches.toDF("a", "short").crossJoin(sketches.toDF("b", "long")).filter("size(short) <= size(long)")
+    found = {(r.a, r.b): r.bits for r in both.select("a", "b", search._differing_bits("short", "long").alias("bits")).collect()}
+    assert len(found) >= 60 * 61 / 2 and all(bits <= len(sets[a] ^ sets[b]) for (a, b), bits in found.items())
+    # Sets of like size without much in common are told apart, so their members need no counting.
+    size = lambda i: len(sets[i])
+    unlike = [bits > (size(a) + size(b)) / 3 for (a, b), bits in found.items() if max(size(a), size(b)) <= 2 * min(size(a), size(b)) and len(sets[a] & sets[b]) < 0.3 * size(a)]
+    assert len(unlike) > 300 and sum(unlike) > 0.9 * len(unlike)
