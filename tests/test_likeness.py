@@ -80,3 +80,17 @@ def test_sketches_never_differ_in_more_bits_than_sets_in_members(spark):
     size = lambda i: len(sets[i])
     unlike = [bits > (size(a) + size(b)) / 3 for (a, b), bits in found.items() if max(size(a), size(b)) <= 2 * min(size(a), size(b)) and len(sets[a] & sets[b]) < 0.3 * size(a)]
     assert len(unlike) > 300 and sum(unlike) > 0.9 * len(unlike)
+
+
+def test_pieces_of_addresses_are_not_sent_to_every_task(spark, monkeypatch):
+    plans, write = {}, likeness.stored
+
+    def watched(df, purpose):
+        plans[purpose] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, purpose)
+
+    monkeypatch.setattr(likeness, "stored", watched)
+    rows = [(f"b{i}", f"{i % 3} Alder Ln{'x' * (i % 2)}", "List(Food)", None, i) for i in range(9)] + [("c", "77 Elm", "List(Food)", None, 9)]
+    found = likeness.listed_twice(spark.createDataFrame(rows, "business_id string, full_address string, categories string, extra string, line_no long"))
+    assert sorted(map(tuple, found.collect())) == [(f"b{i}", f"b{j}", (j - i) // 3 % 2, 1) for i in range(9) for j in range(i + 3, 9, 3)]
+    assert "SortMergeJoin" in plans["near-addresses"] and "Broadcast" not in plans["near-addresses"]
