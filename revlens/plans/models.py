@@ -7,17 +7,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from revlens.operators.graph import components
 from revlens.operators.joins import join_stored
+from revlens.operators.keys import short_keys
 from revlens.operators.models import DEFAULT_LAMBDA, fit_baseline
 from revlens.operators.ranking import global_positions
 from revlens.operators.ratings import rated_reviews
 from revlens.sources import tables
 from revlens.storage import stored
 
-# Node names carry their kind in front; businesses sort before users, so the
-# smallest node of a component is always its smallest business id.
-BUSINESS_TAG = "0"
-USER_TAG = "1"
-
 DEFAULT_RANK = 8
 DEFAULT_ITERATIONS = 10
 DEFAULT_HOLDOUT_BUCKETS = 10
@@ -27,17 +23,22 @@ OFFSET_PULL = 10
 
 
 def graph_components(review: DataFrame) -> DataFrame:
-    """(kind, id, component) for every user and business linked by a review row."""
-    linked = review.filter(F.col("user_id").isNotNull() & F.col("business_id").isNotNull())
-    edges = linked.select(
-        F.concat(F.lit(USER_TAG), F.col("user_id")).alias("src"),
-        F.concat(F.lit(BUSINESS_TAG), F.col("business_id")).alias("dst"),
-    ).distinct()
-    labelled = components(edges)
-    kind = F.when(F.col("node").startswith(BUSINESS_TAG), F.lit("business")).otherwise(F.lit("user"))
-    return labelled.select(
-        kind.alias("kind"), F.expr("substring(node, 2)").alias("id"), F.expr("substring(component, 2)").alias("component")
-    )
+    """(kind, id, component) for every user and business linked by a review row.
+
+    All businesses of a user belong together, so each is linked to the one among them with the most users. Most
+    users share those few, which leaves far fewer links than reviews.
+    """
+    linked = review.select("user_id", "business_id").dropna()
+    (user, users), (business, businesses) = short_keys(linked, "user_id"), short_keys(linked, "business_id")
+    pairs = stored(linked.select(user.alias("user"), business.alias("business")).distinct(), "linked-pairs")
+    known = join_stored(pairs, pairs.groupBy("business").agg(F.count("*").alias("users")), "business")
+    chosen = stored(known.groupBy("user").agg(F.max(F.struct("users", "business"))["business"].alias("chosen")), "chosen-businesses")
+    labelled = stored(components(pairs.join(chosen, "user").select(F.col("business").alias("src"), F.col("chosen").alias("dst")).distinct()), "linked-businesses")
+    named = stored(labelled.join(businesses.toDF("id", "node"), "node"), "named-businesses")
+    named = join_stored(named, named.groupBy("component").agg(F.min("id").alias("smallest")), "component").select("node", "id", F.col("smallest").alias("component"))
+    named = stored(named, "business-components")
+    of_users = users.toDF("id", "user").join(chosen, "user").join(named.select(F.col("node").alias("chosen"), "component"), "chosen")
+    return named.select(F.lit("business").alias("kind"), "id", "component").unionByName(of_users.select(F.lit("user").alias("kind"), "id", "component"))
 
 
 def review_graph_components(spark: SparkSession, root: str) -> DataFrame:

@@ -132,3 +132,13 @@ def test_factorization_finds_planted_tastes(spark):
     error = np.sqrt(np.mean([(r.prediction - r.rating) ** 2 for r in got]))
     # Always answering the mean would be wrong by 1.5.
     assert error < 0.8
+
+
+def test_components_follow_few_links_where_users_share_a_business(spark, monkeypatch):
+    # Made-up reviews: every user rated one business that all know and five of thirty others.
+    rows = [(f"r{u}-{b}", f"u{u}", f"b{b}", "4") for u in range(60) for b in [99, *(((u + i) % 30) for i in range(5))]]
+    links, find = [], models.components
+    monkeypatch.setattr(models, "components", lambda edges: links.append(edges.count()) or find(edges))
+    found = models.graph_components(spark.createDataFrame(rows, "review_id string, user_id string, business_id string, stars string")).collect()
+    assert len(found) == 91 and {r.component for r in found} == {"b0"}
+    assert links == [31]
