@@ -3,19 +3,21 @@
 The baseline model is a ridge regression of each rating on a user offset and
 a business offset around the global mean. Its normal equations form a sparse
 symmetric positive definite system, one unknown per user and per business,
-whose off-diagonal entries are the review counts of user-business pairs. It is
-solved by conjugate gradients with a diagonal (Jacobi) preconditioner: every
-matrix-vector product is two joins of the pair table with the current
-direction and two groupings, and every vector is a DataFrame keyed by node.
-Nothing of size users or businesses passes through the driver; only a few
-scalars per round do.
+whose off-diagonal entries are the review counts of user-business pairs. Users
+are eliminated from it, and the rest is solved by conjugate gradients with a
+diagonal (Jacobi) preconditioner: every matrix-vector product is two joins of
+the pair table with the current values and two groupings, and every vector is a
+DataFrame keyed by numbers that stand for the ids. Nothing of size users or
+businesses passes through the driver; only a few scalars per round do.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from revlens.session import shared_folder
+from revlens.operators.joins import join_stored
+from revlens.operators.keys import short_keys
+from revlens.storage import stored
 
 USER = "user"
 BUSINESS = "business"
@@ -28,23 +30,9 @@ def _dot(df: DataFrame, a: str, b: str) -> float:
     return float(df.agg(F.sum(F.col(a) * F.col(b)).alias("d")).first()["d"] or 0.0)
 
 
-def _offdiagonal(pairs: DataFrame, state: DataFrame, vec: str) -> DataFrame:
-    """(kind, id, off): the off-diagonal part of A times ``vec`` for every node."""
-    users = state.filter(F.col("kind") == USER).select(F.col("id").alias("user_id"), F.col(vec).alias("_v"))
-    items = state.filter(F.col("kind") == BUSINESS).select(F.col("id").alias("business_id"), F.col(vec).alias("_v"))
-    to_users = (
-        pairs.join(items, "business_id")
-        .groupBy("user_id")
-        .agg(F.sum(F.col("c") * F.col("_v")).alias("off"))
-        .select(F.lit(USER).alias("kind"), F.col("user_id").alias("id"), "off")
-    )
-    to_items = (
-        pairs.join(users, "user_id")
-        .groupBy("business_id")
-        .agg(F.sum(F.col("c") * F.col("_v")).alias("off"))
-        .select(F.lit(BUSINESS).alias("kind"), F.col("business_id").alias("id"), "off")
-    )
-    return to_users.unionByName(to_items)
+def _passed(pairs: DataFrame, values: DataFrame, source: str, target: str) -> DataFrame:
+    """(target, off): the off-diagonal part of the system times ``value``, which ``values`` has for every ``source``."""
+    return join_stored(pairs.select("user", "business", "c"), values, source).groupBy(target).agg(F.sum(F.col("c") * F.col("value")).alias("off"))
 
 
 def fit_baseline(
@@ -60,47 +48,38 @@ def fit_baseline(
     offset). Iterates until the preconditioned residual falls below
     ``tolerance`` relative to the right-hand side.
     """
-    shared_folder(ratings.sparkSession)
     mu = float(ratings.agg(F.avg("rating").alias("m")).first()["m"])
-    pairs = (
-        ratings.groupBy("user_id", "business_id")
-        .agg(F.count(F.lit(1)).cast("double").alias("c"), F.sum(F.col("rating") - F.lit(mu)).alias("s"))
-        .checkpoint()
-    )
-    users = pairs.groupBy("user_id").agg(F.sum("c").alias("n"), F.sum("s").alias("rhs")).select(
-        F.lit(USER).alias("kind"), F.col("user_id").alias("id"), "n", "rhs"
+    (user, user_names), (business, business_names) = short_keys(ratings, "user_id"), short_keys(ratings, "business_id")
+    keyed = ratings.select(user.alias("user"), business.alias("business"), "rating")
+    pairs = stored(keyed.groupBy("user", "business").agg(F.count(F.lit(1)).cast("double").alias("c"), F.sum(F.col("rating") - F.lit(mu)).alias("s")), "rated-pairs")
+    users, items = (
+        stored(pairs.groupBy(key).agg(F.sum("c").alias("n"), F.sum("s").alias("rhs")).withColumn("diag", F.col("n") + F.lit(reg)), "rated-nodes")
+        for key in ("user", "business")
     )
-    items = pairs.groupBy("business_id").agg(F.sum("c").alias("n"), F.sum("s").alias("rhs")).select(
-        F.lit(BUSINESS).alias("kind"), F.col("business_id").alias("id"), "n", "rhs"
-    )
-    nodes = users.unionByName(items).withColumn("diag", F.col("n") + F.lit(reg))
-    state = nodes.select(
-        "kind", "id", "n", "diag", "rhs",
-        F.lit(0.0).alias("x"), F.col("rhs").alias("r"), (F.col("rhs") / F.col("diag")).alias("z"),
-    ).withColumn("p", F.col("z")).checkpoint()
+    scale = max(_dot(users, "rhs", "rhs") + _dot(items, "rhs", "rhs"), 1e-300) ** 0.5
+
+    from_users = _passed(pairs, users.select("user", (F.col("rhs") / F.col("diag")).alias("value")), "user", "business")
+    state = items.join(from_users, "business").select("business", "n", "diag", F.lit(0.0).alias("x"), (F.col("rhs") - F.col("off")).alias("r"))
+    state = stored(state.withColumn("z", F.col("r") / F.col("diag")).withColumn("p", F.col("z")), "baseline-step")
     rz = _dot(state, "r", "z")
-    scale = max(_dot(state, "rhs", "rhs"), 1e-300) ** 0.5
     for _ in range(max_iterations):
         if rz <= 0 or (rz ** 0.5) <= tolerance * scale:
             break
-        off = _offdiagonal(pairs, state, "p")
-        state = (
-            state.join(off, ["kind", "id"], "left")
-            .withColumn("q", F.col("diag") * F.col("p") + F.coalesce(F.col("off"), F.lit(0.0)))
-            .drop("off")
-            .checkpoint()
-        )
+        to_users = _passed(pairs, state.select("business", F.col("p").alias("value")), "business", "user")
+        to_users = to_users.join(users, "user").select("user", (F.col("off") / F.col("diag")).alias("value"))
+        off = _passed(pairs, to_users, "user", "business")
+        state = stored(state.join(off, "business").withColumn("q", F.col("diag") * F.col("p") - F.col("off")).drop("off"), "baseline-step")
         alpha = rz / _dot(state, "p", "q")
-        state = state.select(
-            "kind", "id", "n", "diag", "rhs", "p",
-            (F.col("x") + F.lit(alpha) * F.col("p")).alias("x"),
-            (F.col("r") - F.lit(alpha) * F.col("q")).alias("r"),
-        ).withColumn("z", F.col("r") / F.col("diag")).checkpoint()
+        state = state.withColumns({"x": F.col("x") + F.lit(alpha) * F.col("p"), "r": F.col("r") - F.lit(alpha) * F.col("q")}).drop("q")
+        state = state.withColumn("z", F.col("r") / F.col("diag"))
         rz_new = _dot(state, "r", "z")
-        beta = rz_new / rz
+        state = state.withColumn("p", F.col("z") + F.lit(rz_new / rz) * F.col("p"))
         rz = rz_new
-        state = state.withColumn("p", F.col("z") + F.lit(beta) * F.col("p"))
     else:
         raise RuntimeError(f"baseline fit did not converge in {max_iterations} iterations")
-    result = state.select("kind", "id", F.col("n").cast("bigint").alias("train_rows"), F.col("x").alias("offset"))
-    return mu, result
+    rest = users.join(_passed(pairs, state.select("business", F.col("x").alias("value")), "business", "user"), "user")
+    fitted = rest.select(F.lit(USER).alias("kind"), F.col("user").alias("key"), "n", ((F.col("rhs") - F.col("off")) / F.col("diag")).alias("offset"))
+    fitted = fitted.join(user_names.toDF("id", "key"), "key").unionByName(
+        state.select(F.lit(BUSINESS).alias("kind"), F.col("business").alias("key"), "n", F.col("x").alias("offset")).join(business_names.toDF("id", "key"), "key")
+    )
+    return mu, fitted.select("kind", "id", F.col("n").cast("bigint").alias("train_rows"), "offset")

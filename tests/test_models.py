@@ -142,3 +142,10 @@ def test_components_follow_few_links_where_users_share_a_business(spark, monkeyp
     found = models.graph_components(spark.createDataFrame(rows, "review_id string, user_id string, business_id string, stars string")).collect()
     assert len(found) == 91 and {r.component for r in found} == {"b0"}
     assert links == [31]
+
+
+def test_baseline_takes_no_more_rounds_than_there_are_businesses(spark):
+    rng = random.Random(8)
+    rows = [(f"u{u}", b, float(rng.randint(1, 5))) for u in range(60) for b in ("x", "y", "z") if rng.random() < 0.7]
+    _, offsets = fit_baseline(spark.createDataFrame(rows, "user_id string, business_id string, rating double"), max_iterations=5)
+    assert offsets.count() == len({u for u, _, _ in rows}) + 3
