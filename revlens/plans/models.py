@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from revlens.operators.factors import fit_factors
 from revlens.operators.graph import components
 from revlens.operators.joins import join_stored
 from revlens.operators.keys import short_keys
@@ -69,26 +69,27 @@ def factorization(review: DataFrame, rank: int = DEFAULT_RANK, iterations: int =
     numbered densely by a distributed ordering (ALS needs integer ids).
     """
     rated = rated_reviews(review, require_user=True)
-    pairs = rated.groupBy("user_id", "business_id").agg(F.avg("rating").alias("rating"))
     bucket = F.pmod(F.xxhash64("user_id", "business_id"), F.lit(holdout_buckets))
-    pairs = stored(pairs.withColumn("held_out", bucket == 0), "rating-pairs")
-    train = pairs.filter(~F.col("held_out"))
-    mean = float(train.agg(F.avg("rating").alias("m")).first()["m"] or 0.0)
-
-    known = F.lit(mean)
-    for key, part in (("business_id", "of_business"), ("user_id", "of_user")):
-        drawn = F.sum(F.col("rating") - known) / (F.count("rating") + OFFSET_PULL)
-        pairs = join_stored(pairs, pairs.filter(~F.col("held_out")).groupBy(key).agg(drawn.alias(part)), key, "left")
-        known = known + F.coalesce(F.col(part), F.lit(0.0))
-    pairs = pairs.select("user_id", "business_id", "rating", "held_out", known.alias("known"))
-
-    user_ix = global_positions(pairs.select("user_id").distinct(), [F.col("user_id")], "u").withColumn("u", F.col("u").cast("int"))
-    item_ix = global_positions(pairs.select("business_id").distinct(), [F.col("business_id")], "i").withColumn("i", F.col("i").cast("int"))
-    indexed = join_stored(join_stored(pairs, user_ix, "user_id"), item_ix, "business_id").withColumn("rest", F.col("rating") - F.col("known"))
-    als = ALS(rank=rank, maxIter=iterations, regParam=reg, userCol="u", itemCol="i", ratingCol="rest", seed=seed, coldStartStrategy="nan", nonnegative=False)
-    predicted = als.fit(indexed.filter(~F.col("held_out"))).transform(indexed.filter("held_out"))
+    # Pairs are moved by short keys and numbers; only the predictions get their ids back.
+    (user, users), (business, businesses) = short_keys(rated, "user_id"), short_keys(rated, "business_id")
+    keyed = rated.select(user.alias("user"), business.alias("business"), (bucket == 0).alias("held_out"), "rating")
+    pairs = stored(keyed.groupBy("user", "business", "held_out").agg(F.avg("rating").alias("rating")), "rating-pairs")
+    mean = float(pairs.filter("NOT held_out").agg(F.avg("rating").alias("m")).first()["m"] or 0.0)
+
+    pairs, names = pairs.withColumn("known", F.lit(mean)), []
+    for ids, column, key, number in ((businesses, "business_id", "business", "i"), (users, "user_id", "user", "u")):
+        numbered = global_positions(ids.withColumnRenamed("key", key), [F.col(column)], number).withColumn(number, F.col(number).cast("int"))
+        drawn = F.sum(F.col("rating") - F.col("known")) / (F.count("rating") + OFFSET_PULL)
+        numbered = stored(numbered.join(pairs.filter("NOT held_out").groupBy(key).agg(drawn.alias("part")), key, "left"), "numbered-ids")
+        names.append(numbered.select(column, number))
+        pairs = pairs.join(numbered.select(key, number, "part"), key).withColumn("known", F.col("known") + F.coalesce("part", F.lit(0.0)))
+        pairs = stored(pairs.drop(key, "part"), "numbered-pairs")
+
+    rests = pairs.filter("NOT held_out").select("u", "i", (F.col("rating") - F.col("known")).alias("rest"))
+    predicted = fit_factors(rests, "u", "i", "rest", rank, iterations, reg, seed).transform(pairs.filter("held_out"))
     rest = F.coalesce(F.nanvl(F.col("prediction").cast("double"), F.lit(0.0)), F.lit(0.0))
-    return predicted.select("user_id", "business_id", "rating", (F.col("known") + rest).alias("prediction"))
+    named = predicted.select("u", "i", "rating", (F.col("known") + rest).alias("prediction")).join(names[1], "u").join(names[0], "i")
+    return named.select("user_id", "business_id", "rating", "prediction")
 
 
 def rating_factorization_model(spark: SparkSession, root: str) -> DataFrame:

@@ -149,3 +149,13 @@ def test_baseline_takes_no_more_rounds_than_there_are_businesses(spark):
     rows = [(f"u{u}", b, float(rng.randint(1, 5))) for u in range(60) for b in ("x", "y", "z") if rng.random() < 0.7]
     _, offsets = fit_baseline(spark.createDataFrame(rows, "user_id string, business_id string, rating double"), max_iterations=5)
     assert offsets.count() == len({u for u, _, _ in rows}) + 3
+
+
+def test_factorization_fits_numbers_without_ids(spark, monkeypatch):
+    # Made-up reviews; pairs of text ids would be moved in every round of joins.
+    rows = [(f"r{u}-{b}", f"u{u}", f"b{b}", str(1.0 + (u + b) % 5)) for u in range(30) for b in range(12)]
+    seen, fit = [], models.fit_factors
+    monkeypatch.setattr(models, "fit_factors", lambda rests, *rest: seen.append(rests) or fit(rests, *rest))
+    got = models.factorization(spark.createDataFrame(rows, "review_id string, user_id string, business_id string, stars string")).collect()
+    assert dict(seen[0].dtypes) == {"u": "int", "i": "int", "rest": "double"}
+    assert seen[0].count() + len(got) == len(rows) and {(r.user_id, r.business_id, str(r.rating)) for r in got} <= {r[1:] for r in rows}
