@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from revlens.operators.joins import join_stored
+from revlens.operators.keys import short_keys
+from revlens.operators.walk import walk_scores
 from revlens.plans.listing_jobs import DEFAULT_RATING_PLACE, current_in_place
+from revlens.session import share_package
 from revlens.sources import tables
 from revlens.storage import stored
 
 STAY = 0.85
-# The squared error left, as a share of that at the start; far users have tiny scores, which must be right too.
-TOLERANCE = 1e-26
-MAX_ROUNDS = 200
 
 
 def experts_of(review: DataFrame, business: DataFrame, place: str = DEFAULT_RATING_PLACE, stay: float = STAY) -> DataFrame:
@@ -21,41 +20,18 @@ def experts_of(review: DataFrame, business: DataFrame, place: str = DEFAULT_RATI
     The walk goes from a business to one of its reviewers and on to one of their businesses, in proportion to the number of different
     reviews between them; with probability ``1 - stay`` at each step it starts again at a business whose
     current address contains ``place``. Users whom it never reaches score 0. Without such a business there are no rows.
-
-    The scores solve a linear system. Businesses are eliminated from it, and what is left, divided by each user's
-    reviews, is symmetric: conjugate gradients settle it in about 25 rounds, each of which sums over the
-    reviews of every business and then of every user.
     """
-    links = review.select("user_id", "business_id", "review_id").dropna(subset=["user_id", "business_id"]).distinct()
-    links = stored(links.groupBy("user_id", "business_id").agg(F.count("review_id").cast("double").alias("w")), "review-links")
-    businesses = stored(links.groupBy("business_id").agg(F.sum("w").alias("total")), "linked-businesses")
-    starts = stored(businesses.join(current_in_place(business, place), "business_id", "left_semi"), "walk-starts")
-    count = starts.count()
-    if not count:
+    share_package(review.sparkSession)
+    review = review.select("user_id", "business_id", "review_id").dropna(subset=["user_id", "business_id"])
+    (user, users), (reviewed, businesses) = short_keys(review, "user_id"), short_keys(review, "business_id")
+    starts = stored(businesses.join(current_in_place(business, place), "business_id", "left_semi").select(F.col("key").alias("business")), "walk-starts")
+    if starts.isEmpty():
         return review.sparkSession.createDataFrame([], "user_id string, reviews long, score double")
-
-    def reach(values: DataFrame) -> DataFrame:
-        """(user_id, got): what each user gets if every business deals out its ``value``."""
-        return join_stored(links, values, "business_id").groupBy("user_id").agg(F.sum(F.col("w") * F.col("value")).alias("got"))
-
-    got = F.coalesce("got", F.lit(0.0))
-    users = links.groupBy("user_id").agg(F.sum("w").alias("reviews"))
-    dealt = reach(starts.select("business_id", (stay * (1 - stay) / count / F.col("total")).alias("value")))
-    # x is a user's score for each of their reviews, r what is missing, p the direction of the next step.
-    state = users.join(dealt, "user_id", "left").select("user_id", "reviews", F.lit(0.0).alias("x"), got.alias("r"), (got / F.col("reviews")).alias("p"))
-    state = stored(state, "walk-scores")
-    rest = first = state.agg(F.sum(F.col("r") * F.col("r") / F.col("reviews"))).first()[0]
-    for _ in range(MAX_ROUNDS):
-        if rest <= TOLERANCE * first:
-            return state.select("user_id", F.col("reviews").cast("long"), (F.col("x") * F.col("reviews")).alias("score"))
-        passed = links.join(state.filter("p != 0").select("user_id", "p"), "user_id").groupBy("business_id").agg(F.sum(F.col("w") * F.col("p")).alias("value"))
-        back = reach(passed.join(businesses, "business_id").select("business_id", (F.col("value") / F.col("total")).alias("value")))
-        state = stored(state.join(back, "user_id", "left").withColumn("q", F.col("reviews") * F.col("p") - stay * stay * got).drop("got"), "walk-step")
-        step = rest / state.agg(F.sum(F.col("p") * F.col("q"))).first()[0]
-        state = state.withColumns({"x": F.col("x") + step * F.col("p"), "r": F.col("r") - step * F.col("q")}).drop("q")
-        before, rest = rest, state.agg(F.sum(F.col("r") * F.col("r") / F.col("reviews"))).first()[0]
-        state = state.withColumn("p", F.col("r") / F.col("reviews") + rest / before * F.col("p"))
-    raise RuntimeError(f"scores did not settle in {MAX_ROUNDS} rounds")
+    # Dealt out by user once, the reviews are made different and counted where they are.
+    keyed = review.select(user.alias("user"), reviewed.alias("business"), "review_id").repartition("user")
+    links = keyed.distinct().groupBy("user", "business").agg(F.count("review_id").alias("w"))
+    scores = stored(walk_scores(links, starts, stay, review.count()), "walk-scores")
+    return scores.join(users.withColumnRenamed("key", "user"), "user").select("user_id", "reviews", "score")
 
 
 def local_experts(spark: SparkSession, root: str, place: str = DEFAULT_RATING_PLACE, stay: float = STAY) -> DataFrame:

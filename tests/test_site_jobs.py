@@ -7,6 +7,8 @@ import numpy as np
 import pytest
 
 from oracle import diff
+from revlens import storage
+from revlens.operators import walk
 from revlens.plans import businesses, experts, pages
 from revlens.streaming import visits
 
@@ -47,6 +49,22 @@ def test_expert_scores_solve_the_whole_system(spark):
     assert experts.experts_of(spark.createDataFrame(reviews, REVIEW), spark.createDataFrame(business, BUSINESS), "Nowhere").count() == 0
 
 
+def test_links_stay_in_their_parts_while_expert_scores_settle(spark, monkeypatch):
+    # A chain of users, each sharing one business with the next; only the first business is in the place.
+    reviews = [(f"r{i}-{b}", f"u{i}", f"b{b}", None) for i in range(12) for b in (i, i + 1)]
+    tables = spark.createDataFrame(reviews, REVIEW), spark.createDataFrame([("b0", "1 StStanford, CA", None, None, 1)], BUSINESS)
+    found = []
+    for least, links in ((1, 100), (1, 5), (7, 100)):
+        monkeypatch.setattr(walk, "MIN_PARTS", least)
+        monkeypatch.setattr(walk, "PART_LINKS", links)
+        before = len(storage._written)
+        found.append({r.user_id: r.score for r in experts.experts_of(*tables).collect()})
+        assert len(storage._written) - before < 8  # not one for each round
+    scores = [found[0][f"u{i}"] for i in range(12)]
+    assert scores == sorted(scores, reverse=True) and 0 < scores[-1] < scores[0] / 100
+    assert found[1] == pytest.approx(found[0], rel=1e-9) and found[2] == pytest.approx(found[0], rel=1e-9)
+
+
 def test_visits_do_not_depend_on_how_events_arrive(spark, tmp_path):
     rng, noon = random.Random(9), datetime(2024, 5, 1, 12)
     events = [(i, noon + timedelta(minutes=15 * rng.randrange(300)), rng.randrange(4)) for i in range(120)]
