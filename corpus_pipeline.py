@@ -12,13 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from revlens.llm import packing, quality_rules, repeated_text, secret_scan, simhash
-from revlens.llm.queries import read_table
+from revlens.llm.queries import PASSAGE_WORDS, read_table
 from revlens.session import share_package
 from revlens.storage import stored
 
-# Passages of this many words are removed wherever they occur more than once.
-PASSAGE_WORDS = 51
-
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality rules accept; null and empty texts are not, and repeated rows go or stay together."""

@@ -32,6 +32,8 @@ NEIGHBOURS = 5
 HITS = 10
 # Vector components are compared as whole multiples of 1 / VECTOR_SCALE.
 VECTOR_SCALE = 256
+# Passages of this many words are removed wherever they occur more than once.
+PASSAGE_WORDS = 51
 # The folder named by this variable holds tokenizer files.
 TOKENIZERS, PIECE_MODEL = "TOKENIZER_DIR", "piece_bpe_32k.model"
 
@@ -78,9 +80,15 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
-    """How much of each document repeats elsewhere, and what is left without it, as a digest and as text."""
-    found = repeated_text.remove_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
-    return found.select("doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans", "repeats.kept_sha256", F.col("repeats.kept").alias("text"))
+    """How much of each document repeats elsewhere, and what is left without it.
+
+    ``n_removed``, ``n_spans`` and ``kept_sha256`` tell of repeated strings alone. ``n_repeated`` also counts the bytes of
+    shorter passages of over 50 words that occur again, and ``text`` is what is left without both.
+    """
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    found = repeated_text.remove_repeats(documents, words=PASSAGE_WORDS, strings="strings")
+    digest = (f"strings.{name}" for name in ("n_bytes", "n_removed", "n_spans", "kept_sha256"))
+    return found.select("doc_id", *digest, F.col("repeats.n_removed").alias("n_repeated"), F.col("repeats.kept").alias("text"))
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -325,7 +325,7 @@ def _without(data: Column, ranges: Column, with_text: bool) -> Column:
     return cut(data, ranges)
 
 
-def remove_repeats(documents: DataFrame, text_column: str = "text", with_text: bool = True, crowd: int = CROWD, words: int | None = None) -> DataFrame:
+def remove_repeats(documents: DataFrame, text_column: str = "text", with_text: bool = True, crowd: int = CROWD, words: int | None = None, strings: str | None = None) -> DataFrame:
     """``documents`` with a column ``repeats``: (n_bytes, n_removed, n_spans, kept_sha256, kept).
 
     Each byte covered by a string of ``LENGTH`` bytes that also starts anywhere else, in the same text or another, is
@@ -336,15 +336,19 @@ def remove_repeats(documents: DataFrame, text_column: str = "text", with_text: b
     surroundings are handled string by string, with the same result.
 
     With ``words``, every passage of that many words that occurs again is removed as well, however few bytes it has.
+    ``strings`` names a further column, which tells the same as ``repeats`` (without ``kept``) for the repeated strings alone.
     """
     data = F.coalesce(F.col(text_column).cast("binary"), F.lit("").cast("binary"))
     texts = documents.select(F.xxhash64(data).alias("text_key"), data.alias("data"))
-    ranges = repeated_ranges(texts, crowd)
+    ranges = repeated_ranges(texts, crowd).withColumn("string", F.lit(True))
     if words:
-        ranges = ranges.unionByName(repeated_word_ranges(texts, words))
-    ranges = ranges.groupBy("text_key").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("ranges"))
+        ranges = ranges.unionByName(repeated_word_ranges(texts, words).withColumn("string", F.lit(False)))
+    found = F.struct("start", "end")
+    sets = {"ranges": found} | ({"string_ranges": F.when(F.col("string"), found)} if strings else {})
+    ranges = ranges.groupBy("text_key").agg(*(F.array_sort(F.collect_set(ends)).alias(name) for name, ends in sets.items()))
     ranges = stored(ranges, "repeated-ranges")
     joined = documents.select(F.struct("*").alias("row"), F.xxhash64(data).alias("text_key")).join(ranges, "text_key", "left")
-    kept = (F.col("row")[name].alias(name) for name in documents.columns if name != "repeats")
+    kept = (F.col("row")[name].alias(name) for name in documents.columns if name not in ("repeats", strings))
     data = F.coalesce(F.col(f"row.{text_column}").cast("binary"), F.lit("").cast("binary"))
-    return joined.select(*kept, _without(data, F.col("ranges"), with_text).alias("repeats"))
+    alone = [_without(data, F.col("string_ranges"), False).alias(strings)] if strings else []
+    return joined.select(*kept, _without(data, F.col("ranges"), with_text).alias("repeats"), *alone)

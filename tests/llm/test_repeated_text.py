@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from revlens.llm import repeated_text
+from revlens.llm import queries, repeated_text
 
 LENGTH = repeated_text.LENGTH
 
@@ -72,3 +72,16 @@ def test_pipeline_removes_shared_passages_of_over_fifty_words(spark):
     table = spark.createDataFrame([(i, f"{noise(20)} {passage} {noise(20)}") for i in range(2)], "doc_id long, text string")
     assert len(passage) < LENGTH
     assert not any(passage in r.text for r in corpus_pipeline.cut_repeated_passages(spark, table, "").collect())
+
+
+def test_query_also_finds_short_passages_of_over_fifty_words(spark, tmp_path):
+    rng = random.Random(10)
+    noise = lambda n: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
+    passage, long = " ".join("".join(rng.choices("abcdefgh", k=4)) for _ in range(60)), noise(90)
+    texts = [f"{noise(20)} {passage} {noise(20)}", f"{noise(9)} {passage}", f"{long} {noise(9)}", f"{noise(9)} {long} {passage}", noise(80), None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.documents_without_repeats(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert len(passage) < LENGTH < len(long)
+    assert [tuple(r)[1:5] for r in found] == _plain(texts)
+    assert [r.n_repeated > r.n_removed for r in found] == [True, True, False, True, False, False]
+    assert not any(passage in r.text or long in r.text for r in found) and found[4].text == texts[4]
