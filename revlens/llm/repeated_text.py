@@ -8,14 +8,16 @@ anchors at a time. A difference cover picks sample positions whose suffixes are
 suffixes that agree in their first bytes are told apart by the rank of the next sample, so that sorting
 never looks further into the text. Neighbours in the array that share ``LENGTH`` bytes are repeats.
 
-Passages can also be measured in words, since many words may take few bytes. Runs of words are compared by hashes,
-and only those around an anchor that occurs twice are looked at.
+Passages can also be measured in words, since many words may take few bytes. Runs of words have anchors too, and go
+the same way; around an anchor that is left, they are compared by hashes.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -23,14 +25,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
-from revlens.storage import stored
+from revlens.storage import stored, stored_briefly
 
 LENGTH = 400
 # Bytes of the substrings whose hashes choose the anchors.
 ANCHOR = 100
 # Distances between members of the cover give every remainder of the period.
 PERIOD, COVER = 7, (0, 1, 3)
-# Bytes of text that one suffix array is built over, about.
+# Bytes of text that one suffix array is built over, or whose words are compared at once, about.
 BUCKET_BYTES = 400_000
 # Anchors with more different surroundings are compared by the hashes of their strings, wherever those lie.
 CROWD = 1000
@@ -40,6 +42,10 @@ _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 2**64)
 _BYTES = np.random.Generator(np.random.PCG64(7)).integers(0, 2**64, 256, np.uint64)
 _POSITION_BITS = 28
+# Columns with places in a text.
+_PLACES = {"first", "start", "end", "at"}
+# A range of bytes is packed into one number, with its end in the low bits.
+_END_BITS = 32
 
 _SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 # Bytes of letters and digits; all others may surround a word without belonging to it.
@@ -80,34 +86,70 @@ def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(backwards[:count], onwards[width - 1 : width - 1 + count])
 
 
-def anchors(text: bytes) -> tuple[np.ndarray, ...]:
-    """(first, last, at, anchor, around): strings starting from ``first`` to ``last`` share the anchor at ``at``.
-
-    ``anchor`` is the hash of the anchor's substring, ``around`` that of all bytes of these strings.
-    """
-    if len(text) < LENGTH:
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
-    hashes = Hashes(text)
-    places = np.arange(len(text) - ANCHOR + 1)
-    values = hashes.of(places, places + ANCHOR)
-    # The place in the low bits makes the first of equal substrings the smallest.
+def _shared_minima(values: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """(first, last, at): the ``width`` neighbours from each place between ``first`` and ``last`` are smallest at ``at``."""
+    # The place in the low bits makes the first of equal values the smallest.
     low = np.uint64(2**_POSITION_BITS - 1)
-    chosen = (_window_minima((values & ~low) | places.astype(np.uint64), LENGTH - ANCHOR + 1) & low).astype(np.int64)
+    chosen = (_window_minima((values & ~low) | np.arange(len(values), dtype=np.uint64), width) & low).astype(np.int64)
     first = np.concatenate([[0], np.flatnonzero(np.diff(chosen)) + 1])
     last = np.concatenate([first[1:] - 1, [len(chosen) - 1]])
-    at = chosen[first]
-    around = hashes.of(first, last + LENGTH) + (at - first).astype(np.uint64) * np.uint64(_FACTOR)
-    return first, last, at, values[at].view(np.int64), around.view(np.int64)
+    return first, last, chosen[first]
+
+
+def _words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends, without the punctuation around it."""
+    codes = np.frombuffer(text, np.uint8)
+    edges = np.flatnonzero(np.diff(_SPACE[codes], prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    is_inner = _INNER[codes]
+    wrapped = np.flatnonzero(~(is_inner[starts] & is_inner[ends - 1]))
+    if len(wrapped):
+        inner = np.flatnonzero(is_inner)
+        low, high = np.searchsorted(inner, starts[wrapped]), np.searchsorted(inner, ends[wrapped])
+        some = low < high
+        starts[wrapped[some]], ends[wrapped[some]] = inner[low[some]], inner[high[some] - 1] + 1
+    return starts, ends
 
 
-def _list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["text_key", "first", "last", "at", "anchor", "around"]
-    for batch in batches:
-        rows = [(key.as_py(), anchors(text.as_py())) for key, text in zip(batch.column(0), batch.column(1))]
-        if rows:
-            keys = np.repeat(np.array([key for key, _ in rows], np.int64), [len(found[0]) for _, found in rows])
-            columns = [np.concatenate([found[i] for _, found in rows]) for i in range(5)]
-            yield pa.RecordBatch.from_arrays([pa.array(keys), *(pa.array(c.astype(np.int32)) for c in columns[:3]), *map(pa.array, columns[3:])], names=names)
+def anchors(text: bytes, words: int | None = None) -> list[tuple[np.ndarray, ...]]:
+    """(start, end, at, anchor, around): all strings between the bytes ``start`` and ``end`` share the anchor at ``at``.
+
+    ``anchor`` is the hash of the anchor's substring, ``around`` that of all bytes of these strings.
+    With ``words``, the same follows for runs of that many words, where ``at`` is -1.
+    """
+    found, hashes = [], Hashes(text)
+    if len(text) >= LENGTH:
+        places = np.arange(len(text) - ANCHOR + 1)
+        values = hashes.of(places, places + ANCHOR)
+        first, last, at = _shared_minima(values, LENGTH - ANCHOR + 1)
+        around = hashes.of(first, last + LENGTH) + (at - first).astype(np.uint64) * np.uint64(_FACTOR)
+        found.append((first, last + LENGTH, at, values[at].view(np.int64), around.view(np.int64)))
+    if words:
+        starts, ends = _words(text)
+        if len(starts) >= words:
+            hashes, size = Hashes(hashes.of(starts, ends)), -(-words // 4)
+            places = np.arange(len(starts) - size + 1)
+            values = hashes.of(places, places + size)
+            first, last, at = _shared_minima(values, words - size + 1)
+            around = hashes.of(first, last + words)
+            found.append((starts[first], ends[last + words - 1], np.full(len(at), -1), values[at].view(np.int64), around.view(np.int64)))
+    return found
+
+
+def _anchor_lister(words: int | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(key, *found) for key, text in zip(batch.column(0).to_pylist(), batch.column(1)) for found in anchors(text.as_py(), words)]
+            if rows:
+                keys, *columns = zip(*rows)
+                yield _batch_of(text_key=np.repeat(np.array(keys, np.int64), [len(c) for c in columns[0]]), **dict(zip(("start", "end", "at", "anchor", "around"), map(np.concatenate, columns))))
+
+    return list_anchors
+
+
+def _batch_of(**columns: np.ndarray) -> pa.RecordBatch:
+    """A batch whose places in texts are integers and whose hashes are long integers."""
+    return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int32 if name in _PLACES else np.int64)) for name, c in columns.items()], names=list(columns))
 
 
 def _cover_ranks(text: np.ndarray, size: int) -> np.ndarray:
@@ -130,8 +172,8 @@ def _first_bytes(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return key
 
 
-def repeated_starts(bucket: list[tuple[int, int, bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """The first and last start of a repeated string in each member of a bucket, -1 without one.
+def repeated_strings(bucket: list[tuple[int, int, bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """Where the repeated strings of each member of a bucket start and end, with an end of -1 if it has none.
 
     A member is (group, distance from its text's start to the anchor, text). Only members of a group can share
     strings. Texts are laid out so that anchors fall on multiples of the period: equal strings of
@@ -166,141 +208,138 @@ def repeated_starts(bucket: list[tuple[int, int, bytes]]) -> tuple[np.ndarray, n
     first, last = np.full(len(bucket), 2**31 - 1), np.full(len(bucket), -1)
     np.minimum.at(first, member[repeated], offset[repeated])
     np.maximum.at(last, member[repeated], offset[repeated])
-    return np.where(last < 0, -1, first), last
-
-
-def _sort_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Builds one suffix array after another from rows (anchor, text_key, first, at, part) in order of anchor."""
-    bucket, rows, size, group, anchor = [], [], 0, 0, None
-
-    def finished() -> pa.RecordBatch:
-        first, last = repeated_starts(bucket)
-        found = np.flatnonzero(last >= 0)
-        keys, begins = np.array([k for k, _ in rows], np.int64)[found], np.array([f for _, f in rows])[found]
-        columns = [keys, (begins + first[found]).astype(np.int32), (begins + last[found] + LENGTH).astype(np.int32)]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["text_key", "start", "end"])
-
-    for batch in batches:
-        for next_anchor, key, first, at, part in zip(*(batch.column(i).to_pylist() for i in range(5))):
-            if next_anchor != anchor:
-                if size > BUCKET_BYTES:
-                    yield finished()
-                    bucket, rows, size = [], [], 0
-                anchor, group = next_anchor, group + 1
-            bucket.append((group, at - first, part))
-            rows.append((key, first))
-            size += len(part)
-    if bucket:
-        yield finished()
+    return first, np.where(last < 0, -1, last + LENGTH)
 
 
-@F.pandas_udf(ArrayType(LongType()))
-def _string_hashes(parts: pd.Series) -> pd.Series:
-    def of(part: bytes) -> np.ndarray:
-        starts = np.arange(len(part) - LENGTH + 1)
-        return Hashes(part).of(starts, starts + LENGTH).view(np.int64)
+def _runs_of_parts(parts: list[bytes], words: int) -> tuple[np.ndarray, ...]:
+    """(member, start, end, run): every run of ``words`` words of each part, with its place there and its hash."""
+    text, sizes = b" ".join(parts), np.array([len(part) + 1 for part in parts])
+    begins = np.cumsum(sizes) - sizes
+    starts, ends = _words(text)
+    member = np.searchsorted(begins, starts, "right") - 1
+    places = np.arange(max(0, len(starts) - words + 1))
+    places = places[member[places] == member[places + words - 1]]
+    runs = Hashes(Hashes(text).of(starts, ends)).of(places, places + words)
+    member = member[places]
+    return member, starts[places] - begins[member], ends[places + words - 1] - begins[member], runs.view(np.int64)
+
+
+def repeated_runs(bucket: list[tuple[int, int, bytes]], words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same as ``repeated_strings`` for runs of words; equal ones have equal anchors, so groups do not matter."""
+    member, start, end, run = _runs_of_parts([part for _, _, part in bucket], words)
+    _, kind, times = np.unique(run, return_inverse=True, return_counts=True)
+    again = times[kind] > 1
+    first, last = np.full(len(bucket), 2**31 - 1), np.full(len(bucket), -1)
+    np.minimum.at(first, member[again], start[again])
+    np.maximum.at(last, member[again], end[again])
+    return first, last
 
-    return parts.map(of)
 
+def _bucket_sorter(words: int | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Compares one bucket after another of rows (anchor, text_key, start, at, part) in order of anchor."""
 
-def repeated_ranges(texts: DataFrame, crowd: int = CROWD) -> DataFrame:
-    """(text_key, start, end) of byte ranges covered by repeated strings, which may overlap.
+    def sort_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bucket, rows, size, group, anchor = [], [], 0, 0, None
 
-    ``texts`` has a 64-bit hash ``text_key`` of each text and the text as ``data`` (binary).
-    """
-    found = stored(texts.mapInArrow(_list_anchors, "text_key long, first int, last int, at int, anchor long, around long"), "anchors")
-    # One row for each different surroundings of an anchor, with one text that holds it.
-    kinds = stored(found.groupBy("anchor", "around").agg(F.count("*").alias("copies"), F.min(F.struct("text_key", "first", "last", "at")).alias("one")), "anchor-kinds")
-    often = kinds.groupBy("anchor").agg(F.sum("copies").alias("times"), F.count("*").alias("kinds"), F.min("copies").alias("fewest")).filter("times > 1")
-    often = stored(often, "anchors-repeated")
-    kinds = stored(kinds.join(often, "anchor").select("anchor", "around", "copies", "kinds", "fewest", "one.*"), "anchor-kinds-repeated")
-    whole = found.join(kinds.filter("copies > 1").select("anchor", "around"), ["anchor", "around"], "left_semi")
-    whole = whole.select("text_key", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end"))
-
-    # Surroundings that occur once may still share some strings with others of their anchor.
-    open_kinds = kinds.filter("kinds > 1 AND fewest = 1")
-    wanted = open_kinds.groupBy("text_key").agg(F.collect_list(F.struct("anchor", "first", "last", "at", "kinds")).alias("places"))
-    holders = texts.join(stored(wanted, "anchor-places"), "text_key").select("text_key", "data", F.explode("places").alias("p"))
-    parts = holders.select("text_key", "p.*", F.expr("substring(data, p.first + 1, p.last - p.first + {LENGTH})".replace("{LENGTH}", str(LENGTH))).alias("part"))
-    # Copies of a text give the same parts, of which one is enough.
-    parts = stored(parts.select("anchor", "text_key", "first", "at", "part", "kinds").distinct(), "anchor-parts")
-    dealt = parts.filter(F.col("kinds") <= crowd).repartition("anchor").sortWithinPartitions("anchor")
-    sorted_out = dealt.select("anchor", "text_key", "first", "at", "part").mapInArrow(_sort_buckets, "text_key long, start int, end int")
-
-    # An anchor amid very many different surroundings would fill one task; its strings are counted wherever they are.
-    strings = parts.filter(F.col("kinds") > crowd).select("text_key", "first", F.posexplode(_string_hashes("part")).alias("offset", "string"))
-    repeated = stored(strings.groupBy("string").count().filter("count > 1").select("string"), "crowded-strings")
-    crowded = strings.join(repeated, "string", "left_semi").groupBy("text_key", "first").agg(F.min("offset").alias("low"), F.max("offset").alias("high"))
-    crowded = crowded.select("text_key", (F.col("first") + F.col("low")).alias("start"), (F.col("first") + F.col("high") + LENGTH).alias("end"))
-    return whole.unionByName(sorted_out).unionByName(crowded)
+        def finished() -> pa.RecordBatch:
+            first, last = repeated_runs(bucket, words) if words else repeated_strings(bucket)
+            found = np.flatnonzero(last >= 0)
+            keys, begins = np.array([k for k, _ in rows], np.int64)[found], np.array([b for _, b in rows])[found]
+            return _batch_of(text_key=keys, start=begins + first[found], end=begins + last[found])
 
+        for batch in batches:
+            for next_anchor, key, start, at, part in zip(*(batch.column(i).to_pylist() for i in range(5))):
+                if next_anchor != anchor:
+                    if size > BUCKET_BYTES:
+                        yield finished()
+                        bucket, rows, size = [], [], 0
+                    anchor, group = next_anchor, group + 1
+                bucket.append((group, at - start, part))
+                rows.append((key, start))
+                size += len(part)
+        if bucket:
+            yield finished()
 
-def _words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word starts and ends, without the punctuation around it."""
-    codes = np.frombuffer(text, np.uint8)
-    edges = np.flatnonzero(np.diff(np.concatenate([[True], _SPACE[codes], [True]])))
-    starts, ends = edges[::2], edges[1::2]
-    inner = np.flatnonzero(_INNER[codes])
-    low, high = np.searchsorted(inner, starts), np.searchsorted(inner, ends)
-    some = low < high
-    starts[some], ends[some] = inner[low[some]], inner[high[some] - 1] + 1
-    return starts, ends
+    return sort_buckets
 
 
-def _word_runs(text: bytes, count: int) -> tuple[np.ndarray, ...]:
-    """(start, end, run, anchor, anchors, times) of all runs of ``count`` words.
-
-    ``run`` is the hash of a run and ``anchor`` the smallest hash among its halves. ``anchors`` are the different
-    ones of these, and ``times`` is how often each occurs in the text.
-    """
-    starts, ends = _words(text)
-    if len(starts) < count:
-        return tuple(np.zeros(0, np.int64) for _ in range(6))
-    words, half = Hashes(Hashes(text).of(starts, ends)), count // 2
-    places = np.arange(len(starts) - half + 1)
-    halves = words.of(places, places + half)
-    anchor = _window_minima(halves, count - half + 1)
-    kinds, times = np.unique(halves, return_counts=True)
-    anchors = np.unique(anchor)
-    places = places[: len(anchor)]
-    run = words.of(places, places + count)
-    return starts[places], ends[places + count - 1], run.view(np.int64), anchor.view(np.int64), anchors.view(np.int64), times[np.searchsorted(kinds, anchors)]
+def _string_lister(words: int | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Lists the strings, or runs of words, of rows (text_key, start, part) with their hashes."""
 
+    def list_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, first, part in zip(*(batch.column(i).to_pylist() for i in range(3))):
+                if words:
+                    _, start, end, string = _runs_of_parts([part], words)
+                else:
+                    start = np.arange(len(part) - LENGTH + 1)
+                    end = start + LENGTH
+                    string = Hashes(part).of(start, end).view(np.int64)
+                yield _batch_of(text_key=np.full(len(start), key), first=np.full(len(start), first), start=first + start, end=first + end, string=string)
 
-def _batch_of(columns: dict[str, list[np.ndarray]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(np.int64)) for c in columns.values()], names=list(columns))
+    return list_strings
 
 
-def repeated_word_ranges(texts: DataFrame, count: int) -> DataFrame:
-    """(text_key, start, end) of byte ranges of ``count`` words that also occur elsewhere, which may overlap.
+def repeated_ranges(texts: DataFrame, crowd: int = CROWD, words: int | None = None) -> DataFrame:
+    """(text_key, strings, all): the byte ranges of each text that repeated strings cover, and those that repeated runs of ``words`` words cover as well.
 
-    ``texts`` is that of ``repeated_ranges``. White space and punctuation between words make no difference.
+    ``texts`` has a 64-bit hash ``text_key`` of each text and the text as ``data`` (binary). Ranges are packed,
+    in order and apart. Texts without any are left out. White space and punctuation between words make no difference.
     """
+    with ExitStack() as copies:
+        # Each copy is needed only until the ranges are written.
+        brief = lambda df, purpose: copies.enter_context(stored_briefly(df, purpose))
+        found = brief(texts.mapInArrow(_anchor_lister(words), "text_key long, start int, end int, at int, anchor long, around long"), "anchors")
+        # One row for each different surroundings of an anchor, with one text that holds it.
+        one = F.min(F.struct("text_key", "start", "end", "at")).alias("one")
+        with stored_briefly(found.groupBy("anchor", "around").agg(F.count("*").alias("copies"), one), "anchor-kinds") as kinds:
+            often = kinds.groupBy("anchor").agg(F.sum("copies").alias("times"), F.count("*").alias("kinds"), F.min("copies").alias("fewest")).filter("times > 1")
+            often = brief(often, "anchors-repeated")
+            kinds = brief(kinds.join(often, "anchor").select("anchor", "around", "copies", "kinds", "fewest", "one.*"), "anchor-kinds-repeated")
+        whole = found.join(kinds.filter("copies > 1").select("anchor", "around"), ["anchor", "around"], "left_semi")
+        ranges = [whole.select("text_key", "start", "end", (F.col("at") < 0).alias("in_words"))]
+
+        # Surroundings that occur once may still share some strings with others of their anchor.
+        open_kinds = kinds.filter("kinds > 1 AND fewest = 1")
+        wanted = open_kinds.groupBy("text_key").agg(F.collect_list(F.struct("anchor", "start", "end", "at", "kinds")).alias("places"))
+        holders = texts.join(brief(wanted, "anchor-places"), "text_key").select("text_key", "data", F.explode("places").alias("p"))
+        parts = holders.select("text_key", "p.*", F.expr("substring(data, p.start + 1, p.end - p.start)").alias("part"))
+        # Copies of a text give the same parts, of which one is enough.
+        parts = brief(parts.select("anchor", "text_key", "start", "at", "part", "kinds").distinct(), "anchor-parts")
+        for count in {None, words}:
+            own = parts.filter(F.col("at") < 0 if count else F.col("at") >= 0)
+            dealt = own.filter(F.col("kinds") <= crowd).select("anchor", "text_key", "start", "at", "part").repartition("anchor").sortWithinPartitions("anchor")
+            ranges.append(dealt.mapInArrow(_bucket_sorter(count), "text_key long, start int, end int").withColumn("in_words", F.lit(bool(count))))
+
+            # An anchor amid very many different surroundings would fill one task; its strings are counted wherever they are.
+            strings = own.filter(F.col("kinds") > crowd).select("text_key", "start", "part")
+            strings = strings.mapInArrow(_string_lister(count), "text_key long, first int, start int, end int, string long")
+            repeated = brief(strings.groupBy("string").count().filter("count > 1").select("string"), "crowded-strings")
+            crowded = strings.join(repeated, "string", "left_semi").groupBy("text_key", "first").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+            ranges.append(crowded.select("text_key", "start", "end", F.lit(bool(count)).alias("in_words")))
+
+        packed = F.shiftleft(F.col("start").cast("long"), _END_BITS) + F.col("end")
+        sets = (F.collect_set(F.when(F.col("in_words") == in_words, packed)).alias(name) for name, in_words in (("strings", False), ("passages", True)))
+        found = reduce(DataFrame.unionByName, ranges).groupBy("text_key").agg(*sets)
+        return stored(found.select("text_key", _united("strings").alias("strings"), _united(F.concat("strings", "passages")).alias("all")), "repeated-ranges")
 
-    def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [(key, *_word_runs(text.as_py(), count)[4:]) for key, text in zip(batch.column(0).to_pylist(), batch.column(1))]
-            if found:
-                yield _batch_of({"text_key": [np.full(len(a), key) for key, a, _ in found], "anchor": [a for _, a, _ in found], "times": [t for *_, t in found]})
 
-    def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for key, text, wanted in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-                start, end, run, anchor, *_ = _word_runs(text.as_py(), count)
-                near = np.isin(anchor, wanted.values.to_numpy())
-                yield _batch_of({"text_key": [np.full(near.sum(), key)], "start": [start[near]], "end": [end[near]], "run": [run[near]]})
+@F.pandas_udf(ArrayType(LongType()))
+def _united(ranges: pd.Series) -> pd.Series:
+    """Packed ranges in order, with one in place of those that overlap or touch."""
 
-    found = stored(texts.mapInArrow(list_anchors, "text_key long, anchor long, times long"), "word-anchors")
-    often = stored(found.groupBy("anchor").agg(F.sum("times").alias("times")).filter("times > 1").select("anchor"), "word-anchors-repeated")
-    wanted = stored(found.join(often, "anchor", "left_semi").groupBy("text_key").agg(F.collect_set("anchor").alias("anchors")), "word-anchor-places")
-    holders = texts.join(wanted, "text_key").select("text_key", "data", "anchors")
-    runs = stored(holders.mapInArrow(list_runs, "text_key long, start long, end long, run long"), "word-runs")
-    repeated = stored(runs.groupBy("run").count().filter("count > 1").select("run"), "word-runs-repeated")
-    return runs.join(repeated, "run", "left_semi").select("text_key", F.col("start").cast("int"), F.col("end").cast("int"))
+    def of(packed: np.ndarray) -> np.ndarray:
+        packed = np.sort(packed)
+        start, end = packed >> _END_BITS, np.maximum.accumulate(packed & (2**_END_BITS - 1))
+        breaks = np.flatnonzero(start[1:] > end[:-1])
+        first, last = np.concatenate([[0], breaks + 1]), np.concatenate([breaks, [len(packed) - 1]])
+        return (start[first] << _END_BITS) | end[last]
+
+    return ranges.map(lambda packed: of(packed) if len(packed) else packed)
 
 
 def _without(data: Column, ranges: Column, with_text: bool) -> Column:
-    """What is left of each text without the given ranges, in order of their starts."""
+    """What is left of each text without the given ranges, which are packed, in order and apart."""
     result = StructType().add("n_bytes", LongType()).add("n_removed", LongType()).add("n_spans", LongType()).add("kept_sha256", StringType())
     if with_text:
         result = result.add("kept", StringType())
@@ -309,20 +348,24 @@ def _without(data: Column, ranges: Column, with_text: bool) -> Column:
     def cut(data: pd.Series, ranges: pd.Series) -> pd.DataFrame:
         rows = []
         for text, covered in zip(data, ranges):
-            kept, end, removed, spans = [], 0, 0, 0
-            for r in covered if covered is not None else ():
-                start, stop = r["start"], r["end"]
-                if start > end or not spans:
-                    kept.append(text[end:start])
-                    spans += 1
-                    end = start
-                removed += max(0, stop - end)
-                end = max(end, stop)
+            text, covered = text or b"", () if covered is None else covered.tolist()
+            kept, end, removed = [], 0, 0
+            for packed in covered:
+                start, stop = packed >> _END_BITS, packed & (2**_END_BITS - 1)
+                kept.append(text[end:start])
+                removed += stop - start
+                end = stop
             rest = b"".join([*kept, text[end:]])
-            rows.append((len(text), removed, spans, hashlib.sha256(rest).hexdigest(), rest.decode("utf-8", "ignore"))[: len(result)])
+            rows.append((len(text), removed, len(covered), hashlib.sha256(rest).hexdigest(), rest.decode("utf-8", "ignore"))[: len(result)])
         return pd.DataFrame(rows, columns=result.names)
 
-    return cut(data, ranges)
+    # Most texts lose nothing, and need not be sent to Python.
+    text = data.cast("string")
+    whole = (F.coalesce(F.size(ranges), F.lit(0)) <= 0) & F.is_valid_utf8(text)
+    none = F.lit(0).cast("long")
+    values = [F.octet_length(data).cast("long"), none, none, F.sha2(data, 256), text]
+    untouched = F.struct(*(value.alias(name) for value, name in zip(values, result.names)))
+    return F.when(whole, untouched).otherwise(cut(F.when(~whole, data), ranges))
 
 
 def remove_repeats(documents: DataFrame, text_column: str = "text", with_text: bool = True, crowd: int = CROWD, words: int | None = None, strings: str | None = None) -> DataFrame:
@@ -340,15 +383,9 @@ def remove_repeats(documents: DataFrame, text_column: str = "text", with_text: b
     """
     data = F.coalesce(F.col(text_column).cast("binary"), F.lit("").cast("binary"))
     texts = documents.select(F.xxhash64(data).alias("text_key"), data.alias("data"))
-    ranges = repeated_ranges(texts, crowd).withColumn("string", F.lit(True))
-    if words:
-        ranges = ranges.unionByName(repeated_word_ranges(texts, words).withColumn("string", F.lit(False)))
-    found = F.struct("start", "end")
-    sets = {"ranges": found} | ({"string_ranges": F.when(F.col("string"), found)} if strings else {})
-    ranges = ranges.groupBy("text_key").agg(*(F.array_sort(F.collect_set(ends)).alias(name) for name, ends in sets.items()))
-    ranges = stored(ranges, "repeated-ranges")
+    ranges = repeated_ranges(texts, crowd, words)
     joined = documents.select(F.struct("*").alias("row"), F.xxhash64(data).alias("text_key")).join(ranges, "text_key", "left")
     kept = (F.col("row")[name].alias(name) for name in documents.columns if name not in ("repeats", strings))
     data = F.coalesce(F.col(f"row.{text_column}").cast("binary"), F.lit("").cast("binary"))
-    alone = [_without(data, F.col("string_ranges"), False).alias(strings)] if strings else []
-    return joined.select(*kept, _without(data, F.col("ranges"), with_text).alias("repeats"), *alone)
+    alone = [_without(data, F.col("strings"), False).alias(strings)] if strings else []
+    return joined.select(*kept, _without(data, F.col("all"), with_text).alias("repeats"), *alone)

@@ -3,11 +3,13 @@
 import hashlib
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from revlens.llm import queries, repeated_text
+from revlens.session import shared_folder
 
 LENGTH = repeated_text.LENGTH
 
@@ -85,3 +87,36 @@ def test_query_also_finds_short_passages_of_over_fifty_words(spark, tmp_path):
     assert [tuple(r)[1:5] for r in found] == _plain(texts)
     assert [r.n_repeated > r.n_removed for r in found] == [True, True, False, True, False, False]
     assert not any(passage in r.text or long in r.text for r in found) and found[4].text == texts[4]
+
+
+@pytest.mark.parametrize("crowd", [repeated_text.CROWD, 2])
+def test_same_words_go_as_by_plain_counting(spark, crowd):
+    rng, count = random.Random(11), 9
+    noise = lambda n: rng.choices("abcdefghijklmnopqrstuvwxyz", k=n)
+    passage = noise(40)
+    texts = [" ".join(noise(rng.randrange(20)) + passage[rng.randrange(30) :][: rng.randrange(5, 25)] + noise(rng.randrange(20))) for _ in range(40)]
+    texts += ["a b c " * 9, " ".join(passage), " ".join(passage), "x", ""]
+    words = [t.split() for t in texts]
+    times = Counter(tuple(w[i : i + count]) for w in words for i in range(len(w) - count + 1))
+    expected = []
+    for w in words:
+        runs = [i for i in range(len(w) - count + 1) if times[tuple(w[i : i + count])] > 1]
+        places = {i + j for i in runs for j in range(count)}
+        # Words of one letter, with the space after each but the last of an unbroken run.
+        expected.append(sum(2 if any(i <= p < i + count - 1 for i in runs) else 1 for p in places))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = repeated_text.remove_repeats(table, crowd=crowd, words=count).orderBy("doc_id").select("repeats.n_removed").collect()
+    assert [r.n_removed for r in found] == expected
+
+
+def test_little_is_kept_on_disk_for_a_long_passage(spark):
+    rng = random.Random(12)
+    noise = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
+    passage = noise(3000)
+    table = spark.createDataFrame([(i, f"{noise(20)} {passage} {noise(20)}") for i in range(2)], "doc_id long, text string")
+    folder = Path(f"{shared_folder(spark)}/revlens")
+    before = set(folder.glob("*"))
+    assert all(r.n_spans == 1 for r in repeated_text.remove_repeats(table, words=51).select("repeats.n_spans").collect())
+    left = set(folder.glob("*")) - before
+    assert [path.name.rpartition("-")[0] for path in left] == ["repeated-ranges"]
+    assert [len(r["all"]) for r in spark.read.parquet(str(left.pop())).collect()] == [1, 1]
