@@ -111,23 +111,25 @@ def _words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return starts, ends
 
 
-def anchors(text: bytes, words: int | None = None) -> list[tuple[np.ndarray, ...]]:
+def anchors(text: bytes, words: int | None = None, strings: bool = True, long: bool = False) -> list[tuple[np.ndarray, ...]]:
     """(start, end, at, anchor, around): all strings between the bytes ``start`` and ``end`` share the anchor at ``at``.
 
     ``anchor`` is the hash of the anchor's substring, ``around`` that of all bytes of these strings.
-    With ``words``, the same follows for runs of that many words, where ``at`` is -1.
+    With ``words``, the same follows for runs of that many words, where ``at`` is -1; without ``strings``, for these alone.
+    ``long`` anchors are nearly as long as the strings, so that fewer strings share one.
     """
     found, hashes = [], Hashes(text)
-    if len(text) >= LENGTH:
-        places = np.arange(len(text) - ANCHOR + 1)
-        values = hashes.of(places, places + ANCHOR)
-        first, last, at = _shared_minima(values, LENGTH - ANCHOR + 1)
+    if strings and len(text) >= LENGTH:
+        size = LENGTH - LENGTH // 12 if long else ANCHOR
+        places = np.arange(len(text) - size + 1)
+        values = hashes.of(places, places + size)
+        first, last, at = _shared_minima(values, LENGTH - size + 1)
         around = hashes.of(first, last + LENGTH) + (at - first).astype(np.uint64) * np.uint64(_FACTOR)
         found.append((first, last + LENGTH, at, values[at].view(np.int64), around.view(np.int64)))
     if words:
         starts, ends = _words(text)
         if len(starts) >= words:
-            hashes, size = Hashes(hashes.of(starts, ends)), -(-words // 4)
+            hashes, size = Hashes(hashes.of(starts, ends)), words - words // 12 if long else -(-words // 4)
             places = np.arange(len(starts) - size + 1)
             values = hashes.of(places, places + size)
             first, last, at = _shared_minima(values, words - size + 1)
@@ -136,10 +138,10 @@ def anchors(text: bytes, words: int | None = None) -> list[tuple[np.ndarray, ...
     return found
 
 
-def _anchor_lister(words: int | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _anchor_lister(words: int | None, strings: bool, long: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(key, *found) for key, text in zip(batch.column(0).to_pylist(), batch.column(1)) for found in anchors(text.as_py(), words)]
+            rows = [(key, *found) for key, text in zip(batch.column(0).to_pylist(), batch.column(1)) for found in anchors(text.as_py(), words, strings, long)]
             if rows:
                 keys, *columns = zip(*rows)
                 yield _batch_of(text_key=np.repeat(np.array(keys, np.int64), [len(c) for c in columns[0]]), **dict(zip(("start", "end", "at", "anchor", "around"), map(np.concatenate, columns))))
@@ -280,16 +282,17 @@ def _string_lister(words: int | None) -> Callable[[Iterator[pa.RecordBatch]], It
     return list_strings
 
 
-def repeated_ranges(texts: DataFrame, crowd: int = CROWD, words: int | None = None) -> DataFrame:
+def repeated_ranges(texts: DataFrame, crowd: int = CROWD, words: int | None = None, strings: bool = True, long: bool = False) -> DataFrame:
     """(text_key, strings, all): the byte ranges of each text that repeated strings cover, and those that repeated runs of ``words`` words cover as well.
 
     ``texts`` has a 64-bit hash ``text_key`` of each text and the text as ``data`` (binary). Ranges are packed,
     in order and apart. Texts without any are left out. White space and punctuation between words make no difference.
+    ``strings`` and ``long`` are those of ``anchors``.
     """
     with ExitStack() as copies:
         # Each copy is needed only until the ranges are written.
         brief = lambda df, purpose: copies.enter_context(stored_briefly(df, purpose))
-        found = brief(texts.mapInArrow(_anchor_lister(words), "text_key long, start int, end int, at int, anchor long, around long"), "anchors")
+        found = brief(texts.mapInArrow(_anchor_lister(words, strings, long), "text_key long, start int, end int, at int, anchor long, around long"), "anchors")
         # One row for each different surroundings of an anchor, with one text that holds it.
         one = F.min(F.struct("text_key", "start", "end", "at")).alias("one")
         with stored_briefly(found.groupBy("anchor", "around").agg(F.count("*").alias("copies"), one), "anchor-kinds") as kinds:
@@ -306,17 +309,27 @@ def repeated_ranges(texts: DataFrame, crowd: int = CROWD, words: int | None = No
         parts = holders.select("text_key", "p.*", F.expr("substring(data, p.start + 1, p.end - p.start)").alias("part"))
         # Copies of a text give the same parts, of which one is enough.
         parts = brief(parts.select("anchor", "text_key", "start", "at", "part", "kinds").distinct(), "anchor-parts")
-        for count in {None, words}:
+        for count in [None] * strings + [words] * bool(words):
             own = parts.filter(F.col("at") < 0 if count else F.col("at") >= 0)
             dealt = own.filter(F.col("kinds") <= crowd).select("anchor", "text_key", "start", "at", "part").repartition("anchor").sortWithinPartitions("anchor")
             ranges.append(dealt.mapInArrow(_bucket_sorter(count), "text_key long, start int, end int").withColumn("in_words", F.lit(bool(count))))
 
-            # An anchor amid very many different surroundings would fill one task; its strings are counted wherever they are.
-            strings = own.filter(F.col("kinds") > crowd).select("text_key", "start", "part")
-            strings = strings.mapInArrow(_string_lister(count), "text_key long, first int, start int, end int, string long")
-            repeated = brief(strings.groupBy("string").count().filter("count > 1").select("string"), "crowded-strings")
-            crowded = strings.join(repeated, "string", "left_semi").groupBy("text_key", "first").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-            ranges.append(crowded.select("text_key", "start", "end", F.lit(bool(count)).alias("in_words")))
+            # An anchor amid very many different surroundings would fill one task. Longer anchors divide them.
+            crowded = own.filter(F.col("kinds") > crowd).select("text_key", F.col("start").alias("first"), "part")
+            if crowded.isEmpty():
+                continue
+            if not long:
+                crowded = brief(crowded.withColumn("part_key", F.xxhash64("text_key", "first")), "crowded-parts")
+                inner = repeated_ranges(crowded.select(F.col("part_key").alias("text_key"), F.col("part").alias("data")), crowd, count, not count, True)
+                inner = inner.select(F.col("text_key").alias("part_key"), F.explode("all").alias("range")).join(crowded, "part_key")
+                start, end = F.shiftright("range", _END_BITS), F.col("range").bitwiseAND(2**_END_BITS - 1)
+                ranges.append(inner.select("text_key", (F.col("first") + start).cast("int").alias("start"), (F.col("first") + end).cast("int").alias("end"), F.lit(bool(count)).alias("in_words")))
+                continue
+            # What is still crowded is counted string by string, wherever the strings are.
+            listed = crowded.mapInArrow(_string_lister(count), "text_key long, first int, start int, end int, string long")
+            repeated = brief(listed.groupBy("string").count().filter("count > 1").select("string"), "crowded-strings")
+            found_again = listed.join(repeated, "string", "left_semi").groupBy("text_key", "first").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+            ranges.append(found_again.select("text_key", "start", "end", F.lit(bool(count)).alias("in_words")))
 
         packed = F.shiftleft(F.col("start").cast("long"), _END_BITS) + F.col("end")
         sets = (F.collect_set(F.when(F.col("in_words") == in_words, packed)).alias(name) for name, in_words in (("strings", False), ("passages", True)))
