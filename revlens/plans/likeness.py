Compare only records with shared digits in duplicate_listings

Symptom: The query shuffled about as much for comparing and naming addresses as if every business had a twin, though hardly any has.
Evidence: On 130,864 business rows 65 MB were written to shuffles and 79 MB read. Every record was grouped by address, then moved again by two joins and a final distinct, while nine in ten have digits that no other record has.
Fix: Records whose digits occur once are dropped before addresses are grouped. An address is joined to itself only if several records have it, and each pair is built once, so the distinct at the end is gone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 468 -> 243 s, shuffle 2.01 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.27 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 237 -> 72 MB; at 6 GB of input CPU 2282 -> 577 s, shuffle 17.04 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 2.02 GB, longest task 104 -> 14 s, peak JVM execution memory of a task 273 -> 235 MB; with hot keys, at 1 GB of input CPU 535 -> 232 s, shuffle 2.01 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.27 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 237 -> 72 MB.

@@ -78,26 +78,31 @@ def listed_twice(business: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     # A record without categories shares none.
     listed = stored(listed.filter((F.length("address") > 0) & (F.size("categories") > 0)), "listed-addresses")
 
-    # Records with the same address are compared as one. Most have digits that no other address has.
-    places = stored(listed.select("digits", "address").distinct(), "different-addresses")
-    shared_digits = places.groupBy("digits").agg(F.count("*").alias("places")).filter("places > 1").select("digits")
-    compared = stored(join_stored(places, shared_digits, "digits", "left_semi"), "compared-addresses")
+    # Most records have digits that no other record has, so they are in no pair.
+    shared_digits = listed.groupBy("digits").agg(F.count("*").alias("records")).filter("records > 1").select("digits")
+    listed = stored(join_stored(listed, shared_digits, "digits", "left_semi"), "compared-addresses")
+    # Records with the same address are compared as one.
+    places = stored(listed.groupBy("digits", "address").agg(F.count("*").alias("records")), "different-addresses")
     length = F.length("address")
-    whole = compared.select("digits", F.col("address").alias("short"), F.explode(_pieces(F.col("address"), length, range(1), max_edits)).alias("at"))
+    whole = places.select("digits", F.col("address").alias("short"), F.explode(_pieces(F.col("address"), length, range(1), max_edits)).alias("at"))
     shifted = F.flatten(F.array(*(_pieces(F.col("address"), length - less, range(-max_edits, max_edits + 1), max_edits) for less in range(max_edits + 1))))
-    moved = compared.select("digits", F.col("address").alias("long"), F.explode(F.array_distinct(shifted)).alias("at"))
+    moved = places.select("digits", F.col("address").alias("long"), F.explode(F.array_distinct(shifted)).alias("at"))
     # Spark takes the pieces for as small as the addresses they come from, and would send them all to every task.
-    near = whole.hint("merge").join(moved, ["digits", "at"]).select("digits", "short", "long").filter("short != long").distinct()
+    once = F.struct(F.length("short"), "short") < F.struct(F.length("long"), "long")
+    near = whole.hint("merge").join(moved, ["digits", "at"]).select("digits", "short", "long").filter(once).distinct()
     near = near.withColumn("edits", F.levenshtein("short", "long", max_edits)).filter("edits >= 0")
-    near = stored(near.unionByName(places.select("digits", F.col("address").alias("short"), F.col("address").alias("long"), F.lit(0).alias("edits"))), "near-addresses")
+    same = places.filter("records > 1").select("digits", F.col("address").alias("short"), F.col("address").alias("long"), F.lit(0).alias("edits"))
+    near = stored(near.unionByName(same), "near-addresses")
 
     named = lambda name, address: listed.select("digits", F.col("address").alias(address), F.struct("business_id", "categories").alias(name))
     pairs = near.join(named("one", "short"), ["digits", "short"]).join(named("other", "long"), ["digits", "long"])
+    # Two records of one address meet in both orders.
+    pairs = pairs.filter("edits > 0 OR one.business_id < other.business_id")
     shared = F.size(F.array_intersect("one.categories", "other.categories")).cast("long")
     ordered = pairs.select(
         F.least("one.business_id", "other.business_id").alias("business_a"), F.greatest("one.business_id", "other.business_id").alias("business_b"), "edits", shared.alias("shared_categories")
     )
-    return ordered.filter("business_a != business_b AND shared_categories > 0").distinct()
+    return ordered.filter("shared_categories > 0")
 
 
 def duplicate_listings(spark: SparkSession, root: str) -> DataFrame:

@@ -94,3 +94,16 @@ def test_pieces_of_addresses_are_not_sent_to_every_task(spark, monkeypatch):
     found = likeness.listed_twice(spark.createDataFrame(rows, "business_id string, full_address string, categories string, extra string, line_no long"))
     assert sorted(map(tuple, found.collect())) == [(f"b{i}", f"b{j}", (j - i) // 3 % 2, 1) for i in range(9) for j in range(i + 3, 9, 3)]
     assert "SortMergeJoin" in plans["near-addresses"] and "Broadcast" not in plans["near-addresses"]
+
+
+def test_only_records_with_shared_digits_are_compared(spark, monkeypatch):
+    kept, write = {}, likeness.stored
+    monkeypatch.setattr(likeness, "stored", lambda df, purpose: kept.setdefault(purpose, write(df, purpose)))
+    food = "List(Food)"
+    rows = [("a1", "5 Elm St", food, None, 1), ("a1", "5 Elm St", food, None, 1), ("a2", "5 ELM st.", food, None, 2), ("a3", "5 Elm St", "List(Food, Bars)", None, 3)]
+    rows += [("b1", "6 Elm St", food, None, 4), ("b2", "7 Elm St", food, None, 5), ("b2", "6 Elm St", None, None, 6)]  # the last record of b2 has no categories
+    rows += [("c1", "Pier", food, None, 7), ("c2", "Piers", food, None, 8), ("c3", "Depot", food, None, 9), ("", "Pier", food, None, 10), (None, "Pier", food, None, 11), ("d", None, food, None, 12), ("e", " - ", food, None, 13)]
+    found = likeness.listed_twice(spark.createDataFrame(rows, "business_id string, full_address string, categories string, extra string, line_no long"))
+    assert sorted(map(tuple, found.collect())) == [("a1", "a2", 0, 1), ("a1", "a3", 0, 1), ("a2", "a3", 0, 1), ("c1", "c2", 1, 1)]
+    assert {r.business_id for r in kept["compared-addresses"].collect()} == {"a1", "a2", "a3", "c1", "c2", "c3"}
+    assert sorted((r.short, r.long, r.edits) for r in kept["near-addresses"].collect()) == [("5elmst", "5elmst", 0), ("pier", "piers", 1)]
