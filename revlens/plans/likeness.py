Cut addresses at fewer places in duplicate_listings

Symptom: The largest shuffle after reading the records was the one that looks for parts that two addresses have in common.
Evidence: On 130,864 business rows 15 of 32 MB written to shuffles were such parts: 481,488 rows for 11,464 addresses, up to 45 for each, since every part was read at five shifts for each of three lengths.
Fix: One of the parts left whole always has no more edits before it than parts before it, and no more after it than parts after it. Parts are read only where that allows them to stand, at 12 places in all.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 468 -> 243 s, shuffle 2.01 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.27 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 237 -> 72 MB; at 6 GB of input CPU 2282 -> 577 s, shuffle 17.04 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 2.02 GB, longest task 104 -> 14 s, peak JVM execution memory of a task 273 -> 235 MB; with hot keys, at 1 GB of input CPU 535 -> 232 s, shuffle 2.01 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.27 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 237 -> 72 MB.

@@ -54,12 +54,20 @@ def plain_address(address: Column) -> Column:
     return F.regexp_replace(F.lower(address), r"[^\p{L}\p{Nd}]", "")
 
 
-def _pieces(text: Column, length: Column, shifts: range, edits: int) -> Column:
-    """The parts into which a text of ``length`` characters is cut, read from ``text`` at all given shifts: (length, number, piece)."""
+def _shifts(less: int, edits: int) -> list[range]:
+    """For each part of an address, how far it can stand from its place in one that is ``less`` characters longer.
+
+    Of ``edits + 1`` parts one is left whole that has no more edits before it than parts before it, and no more after it than parts after it.
+    """
+    return [range(max(-before, less - (edits - before)), min(before, less + edits - before) + 1) for before in range(edits + 1)]
+
+
+def _pieces(text: Column, length: Column, shifts: list[range]) -> Column:
+    """The parts into which a text of ``length`` characters is cut, each read from ``text`` at its shifts: (length, number, piece)."""
     pieces = []
-    for number in range(edits + 1):
-        start, end = (F.floor(length * n / (edits + 1)) for n in (number, number + 1))
-        for shift in shifts:
+    for number, moves in enumerate(shifts):
+        start, end = (F.floor(length * n / len(shifts)) for n in (number, number + 1))
+        for shift in moves:
             piece = F.when(start + shift >= 0, F.substring(text, (start + shift + 1).cast("int"), (end - start).cast("int")))
             pieces.append(F.struct(length.cast("int").alias("length"), F.lit(number).alias("number"), piece.alias("piece")))
     return F.array(*pieces)
@@ -69,8 +77,8 @@ def listed_twice(business: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """(business_a, business_b, edits, shared_categories) of current records with nearly the same address and a common category.
 
     Both addresses must have the same runs of digits and, reduced to letters and digits, lie at most ``max_edits`` edits
-    apart. So few edits leave one of ``max_edits + 1`` parts of the shorter address whole, at most that many
-    places from where it was: only records that share such a part, and all digits, are compared.
+    apart. So few edits leave one of ``max_edits + 1`` parts of the shorter address whole and near its
+    place: only records that share such a part, and all digits, are compared.
     """
     current = latest_records(business, fields=("full_address", "categories"))
     digits = F.array_join(F.regexp_extract_all("full_address", F.lit("[0-9]+"), 0), " ")
@@ -84,8 +92,8 @@ def listed_twice(business: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     # Records with the same address are compared as one.
     places = stored(listed.groupBy("digits", "address").agg(F.count("*").alias("records")), "different-addresses")
     length = F.length("address")
-    whole = places.select("digits", F.col("address").alias("short"), F.explode(_pieces(F.col("address"), length, range(1), max_edits)).alias("at"))
-    shifted = F.flatten(F.array(*(_pieces(F.col("address"), length - less, range(-max_edits, max_edits + 1), max_edits) for less in range(max_edits + 1))))
+    whole = places.select("digits", F.col("address").alias("short"), F.explode(_pieces(F.col("address"), length, [range(1)] * (max_edits + 1))).alias("at"))
+    shifted = F.flatten(F.array(*(_pieces(F.col("address"), length - less, _shifts(less, max_edits)) for less in range(max_edits + 1))))
     moved = places.select("digits", F.col("address").alias("long"), F.explode(F.array_distinct(shifted)).alias("at"))
     # Spark takes the pieces for as small as the addresses they come from, and would send them all to every task.
     once = F.struct(F.length("short"), "short") < F.struct(F.length("long"), "long")

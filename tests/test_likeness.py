@@ -8,6 +8,15 @@ from revlens.operators.similar_sets import similar_sets
 from revlens.plans import likeness
 
 
+def edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        row, last = [i], row
+        for j, y in enumerate(b, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+    return row[-1]
+
+
 def test_similar_sets_equal_a_comparison_of_all_pairs(spark):
     rng = random.Random(4)
     sets = {f"s{i:02}": frozenset(rng.sample("abcdefghijklmnop", rng.randint(1, 9))) for i in range(40)}
@@ -47,14 +56,6 @@ def test_spelling_variants_of_an_address_are_found(spark):
     table = spark.createDataFrame(rows, "business_id string, full_address string, categories string, extra string, line_no long")
     found = sorted(map(tuple, likeness.listed_twice(table).collect()))
 
-    def edits(a, b):
-        row = list(range(len(b) + 1))
-        for i, x in enumerate(a, 1):
-            row, last = [i], row
-            for j, y in enumerate(b, 1):
-                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
-        return row[-1]
-
     import re
 
     records = {r[0]: r for r in rows if r[0]}
@@ -107,3 +108,22 @@ def test_only_records_with_shared_digits_are_compared(spark, monkeypatch):
     assert sorted(map(tuple, found.collect())) == [("a1", "a2", 0, 1), ("a1", "a3", 0, 1), ("a2", "a3", 0, 1), ("c1", "c2", 1, 1)]
     assert {r.business_id for r in kept["compared-addresses"].collect()} == {"a1", "a2", "a3", "c1", "c2", "c3"}
     assert sorted((r.short, r.long, r.edits) for r in kept["near-addresses"].collect()) == [("5elmst", "5elmst", 0), ("pier", "piers", 1)]
+
+
+def test_addresses_are_cut_at_few_places_and_still_share_a_part():
+    rng = random.Random(7)
+    assert [sum(len(moves) for less in range(most + 1) for moves in likeness._shifts(less, most)) for most in (1, 2, 3)] == [4, 12, 26]
+    pairs = 0
+    for most in (1, 2, 3) * 2000:
+        short = "".join(rng.choices("abc", k=rng.randint(1, 12)))
+        long = list(short)
+        for _ in range(most):
+            at = rng.randrange(len(long) + 1)
+            long[at : at + rng.randrange(2)] = rng.choice(["", "a", "d"])
+        short, long = sorted((short, "".join(long)), key=len)
+        if short and edits(short, long) <= most:
+            pairs += 1
+            cuts = [len(short) * n // (most + 1) for n in range(most + 2)]
+            parts = zip(cuts, cuts[1:], likeness._shifts(len(long) - len(short), most))
+            assert any(start + by >= 0 and long[start + by : end + by] == short[start:end] for start, end, moves in parts for by in moves)
+    assert pairs > 5000
