Compare small groups of addresses directly in duplicate_listings

Symptom: Addresses were cut into parts and the parts moved even where only two or three records had the same digits.
Evidence: On 130,864 business rows 8 of 22 MB written to shuffles were such parts, 15 rows for each address, though no more than four records share their digits.
Fix: Up to 20 records with the same digits now meet in one place as whole addresses, one row each on either side of the join. Only larger groups are still cut into parts, so a very common number, or none at all, never leads to comparing all pairs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 468 -> 243 s, shuffle 2.01 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.27 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 237 -> 72 MB; at 6 GB of input CPU 2282 -> 577 s, shuffle 17.04 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 2.02 GB, longest task 104 -> 14 s, peak JVM execution memory of a task 273 -> 235 MB; with hot keys, at 1 GB of input CPU 535 -> 232 s, shuffle 2.01 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.27 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 237 -> 72 MB.

@@ -15,6 +15,8 @@ from revlens.storage import stored
 SIMILARITY = 0.5
 MIN_USERS = 3
 MAX_EDITS = 2
+# Up to so many records with the same digits are compared one by one, which costs less than moving parts of their addresses.
+FEW_RECORDS = 20
 
 
 def reviewed_by_the_same(review: DataFrame, similarity: float = SIMILARITY, min_users: int = MIN_USERS) -> DataFrame:
@@ -78,7 +80,7 @@ def listed_twice(business: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
 
     Both addresses must have the same runs of digits and, reduced to letters and digits, lie at most ``max_edits`` edits
     apart. So few edits leave one of ``max_edits + 1`` parts of the shorter address whole and near its
-    place: only records that share such a part, and all digits, are compared.
+    place: where many records have the same digits, only those that share such a part are compared.
     """
     current = latest_records(business, fields=("full_address", "categories"))
     digits = F.array_join(F.regexp_extract_all("full_address", F.lit("[0-9]+"), 0), " ")
@@ -87,16 +89,20 @@ def listed_twice(business: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     listed = stored(listed.filter((F.length("address") > 0) & (F.size("categories") > 0)), "listed-addresses")
 
     # Most records have digits that no other record has, so they are in no pair.
-    shared_digits = listed.groupBy("digits").agg(F.count("*").alias("records")).filter("records > 1").select("digits")
-    listed = stored(join_stored(listed, shared_digits, "digits", "left_semi"), "compared-addresses")
+    shared_digits = listed.groupBy("digits").agg(F.count("*").alias("alike")).filter("alike > 1")
+    listed = stored(join_stored(listed, shared_digits, "digits"), "compared-addresses")
     # Records with the same address are compared as one.
-    places = stored(listed.groupBy("digits", "address").agg(F.count("*").alias("records")), "different-addresses")
+    places = stored(listed.groupBy("digits", "alike", "address").agg(F.count("*").alias("records")), "different-addresses")
     length = F.length("address")
-    whole = places.select("digits", F.col("address").alias("short"), F.explode(_pieces(F.col("address"), length, [range(1)] * (max_edits + 1))).alias("at"))
+    parts = _pieces(F.col("address"), length, [range(1)] * (max_edits + 1))
     shifted = F.flatten(F.array(*(_pieces(F.col("address"), length - less, _shifts(less, max_edits)) for less in range(max_edits + 1))))
-    moved = places.select("digits", F.col("address").alias("long"), F.explode(F.array_distinct(shifted)).alias("at"))
-    # Spark takes the pieces for as small as the addresses they come from, and would send them all to every task.
+    # Few records with the same digits all meet at one piece that stands for the whole address.
+    anywhere = F.array(F.struct(F.lit(0).alias("length"), F.lit(0).alias("number"), F.lit("").alias("piece")))
+    at = lambda pieces: F.explode(F.when(F.col("alike") <= FEW_RECORDS, anywhere).otherwise(pieces)).alias("at")
+    whole = places.select("digits", F.col("address").alias("short"), at(parts))
+    moved = places.select("digits", F.col("address").alias("long"), at(F.array_distinct(shifted)))
     once = F.struct(F.length("short"), "short") < F.struct(F.length("long"), "long")
+    # Spark takes the pieces for as small as the addresses they come from, and would send them all to every task.
     near = whole.hint("merge").join(moved, ["digits", "at"]).select("digits", "short", "long").filter(once).distinct()
     near = near.withColumn("edits", F.levenshtein("short", "long", max_edits)).filter("edits >= 0")
     same = places.filter("records > 1").select("digits", F.col("address").alias("short"), F.col("address").alias("long"), F.lit(0).alias("edits"))

@@ -127,3 +127,14 @@ def test_addresses_are_cut_at_few_places_and_still_share_a_part():
             parts = zip(cuts, cuts[1:], likeness._shifts(len(long) - len(short), most))
             assert any(start + by >= 0 and long[start + by : end + by] == short[start:end] for start, end, moves in parts for by in moves)
     assert pairs > 5000
+
+
+def test_few_and_many_records_with_the_same_digits_give_the_same_pairs(spark, monkeypatch):
+    names = ["Alder Ln", "Alder Lne", "Aldr Ln", "alder ln", "Elder Lane", "A", "", "Ab", "Birch Rd", "Brich Rd", "Birch Road"]
+    texts = [f"{number} {name}" for number in ("", "7", "12") for name in names]
+    table = spark.createDataFrame([(f"b{i:02}", text, "List(Food)", None, i) for i, text in enumerate(texts)], "business_id string, full_address string, categories string, extra string, line_no long")
+    plain = [text.replace(" ", "").lower() for text in texts]
+    expected = [(f"b{i:02}", f"b{j:02}", edits(plain[i], plain[j]), 1) for i in range(33) for j in range(i + 1, 33) if i // 11 == j // 11 and plain[i] and plain[j] and edits(plain[i], plain[j]) <= 2]
+    for few in (1, 11):
+        monkeypatch.setattr(likeness, "FEW_RECORDS", few)
+        assert expected and sorted(map(tuple, likeness.listed_twice(table).collect())) == expected
