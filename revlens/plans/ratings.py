@@ -91,10 +91,12 @@ def user_summary(review: DataFrame) -> DataFrame:
     """Per user: review rows, valid ratings given, their mean and distinct businesses reviewed."""
     df = review.filter(F.col("user_id").isNotNull()).withColumn("rating", valid_rating(F.col("stars")))
     counted = F.when(F.col("business_id").isNotNull(), F.col("rating"))
+    rated = F.count(counted)
     return df.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("reviews"),
-        F.count(counted).alias("rated"),
-        F.avg(counted).alias("avg_rating"),
+        rated.alias("rated"),
+        # avg() would move a count of its own with every pair of user and business.
+        (F.sum(counted) / rated).alias("avg_rating"),
         F.count_distinct("business_id").alias("businesses"),
     )
 

@@ -59,6 +59,13 @@ def test_top_per_category_limits_groups_before_the_shuffle(spark, root):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_user_summary_moves_one_count_of_ratings(spark):
+    rows = [("u1", "a", "4"), ("u1", "a", "4"), ("u1", "b", " 1.5\t"), ("u1", None, "5"), ("u2", "a", "none"), ("u2", None, None), ("u3", None, "2"), (None, "a", "3"), ("", "c", "9")]
+    found = ratings.user_summary(spark.createDataFrame(rows, "user_id string, business_id string, stars string"))
+    assert "count(" in _plan(found) and "avg(" not in _plan(found)
+    assert sorted(map(tuple, found.collect())) == [("", 1, 1, 9.0, 1), ("u1", 4, 3, 9.5 / 3, 2), ("u2", 2, 0, None, 1), ("u3", 1, 0, None, 0)]
+
+
 def test_a_hot_business_is_split_across_tasks(spark, scratch):
     hot = "CASE WHEN id % 3 = 0 THEN 'hot' ELSE concat('b', id % 997) END AS business_id"
     reviews = spark.range(0, 120_000, 1, 12).selectExpr("uuid() AS review_id", "concat('u', id % 5000) AS user_id", hot, "string(id % 5) AS stars")
